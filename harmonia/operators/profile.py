@@ -1,11 +1,9 @@
 """Column profiles: row counts, nulls, exact and approximate distinct values, uniqueness.
 
 Exact distinct counts treat a null as one value, like ``select(c).distinct().count()``.
-They are computed in one plan: each column gets its own ``groupBy`` branch, which reads
-only that column from the columnar scan and is combined map-side before its shuffle, so
-a value that fills a third of the table costs no more than any other. The branches are
-reduced to (column, is_null, rows) and unioned under a single final aggregate, so the
-whole profile is one job and one pass worth of column reads.
+They are computed in one pass: every row is unpivoted into (column, value key) pairs that
+one aggregation groups, combined map-side before the shuffle, so a value that fills a
+third of the table costs no more than any other and a derived input is computed once.
 
 Null counts need no shuffle of values: one aggregate computes every column's count in a
 single scan.
@@ -126,18 +124,24 @@ def _union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def _value_groups(df: DataFrame, source: str, column: str) -> DataFrame:
-    """(source, column, is_null, n): one row per distinct value of ``column``."""
-    return (
-        df.groupBy(df[column].alias("__v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.lit(source).alias("source"),
-            F.lit(column).alias("column"),
-            F.col("__v").isNull().alias("is_null"),
-            "n",
-        )
-    )
+def value_key(c: Column, data_type: T.DataType) -> Column:
+    """A string that two values share exactly when they are the same value.
+
+    Strings are their own key; numbers, dates and booleans use Spark's text form (doubles
+    with -0.0 folded into 0.0, so equality is by numeric value); timestamps use their
+    microseconds, which no time zone can make collide; nested values use JSON.
+    """
+    if isinstance(data_type, T.StringType):
+        return c
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    if isinstance(data_type, T.BinaryType):
+        return F.hex(c)
+    return c.cast("string")
 
 
 def column_stats(
@@ -147,35 +151,43 @@ def column_stats(
 ) -> DataFrame:
     """source, column, ordinal, dtype, row_count, null_count, distinct_count.
 
-    Exact; a null counts as one distinct value. ``columns`` limits the profile to some
-    columns per source. Every listed column gets a row, also when its source is empty.
+    Exact; a null counts as one distinct value. One pass per source: each row is unpivoted
+    into (column, value key) pairs that are grouped once. The grouping combines map-side,
+    so a value filling a third of a column is reduced inside each task before the shuffle,
+    and only distinct values per task cross it. A derived input (a parse, a cleaning, a
+    merge) is therefore computed once, not once per column. ``columns`` limits the profile
+    to some columns per source; every listed column gets a row, also for an empty source.
     """
     wanted = {
         source: list(columns[source]) if columns and source in columns else list(df.columns)
         for source, df in sources.items()
     }
-    groups = _union_all(
-        _value_groups(df, source, c) for source, df in sources.items() for c in wanted[source]
-    )
+    parts = []
+    for source, df in sources.items():
+        entries = [
+            F.struct(F.lit(c).alias("column"), value_key(df[c], df.schema[c].dataType).alias("v"))
+            for c in wanted[source]
+        ]
+        if entries:
+            parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
+    groups = _union_all(parts).groupBy("source", "column", "v").agg(F.count(F.lit(1)).alias("n"))
     stats = groups.groupBy("source", "column").agg(
         F.count(F.lit(1)).alias("distinct_count"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
         F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
     )
     meta = column_meta(spark, sources)
     keep = [(s, c) for s, cols in wanted.items() for c in cols]
     keep_df = spark.createDataFrame(keep, "source string, column string")
     meta = meta.join(keep_df, ["source", "column"], "left_semi")
-    rows = row_counts(sources).withColumnRenamed("n", "__rows")
     return (
         meta.join(stats, ["source", "column"], "left")
-        .join(rows, "source", "left")
         .select(
             "source",
             "column",
             "ordinal",
             "dtype",
-            F.col("__rows").alias("row_count"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
             F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
             F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         )
