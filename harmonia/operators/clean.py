@@ -8,6 +8,8 @@ fails. Source B (customer_reservations) is cleaned leniently: such dates become
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +79,15 @@ def fail_on(reason: Column, message: str) -> Column:
     ).otherwise(F.lit(True))
 
 
-def clean_hotel_booking(a: DataFrame, months: DataFrame, strict: bool = True) -> DataFrame:
+def clean_hotel_booking(
+    a: DataFrame, months: DataFrame, strict: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Source A in the common shape.
 
     arrival_month becomes 1..12, booking_status becomes is_canceled unchanged,
     arrival_date_day_of_month becomes arrival_day and arrival_date is built from the parts.
     With ``strict`` any row that cannot be cleaned fails the job; without it such a row
-    keeps a null month or date.
+    keeps a null month or date. ``keep`` names extra input columns passed through at the end.
     """
     df = with_month_number(a, months)
     if strict:
@@ -106,10 +110,13 @@ def clean_hotel_booking(a: DataFrame, months: DataFrame, strict: bool = True) ->
         lenient_date(F.col("arrival_year"), m, F.col("arrival_date_day_of_month")).alias(
             "arrival_date"
         ),
+        *keep,
     )
 
 
-def clean_customer_reservations(b: DataFrame, statuses: DataFrame) -> DataFrame:
+def clean_customer_reservations(
+    b: DataFrame, statuses: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Source B in the common shape: status word to is_canceled 0/1 (exact words only,
     anything else null), arrival_date (a day of month) to arrival_day, and a real
     arrival_date that is null when the parts name no date."""
@@ -128,6 +135,7 @@ def clean_customer_reservations(b: DataFrame, statuses: DataFrame) -> DataFrame:
         "avg_price_per_room",
         F.col("__status").cast("int").alias("is_canceled"),
         F.col("arrival_date").alias("arrival_day"),
+        *keep,
     )
 
 
