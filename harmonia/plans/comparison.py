@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harmonia.operators import compare
+from harmonia.plans import sqltext
 from harmonia.sources import tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
 
@@ -42,3 +43,97 @@ def shared_column_compare(spark: SparkSession, folder: str) -> DataFrame:
 def value_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values found in A only, B only and both, per shared column of equal type."""
     return compare.value_overlap(spark, *_sources(spark, folder))
+
+
+# DuckDB SQL stating what the jobs above return, over the tables registered as views.
+
+SCHEMA_DIFF_SQL = f"""
+WITH c AS ({sqltext.COLUMNS}),
+a AS (SELECT "column" FROM c WHERE source = '{sqltext.A}'),
+b AS (SELECT "column" FROM c WHERE source = '{sqltext.B}')
+SELECT coalesce(a."column", b."column") AS "column",
+       CASE WHEN a."column" IS NOT NULL AND b."column" IS NOT NULL THEN 'both'
+            WHEN a."column" IS NOT NULL THEN 'a_only' ELSE 'b_only' END AS side
+FROM a FULL OUTER JOIN b ON a."column" = b."column"
+"""
+
+TYPE_MISMATCH_SQL = f"""
+WITH c AS ({sqltext.COLUMNS})
+SELECT a."column", a.dtype AS dtype_a, b.dtype AS dtype_b
+FROM c a JOIN c b ON a."column" = b."column"
+WHERE a.source = '{sqltext.A}' AND b.source = '{sqltext.B}' AND a.dtype <> b.dtype
+"""
+
+TYPE_HISTOGRAM_COMPARE_SQL = f"""
+WITH c AS ({sqltext.COLUMNS}),
+a AS (SELECT dtype, count(*) AS n FROM c WHERE source = '{sqltext.A}' GROUP BY dtype),
+b AS (SELECT dtype, count(*) AS n FROM c WHERE source = '{sqltext.B}' GROUP BY dtype)
+SELECT coalesce(a.dtype, b.dtype) AS dtype, CAST(coalesce(a.n, 0) AS INTEGER) AS n_a,
+       CAST(coalesce(b.n, 0) AS INTEGER) AS n_b
+FROM a FULL OUTER JOIN b ON a.dtype = b.dtype
+"""
+
+_TRIMMED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_TO_INT = (
+    "regexp_full_match(" + _TRIMMED + ", '[+-]?[0-9]+') AND try_cast(" + _TRIMMED + " AS INTEGER) IS NOT NULL"
+)
+
+CASTABILITY_PROFILE_SQL = f"""
+SELECT 'arrival_month' AS "column", '{sqltext.A}' AS source, 'string' AS from_type, 'int' AS to_type,
+       count(arrival_month) AS n_values,
+       count(*) FILTER (WHERE arrival_month IS NOT NULL AND {_TO_INT.format(c='arrival_month')}) AS n_castable
+FROM {sqltext.A}
+UNION ALL
+SELECT 'arrival_month', '{sqltext.B}', 'int', 'string', count(arrival_month), count(arrival_month) FROM {sqltext.B}
+UNION ALL
+SELECT 'booking_status', '{sqltext.A}', 'int', 'string', count(booking_status), count(booking_status) FROM {sqltext.A}
+UNION ALL
+SELECT 'booking_status', '{sqltext.B}', 'string', 'int', count(booking_status),
+       count(*) FILTER (WHERE booking_status IS NOT NULL AND {_TO_INT.format(c='booking_status')})
+FROM {sqltext.B}
+"""
+
+_SHARED = [
+    "booking_status",
+    "lead_time",
+    "arrival_year",
+    "arrival_month",
+    "stays_in_weekend_nights",
+    "stays_in_week_nights",
+    "market_segment_type",
+    "avg_price_per_room",
+]
+
+SHARED_COLUMN_COMPARE_SQL = f"""
+WITH sa AS ({sqltext.column_stats(sqltext.A, _SHARED)}),
+sb AS ({sqltext.column_stats(sqltext.B, _SHARED)}),
+c AS ({sqltext.COLUMNS})
+SELECT sa."column", ca.dtype AS dtype_a, cb.dtype AS dtype_b, sa.null_count AS nulls_a, sb.null_count AS nulls_b,
+       sa.distinct_count AS distinct_a, sb.distinct_count AS distinct_b
+FROM sa JOIN sb ON sa."column" = sb."column"
+JOIN c ca ON ca.source = '{sqltext.A}' AND ca."column" = sa."column"
+JOIN c cb ON cb.source = '{sqltext.B}' AND cb."column" = sa."column"
+"""
+
+_SAME_TYPE = [
+    "lead_time",
+    "arrival_year",
+    "stays_in_weekend_nights",
+    "stays_in_week_nights",
+    "market_segment_type",
+    "avg_price_per_room",
+]
+
+
+def _overlap_sql(column: str) -> str:
+    c = sqltext.ident(column)
+    return (
+        f"SELECT '{column}' AS \"column\", count(*) FILTER (WHERE m = 1) AS a_only, "
+        f"count(*) FILTER (WHERE m = 2) AS b_only, count(*) FILTER (WHERE m = 3) AS both FROM ("
+        f"SELECT v, bit_or(side) AS m FROM ("
+        f"SELECT {c} AS v, 1 AS side FROM {sqltext.A} WHERE {c} IS NOT NULL UNION ALL "
+        f"SELECT {c}, 2 FROM {sqltext.B} WHERE {c} IS NOT NULL) GROUP BY v)"
+    )
+
+
+VALUE_OVERLAP_SQL = "\nUNION ALL\n".join(_overlap_sql(c) for c in _SAME_TYPE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import lenient_date
 from harmonia.operators import clean, merge, profile
+from harmonia.plans import sqltext
 from harmonia.sources import csv_files, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
 
@@ -289,3 +290,194 @@ def profile_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return profile.column_stats(spark, sources).select(
         "source", "column", "dtype", "row_count", "null_count", "distinct_count"
     )
+
+
+# DuckDB SQL stating what the jobs above return, over the tables registered as views.
+# Strict cleaning of hotel_booking cannot be stated as a failure in SQL; on tables where it
+# succeeds the SQL gives the rows the job returns.
+
+_MONTHS = "months AS (SELECT code, code_value FROM code_map WHERE code_set = 'arrival_month')"
+_STATUSES = "statuses AS (SELECT code, code_value FROM code_map WHERE code_set = 'booking_status')"
+
+CLEAN_HOTEL_BOOKING_SQL = f"""
+WITH {sqltext.CLEANED}
+SELECT * FROM clean_a
+"""
+
+CLEAN_CUSTOMER_RESERVATIONS_SQL = f"""
+WITH {sqltext.CLEANED}
+SELECT * FROM clean_b
+"""
+
+MERGE_BOOKINGS_SQL = f"""
+WITH {sqltext.CLEANED}
+SELECT * FROM merged
+"""
+
+CSV_ROUNDTRIP_SQL = f"SELECT * FROM {sqltext.A}"
+
+NULL_PROFILE_MERGED_SQL = f"""
+WITH {sqltext.CLEANED},
+s AS ({sqltext.column_stats('merged', sqltext.MERGED_COLUMNS, source='merged')})
+SELECT "column", row_count, null_count, {sqltext.pct('null_count', 'row_count')} AS null_pct FROM s
+"""
+
+_MERGED_TYPES = ", ".join(
+    f"('{c}', '{t}')"
+    for c, t in zip(
+        sqltext.MERGED_COLUMNS,
+        ["string", "int", "int", "int", "int", "int", "string", "string", "double", "string", "int", "int", "date", "string"],
+    )
+)
+
+PROFILE_MERGED_SQL = f"""
+WITH {sqltext.CLEANED},
+s AS ({sqltext.column_stats('merged', sqltext.MERGED_COLUMNS, source='merged')}),
+t("column", dtype) AS (VALUES {_MERGED_TYPES})
+SELECT s."column", t.dtype, s.row_count, s.null_count, {sqltext.pct('s.null_count', 's.row_count')} AS null_pct,
+       s.distinct_count, {sqltext.pct('s.distinct_count', 's.row_count')} AS uniqueness_pct
+FROM s JOIN t ON s."column" = t."column"
+"""
+
+MERGED_SOURCE_COVERAGE_SQL = f"""
+WITH {sqltext.CLEANED}
+SELECT source, "column", count(*) AS rows, count(*) FILTER (WHERE is_null) AS null_count FROM (
+  SELECT source, unnest([{', '.join(repr(c) for c in sqltext.MERGED_COLUMNS)}]) AS "column",
+         unnest([{', '.join(sqltext.ident(c) + ' IS NULL' for c in sqltext.MERGED_COLUMNS)}]) AS is_null
+  FROM merged_src)
+GROUP BY source, "column"
+"""
+
+MERGE_RECONCILIATION_SQL = f"""
+WITH {sqltext.CLEANED},
+o AS (SELECT source, count(*) AS rows_out, count(*) FILTER (WHERE arrival_date IS NULL) AS null_arrival_date,
+             count(*) FILTER (WHERE is_canceled IS NULL) AS null_is_canceled
+      FROM merged_src GROUP BY source),
+i AS (SELECT '{sqltext.A}' AS source, (SELECT count(*) FROM {sqltext.A}) AS rows_in, CAST(0 AS BIGINT) AS unmapped_status
+      UNION ALL
+      SELECT '{sqltext.B}', count(*), count(*) FILTER (WHERE r.booking_status IS NOT NULL AND s.code IS NULL)
+      FROM {sqltext.B} r LEFT JOIN statuses s ON r.booking_status = s.code)
+SELECT i.source, i.rows_in, coalesce(o.rows_out, 0) AS rows_out, coalesce(o.null_arrival_date, 0) AS null_arrival_date,
+       coalesce(o.null_is_canceled, 0) AS null_is_canceled, i.unmapped_status
+FROM i LEFT JOIN o USING (source)
+"""
+
+CANCEL_SHARE_BY_SOURCE_SQL = f"""
+WITH {sqltext.CLEANED},
+g AS (SELECT source, count(*) AS rows, count(*) FILTER (WHERE is_canceled = 1) AS canceled,
+             count(*) FILTER (WHERE is_canceled = 0) AS not_canceled FROM merged_src GROUP BY source)
+SELECT source, rows, canceled, not_canceled, rows - canceled - not_canceled AS unknown,
+       {sqltext.pct('canceled', 'canceled + not_canceled')} AS canceled_pct
+FROM g
+"""
+
+ARRIVAL_COVERAGE_SQL = f"""
+WITH {sqltext.CLEANED}
+SELECT source, arrival_year, arrival_month, count(*) AS n, count(arrival_date) AS valid_dates
+FROM merged_src GROUP BY source, arrival_year, arrival_month
+"""
+
+PERIOD_OVERLAP_SQL = f"""
+WITH {sqltext.CLEANED},
+r AS (SELECT (SELECT min(arrival_date) FROM clean_a) AS a_min, (SELECT max(arrival_date) FROM clean_a) AS a_max,
+             (SELECT min(arrival_date) FROM clean_b) AS b_min, (SELECT max(arrival_date) FROM clean_b) AS b_max)
+SELECT a_min, a_max, b_min, b_max, (a_min <= b_max AND b_min <= a_max) AS overlaps FROM r
+"""
+
+INVALID_DATES_SQL = f"""
+WITH {_MONTHS},
+a AS (SELECT h.arrival_year AS y, m.code_value AS mo, h.arrival_date_day_of_month AS d
+      FROM {sqltext.A} h LEFT JOIN months m ON h.arrival_month = m.code),
+b AS (SELECT arrival_year AS y, arrival_month AS mo, arrival_date AS d FROM {sqltext.B}),
+u AS (SELECT '{sqltext.A}' AS source, * FROM a UNION ALL SELECT '{sqltext.B}', * FROM b)
+SELECT source, y AS arrival_year, mo AS arrival_month, count(*) AS n FROM u
+WHERE y IS NOT NULL AND mo IS NOT NULL AND d IS NOT NULL AND mo BETWEEN 1 AND 12
+  AND {sqltext.date_of('y', 'mo', 'd')} IS NULL
+GROUP BY source, y, mo
+"""
+
+MAP_MONTH_CODE_SQL = f"""
+WITH {_MONTHS}, c AS (SELECT arrival_month AS code, count(*) AS n FROM {sqltext.A} GROUP BY arrival_month)
+SELECT c.code, m.code_value, c.n FROM c LEFT JOIN months m ON c.code = m.code
+"""
+
+MAP_STATUS_CODE_SQL = f"""
+WITH {_STATUSES}, c AS (SELECT booking_status AS code, count(*) AS n FROM {sqltext.B} GROUP BY booking_status)
+SELECT c.code, s.code_value, c.n FROM c LEFT JOIN statuses s ON c.code = s.code
+"""
+
+UNMAPPED_CODES_SQL = f"""
+WITH {_MONTHS}, {_STATUSES}
+SELECT '{sqltext.A}' AS source, 'arrival_month' AS "column", arrival_month AS value, count(*) AS n
+FROM {sqltext.A} WHERE arrival_month IS NULL OR arrival_month NOT IN (SELECT code FROM months)
+GROUP BY arrival_month
+UNION ALL
+SELECT '{sqltext.B}', 'booking_status', booking_status, count(*)
+FROM {sqltext.B} WHERE booking_status IS NULL OR booking_status NOT IN (SELECT code FROM statuses)
+GROUP BY booking_status
+"""
+
+ASSEMBLE_DATE_STRICT_SQL = f"""
+WITH {_MONTHS}
+SELECT h.arrival_year, h.arrival_month, h.arrival_date_day_of_month,
+       {sqltext.date_of('h.arrival_year', 'm.code_value', 'h.arrival_date_day_of_month')} AS arrival_date,
+       count(*) AS n
+FROM {sqltext.A} h LEFT JOIN months m ON h.arrival_month = m.code
+GROUP BY ALL
+"""
+
+ASSEMBLE_DATE_LENIENT_SQL = f"""
+SELECT Booking_ID, {sqltext.date_of('arrival_year', 'arrival_month', 'arrival_date')} AS arrival_date
+FROM {sqltext.B}
+"""
+
+STRICT_VIOLATIONS_SQL = f"""
+WITH {_MONTHS},
+r AS (SELECT h.*, CASE WHEN h.arrival_year IS NULL OR h.arrival_month IS NULL OR h.arrival_date_day_of_month IS NULL
+                       THEN 'null_part'
+                       WHEN m.code_value IS NULL THEN 'unmapped_month'
+                       WHEN {sqltext.date_of('h.arrival_year', 'm.code_value', 'h.arrival_date_day_of_month')} IS NULL
+                       THEN 'no_such_date' END AS reason
+      FROM {sqltext.A} h LEFT JOIN months m ON h.arrival_month = m.code)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+WEEK_NUMBER_CHECK_SQL = f"""
+WITH {_MONTHS},
+r AS (SELECT h.arrival_year, h.arrival_date_week_number AS w,
+             {sqltext.date_of('h.arrival_year', 'm.code_value', 'h.arrival_date_day_of_month')} AS d
+      FROM {sqltext.A} h LEFT JOIN months m ON h.arrival_month = m.code)
+SELECT arrival_year, count(*) AS checked, count(*) FILTER (WHERE w <> weekofyear(d)) AS mismatched
+FROM r WHERE w IS NOT NULL AND d IS NOT NULL GROUP BY arrival_year
+"""
+
+_CLEAN_A_COLUMNS = [
+    "hotel", "lead_time", "arrival_year", "arrival_month", "arrival_date_week_number",
+    "stays_in_weekend_nights", "stays_in_week_nights", "market_segment_type", "country",
+    "avg_price_per_room", "email", "is_canceled", "arrival_day", "arrival_date",
+]
+_CLEAN_B_COLUMNS = [
+    "Booking_ID", "stays_in_weekend_nights", "stays_in_week_nights", "lead_time", "arrival_year",
+    "arrival_month", "arrival_date", "market_segment_type", "avg_price_per_room", "is_canceled",
+    "arrival_day",
+]
+_CLEAN_TYPES = {
+    "hotel": "string", "market_segment_type": "string", "country": "string", "email": "string",
+    "Booking_ID": "string", "avg_price_per_room": "double", "arrival_date": "date",
+}
+
+PROFILE_CLEANED_SQL = (
+    f"WITH {sqltext.CLEANED}\n"
+    "SELECT source, \"column\", dtype, row_count, null_count, distinct_count FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{source}' AS source, '{c}' AS \"column\", '{_CLEAN_TYPES.get(c, 'int')}' AS dtype, "
+        f"count(*) AS row_count, count(*) FILTER (WHERE {sqltext.ident(c)} IS NULL) AS null_count, "
+        f"{sqltext.distinct_with_null(sqltext.ident(c))} AS distinct_count FROM {view}"
+        for source, view, cols in (
+            (HOTEL_BOOKING, "clean_a", _CLEAN_A_COLUMNS),
+            (CUSTOMER_RESERVATIONS, "clean_b", _CLEAN_B_COLUMNS),
+        )
+        for c in cols
+    )
+    + "\n)"
+)
