@@ -220,35 +220,44 @@ def column_profile(spark: SparkSession, sources: Mapping[str, DataFrame]) -> Dat
     )
 
 
-def distinct_profile_approx(
-    sources: Mapping[str, DataFrame], relative_sd: float = 0.02
-) -> DataFrame:
-    """Approximate distinct counts from HyperLogLog++ sketches, one scan per source.
+def sketch_key(c: Column, data_type: T.DataType) -> Column:
+    """The value as a type the HyperLogLog sketch takes (int, bigint, string)."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType)):
+        return c
+    if isinstance(data_type, (T.ShortType, T.ByteType)):
+        return c.cast("int")
+    return value_key(c, data_type)
+
+
+def distinct_profile_approx(sources: Mapping[str, DataFrame], lg_k: int = 12) -> DataFrame:
+    """Approximate distinct counts from HyperLogLog sketches, one scan per source.
 
-    No values are shuffled, only fixed-size sketches, so the cost does not grow with the
-    number of distinct values. A null still counts as one value.
+    Each task builds one fixed-size sketch per column (2^lg_k buckets, about 1.6 % relative
+    error at the default) and only sketches cross the shuffle, so the cost does not grow
+    with the number of distinct values. Sketches count small sets exactly. A null still
+    counts as one value.
     """
     parts = []
     for source, df in sources.items():
-        cols = df.columns
+        fields = df.schema.fields
         agg = df.agg(
             F.count(F.lit(1)).alias("__rows"),
             *[
                 (
-                    F.approx_count_distinct(df[c], relative_sd)
-                    + F.coalesce(F.max(df[c].isNull().cast("int")), F.lit(0))
+                    F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(df[f.name], f.dataType), lg_k)), F.lit(0))
+                    + F.coalesce(F.max(df[f.name].isNull().cast("int")), F.lit(0))
                 ).alias(f"__d{i}")
-                for i, c in enumerate(cols)
+                for i, f in enumerate(fields)
             ],
         )
         entries = F.array(
             *[
                 F.struct(
-                    F.lit(c).alias("column"),
+                    F.lit(f.name).alias("column"),
                     F.lit(i + 1).alias("ordinal"),
                     F.col(f"__d{i}").cast("bigint").alias("distinct_count"),
                 )
-                for i, c in enumerate(cols)
+                for i, f in enumerate(fields)
             ]
         )
         parts.append(

@@ -24,7 +24,42 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema (Parquet; filters and projections push down)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return df if name == CODE_MAP else spread_over_cores(spark, df, path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, from one file-system call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def byte_count(text: str) -> int:
+    """Bytes of a Spark size setting such as ``134217728``, ``128m`` or ``1g``."""
+    t = text.strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in scale:
+        return int(float(t[:-1]) * scale[t[-1]])
+    return int(t)
+
+
+def spread_over_cores(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Round-robin the rows over all cores when the table is too small to fill them.
+
+    Parquet is split by row groups and by ``spark.sql.files.maxPartitionBytes``, so a table
+    smaller than one split per core is read by a few tasks that would then run every
+    per-row step alone. Larger inputs arrive in at least one split per core and are
+    returned unchanged, with no shuffle added. Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if stored_bytes(spark, path) >= cores * split:
+        return df
+    return df.repartition(cores)
 
 
 def hotel_booking(spark: SparkSession, folder: str) -> DataFrame:
