@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions.text import is_blank, is_null_like, normal_form, value_text
+from harmonia.operators import profile
 from harmonia.operators.profile import _union_all, column_stats
 from harmonia.sources.schemas import type_name
 
@@ -116,25 +117,31 @@ def low_cardinality_values(
 ) -> DataFrame:
     """source, column, value, n for every column with at most ``max_distinct`` distinct values.
 
-    The qualifying columns are found first from the exact profile, whose result has one
-    row per column; only those columns are then grouped by value.
+    One pass: every row is unpivoted into (column, value) pairs whose counts are grouped
+    once. The distinct count of each column comes from those groups, and the table of
+    qualifying columns — one row per column, so bounded by the schemas — is broadcast back
+    onto the groups. Values are text: ints in plain digits, doubles in Spark's shortest
+    round-trip form, strings as stored.
     """
-    stats = column_stats(spark, sources).where(F.col("distinct_count") <= max_distinct)
-    qualifying = [(r["source"], r["column"]) for r in stats.select("source", "column").collect()]
     parts = []
-    for source, column in qualifying:
-        df = sources[source]
-        dtype = type_name(df.schema[column].dataType)
-        parts.append(
-            df.groupBy(df[column].alias("__v"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(
-                F.lit(source).alias("source"),
-                F.lit(column).alias("column"),
-                value_text(F.col("__v"), dtype).alias("value"),
-                "n",
+    for source, df in sources.items():
+        entries = [
+            F.struct(
+                F.lit(f.name).alias("column"),
+                value_text(profile.value_key(df[f.name], f.dataType), type_name(f.dataType)).alias("value"),
             )
-        )
-    if not parts:
-        return spark.createDataFrame([], "source string, column string, value string, n bigint")
-    return _union_all(parts)
+            for f in df.schema.fields
+        ]
+        parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
+    groups = _union_all(parts).groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    qualifying = (
+        groups.groupBy("source", "column")
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+        .where(F.col("distinct_count") <= max_distinct)
+        .select("source", "column")
+    )
+    # An inner join on the unique (source, column) keys: unlike a semi join it is not
+    # pushed below the grouping, so both uses of ``groups`` share one exchange.
+    return groups.join(F.broadcast(qualifying), ["source", "column"]).select(
+        "source", "column", "value", "n"
+    )
