@@ -40,9 +40,14 @@ def bucket_of(key: str, buckets: int):
 
 
 def create_table(base: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store ``base`` at ``path`` as Parquet partitioned by a hash bucket of ``key``."""
+    """Store ``base`` at ``path`` as Parquet partitioned by a hash bucket of ``key``.
+
+    Each bucket is written by one task, so a bucket is one file (keys are unique in the
+    table, so buckets are even). Choose ``buckets`` so that a bucket stays a few hundred MB.
+    """
     (
         base.withColumn(BUCKET, bucket_of(key, buckets))
+        .repartition(BUCKET)
         .write.mode("errorifexists")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -57,7 +62,8 @@ def merge_into(
     incoming = latest.withColumn(BUCKET, bucket_of(key, buckets))
     touched = incoming.select(BUCKET).distinct()
     affected = current.join(touched, BUCKET, "left_semi")
-    rewritten = upsert(affected, incoming.select(*current.columns), key).checkpoint(eager=True)
+    rewritten = upsert(affected, incoming.select(*current.columns), key).repartition(BUCKET)
+    rewritten = rewritten.checkpoint(eager=True)
     (
         rewritten.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

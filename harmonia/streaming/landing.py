@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,13 +122,25 @@ class LandingBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(FILES, batch_id):
             return
+        cores = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            # A trigger of few landed files arrives in few splits; parse on every core.
+            batch = batch.repartition(cores)
         headers = extracts.delivery_headers(batch)
         seen = self._seen_files(batch_id)
         if seen is not None:
             headers = headers.join(seen, "file_name", "left_anti")
         chosen = extracts.earliest_deliveries(headers)
         body = extracts.data_lines(batch, chosen)
-        parsed = {s: extracts.parse_source(body, s) for s in SOURCE_SCHEMAS}
+        # Every output of the batch reads the same parse; keep it instead of parsing again.
+        parsed = {s: extracts.parse_source(body, s).persist(StorageLevel.MEMORY_AND_DISK) for s in SOURCE_SCHEMAS}
+        try:
+            self._write_outputs(parsed, chosen, batch_id)
+        finally:
+            for p in parsed.values():
+                p.unpersist()
+
+    def _write_outputs(self, parsed: dict[str, DataFrame], chosen: DataFrame, batch_id: int) -> None:
         accepted = {s: extracts.accepted_rows(p, s, with_landed_at=True) for s, p in parsed.items()}
 
         if MERGED in self.outputs:
