@@ -80,25 +80,48 @@ def status_changes(
     base: DataFrame, delivered: DataFrame, key: str, status: str, order: Sequence[str]
 ) -> DataFrame:
     """Keys whose status changed across versions: the base row first, then deliveries in
-    ``order``. versions, changes (consecutive pairs whose status differs, null-safe),
-    first_status and last_status.
-
-    Consecutive pairs need an order within each key, so this is a window over the key;
-    versions of one key are few, being one row per delivery of that reservation.
+    ``order`` (a delivery time followed by tie breakers). versions, changes (consecutive
+    pairs whose status differs, null equal to null), first_status and last_status.
+
+    Consecutive pairs are found in two levels, so no window holds every version of a key:
+    first within each (key, delivery time), a group no larger than the lines of the
+    deliveries landing at that instant, each summarised as its size, inner changes and
+    first and last status; then along those summaries per key, whose count is the number of
+    deliveries of that key, comparing each summary's first status with the previous one's
+    last.
     """
+    landed, ties = order[0], list(order[1:])
     versions = base.select(
-        key, status, F.lit(0).alias("__rank"), *[F.lit(None).cast(delivered.schema[c].dataType).alias(c) for c in order]
+        key,
+        status,
+        F.lit(0).alias("__rank"),
+        *[F.lit(None).cast(delivered.schema[c].dataType).alias(c) for c in order],
     ).unionByName(delivered.select(key, status, F.lit(1).alias("__rank"), *order))
-    w = Window.partitionBy(key).orderBy("__rank", *order)
-    has_previous = F.coalesce(F.lag(F.lit(True)).over(w), F.lit(False))
+
+    group = [key, "__rank", landed]
+    inner = Window.partitionBy(*group).orderBy(*ties)
+    has_previous = F.coalesce(F.lag(F.lit(True)).over(inner), F.lit(False))
     flagged = versions.withColumn(
-        "__changed", has_previous & ~F.lag(status).over(w).eqNullSafe(F.col(status))
+        "__changed", has_previous & ~F.lag(status).over(inner).eqNullSafe(F.col(status))
+    )
+    tie_order = F.struct(*ties)
+    groups = flagged.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if("__changed").alias("__inner"),
+        F.min_by(status, tie_order).alias("__first"),
+        F.max_by(status, tie_order).alias("__last"),
+    )
+
+    along = Window.partitionBy(key).orderBy("__rank", landed)
+    has_earlier = F.coalesce(F.lag(F.lit(True)).over(along), F.lit(False))
+    linked = groups.withColumn(
+        "__boundary", has_earlier & ~F.lag("__last").over(along).eqNullSafe(F.col("__first"))
     )
-    ordering = F.struct("__rank", *order)
-    out = flagged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_if("__changed").alias("changes"),
-        F.min_by(status, ordering).alias("first_status"),
-        F.max_by(status, ordering).alias("last_status"),
+    group_order = F.struct("__rank", landed)
+    out = linked.groupBy(key).agg(
+        F.sum("__n").alias("versions"),
+        (F.sum("__inner") + F.count_if("__boundary")).alias("changes"),
+        F.min_by("__first", group_order).alias("first_status"),
+        F.max_by("__last", group_order).alias("last_status"),
     )
     return out.where(F.col("changes") > 0)

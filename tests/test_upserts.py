@@ -53,3 +53,25 @@ def test_status_changes_match_replay(spark, medium):
         for r in extract_jobs.reservation_status_changes(spark, medium).collect()
     }
     assert got == want
+
+
+def test_status_changes_across_and_within_deliveries(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    base = spark.createDataFrame([("K1", "A"), ("K2", "A"), ("K3", None)], "Booking_ID string, booking_status string")
+    # Made-up deliveries: K1 flips inside one delivery and across two; K2 never changes.
+    delivered = spark.createDataFrame(
+        [
+            ("K1", "A", t1, 5, "f1"), ("K1", None, t1, 7, "f1"), ("K1", None, t1, 9, "f1"),
+            ("K1", "B", t2, 2, "f2"), ("K1", "B", t2, 2, "f3"),
+            ("K2", "A", t1, 3, "f1"), ("K2", "A", t2, 4, "f2"),
+            ("K3", None, t2, 1, "f2"), ("K4", "X", t1, 1, "f1"), ("K4", "Y", t1, 2, "f1"),
+        ],
+        "Booking_ID string, booking_status string, landed_at timestamp, line_no bigint, file_name string",
+    )
+    got = {
+        r.Booking_ID: (r.versions, r.changes, r.first_status, r.last_status)
+        for r in upsert.status_changes(base, delivered, "Booking_ID", "booking_status", ("landed_at", "line_no", "file_name")).collect()
+    }
+    assert got == {"K1": (6, 2, "A", "B"), "K4": (2, 1, "X", "Y")}
