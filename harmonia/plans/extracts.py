@@ -215,3 +215,20 @@ def reservation_status_changes(spark: SparkSession, folder: str) -> DataFrame:
         "booking_status",
         DELIVERY_ORDER,
     ).select("Booking_ID", "versions", "changes", "first_status", "last_status")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected extract lines per source, reason and UTC landing day of the delivery read,
+    with the files they came from: delivery quality over time."""
+    lines = tables.extract_lines(spark, folder)
+    headers = extracts.earliest_deliveries(extracts.delivery_headers(lines))
+    body = extracts.data_lines(lines, headers)
+    rejected = profile._union_all(
+        extracts.parse_source(body, s).where(F.col("reason").isNotNull()).select(
+            "source", "reason", "file_name", "landed_at"
+        )
+        for s in SOURCE_SCHEMAS
+    )
+    return rejected.groupBy("source", "reason", utc_day(F.col("landed_at")).alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
+    )

@@ -125,3 +125,11 @@ def test_token_profile_and_inferred_types(spark, medium):
     assert inferred[(HOTEL_BOOKING, "lead_time")].inferred_type == "string"
     assert inferred[(HOTEL_BOOKING, "lead_time")].agrees is False
     assert inferred[(CUSTOMER_RESERVATIONS, "Booking_ID")].inferred_type == "string"
+
+
+def test_quarantine_summary_adds_up_to_quarantine(spark, medium):
+    summary = extract_jobs.quarantine_summary(spark, medium)
+    quarantined = extracts.quarantine(tables.extract_lines(spark, medium))
+    by_reason = {(r.source, r.reason): r[2] for r in summary.groupBy("source", "reason").agg(F.sum("lines")).collect()}
+    want = {(r.source, r.reason): r[2] for r in quarantined.groupBy("source", "reason").count().collect()}
+    assert by_reason == want
