@@ -34,17 +34,38 @@ def percent(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double") * F.lit(100.0), total.cast("double"))
 
 
-def column_meta(spark: SparkSession, sources: Mapping[str, DataFrame]) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, planned as a local relation with known size.
+
+    Used for tables as large as the schemas (one row per column), which the planner can
+    then broadcast instead of shuffling.
+    """
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def column_meta(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    wanted: Mapping[str, Iterable[str]] | None = None,
+) -> DataFrame:
     """One row per column of each source: source, column, 1-based ordinal, type name.
 
-    Built from the schemas alone; it is as large as the schemas, not the data.
+    Built from the schemas alone; it is as large as the schemas, not the data. ``wanted``
+    keeps only some columns per source.
     """
     rows = [
         (source, field.name, i + 1, type_name(field.dataType))
         for source, df in sources.items()
         for i, field in enumerate(df.schema.fields)
+        if wanted is None or field.name in set(wanted.get(source, ()))
     ]
-    return spark.createDataFrame(rows, COLUMN_META_SCHEMA)
+    return literal_rows(spark, rows, COLUMN_META_SCHEMA)
 
 
 def row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -176,10 +197,7 @@ def column_stats(
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
         F.sum("n").alias("row_count"),
     )
-    meta = column_meta(spark, sources)
-    keep = [(s, c) for s, cols in wanted.items() for c in cols]
-    keep_df = spark.createDataFrame(keep, "source string, column string")
-    meta = meta.join(keep_df, ["source", "column"], "left_semi")
+    meta = column_meta(spark, sources, wanted)
     return (
         meta.join(stats, ["source", "column"], "left")
         .select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
@@ -117,7 +118,17 @@ def infer_extract_types(spark: SparkSession, folder: str) -> DataFrame:
         for source, schema in SOURCE_SCHEMAS.items()
         for f in schema.fields
     ]
-    declared = spark.createDataFrame(declared_rows, "source string, column string, declared_type string")
+    declared = profile.literal_rows(
+        spark,
+        declared_rows,
+        T.StructType(
+            [
+                T.StructField("source", T.StringType()),
+                T.StructField("column", T.StringType()),
+                T.StructField("declared_type", T.StringType()),
+            ]
+        ),
+    )
     return (
         flags.select("source", "column", inferred.alias("inferred_type"))
         .join(declared, ["source", "column"], "left")

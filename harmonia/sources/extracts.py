@@ -22,7 +22,7 @@ header's, ``value`` when a field does not convert to its column's type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,9 +117,17 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
 
 
 def earliest_deliveries(headers: DataFrame) -> DataFrame:
-    """The headers of the earliest delivery of each file_name."""
-    first = headers.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    return headers.join(first, ["file_name", "landed_at"], "left_semi")
+    """The headers of the earliest delivery of each file_name.
+
+    A window per file: its partition holds the few deliveries of one file, and the header
+    lines are read once.
+    """
+    first = Window.partitionBy("file_name").orderBy("landed_at")
+    return (
+        headers.withColumn("__delivery", F.row_number().over(first))
+        .where(F.col("__delivery") == 1)
+        .drop("__delivery")
+    )
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
