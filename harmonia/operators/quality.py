@@ -57,28 +57,35 @@ def multiplicity(df: DataFrame, column: str) -> DataFrame:
 
 def spelling_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
     """source, column, normal_form, spellings, rows: stored values differing only by case or
-    surrounding white space. Values are counted first, then folded to their normal form."""
+    surrounding white space.
+
+    One pass: the string columns are unpivoted into (column, value) pairs, counted per
+    stored value (combined map-side), then folded to their normal form.
+    """
     parts = []
     for source, df in sources.items():
-        for c in string_columns(df):
-            counts = (
-                df.where(df[c].isNotNull())
-                .groupBy(df[c].alias("__v"))
-                .agg(F.count(F.lit(1)).alias("__n"))
-            )
-            folded = counts.groupBy(normal_form(F.col("__v")).alias("normal_form")).agg(
-                F.count(F.lit(1)).alias("spellings"), F.sum("__n").alias("rows")
-            )
-            parts.append(
-                folded.where(F.col("spellings") >= 2).select(
-                    F.lit(source).alias("source"),
-                    F.lit(c).alias("column"),
-                    "normal_form",
-                    "spellings",
-                    F.col("rows").cast("bigint").alias("rows"),
-                )
-            )
-    return _union_all(parts)
+        cols = string_columns(df)
+        if cols:
+            entries = [F.struct(F.lit(c).alias("column"), df[c].alias("__v")) for c in cols]
+            parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
+    if not parts:
+        return _empty_variants(next(iter(sources.values())).sparkSession)
+    counts = (
+        _union_all(parts)
+        .where(F.col("__v").isNotNull())
+        .groupBy("source", "column", "__v")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    folded = counts.groupBy("source", "column", normal_form(F.col("__v")).alias("normal_form")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("__n").cast("bigint").alias("rows")
+    )
+    return folded.where(F.col("spellings") >= 2)
+
+
+def _empty_variants(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "source string, column string, normal_form string, spellings bigint, rows bigint"
+    )
 
 
 def null_like_values(sources: Mapping[str, DataFrame]) -> DataFrame:
