@@ -14,14 +14,14 @@ from harmonia.plans import extracts as extract_jobs
 from harmonia.sources import extracts, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, EXTRACT_LINES_SCHEMA, HOTEL_BOOKING
 from tests.conftest import data_dir
-from tests.extract_reference import read_extracts
+from tests.plain_extract_reader import read_extracts
 
 
 def _norm(row):
     return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
 
-def _check_against_reference(spark, lines_df):
+def _check_against_plain_reading(spark, lines_df):
     lines = [tuple(r) for r in lines_df.collect()]
     want_ok, want_rejected = read_extracts(lines)
     for source in (HOTEL_BOOKING, CUSTOMER_RESERVATIONS):
@@ -32,9 +32,9 @@ def _check_against_reference(spark, lines_df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_ingest_and_quarantine_match_reference(spark, folder):
+def test_ingest_and_quarantine_match_plain_reading(spark, folder):
     lines_df = tables.extract_lines(spark, os.path.join(data_dir(), folder))
-    _check_against_reference(spark, lines_df)
+    _check_against_plain_reading(spark, lines_df)
 
 
 A_HEADER = (
@@ -85,7 +85,7 @@ def test_made_up_deliveries(spark):
         ]),
     ]
     lines_df = _lines(spark, files)
-    _check_against_reference(spark, lines_df)
+    _check_against_plain_reading(spark, lines_df)
     a = extracts.ingest(lines_df, HOTEL_BOOKING).orderBy("line_no").collect()
     assert [(r.line_no, r.hotel, r.country, r.email, r.avg_price_per_room) for r in a] == [
         (2, "Inn, North", None, '"a b"@x.example', 10.5),
