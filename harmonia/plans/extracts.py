@@ -197,6 +197,7 @@ def invalid_dates_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest delivered row of every Booking_ID (latest landed_at, then line number, then file)."""
     delivered = extracts.ingest(tables.extract_lines(spark, folder), CUSTOMER_RESERVATIONS, True)
     return upsert.latest_versions(
         delivered, "Booking_ID", DELIVERY_ORDER, SOURCE_SCHEMAS[CUSTOMER_RESERVATIONS].names

@@ -17,11 +17,13 @@ MERGED_DROP = ("arrival_date_week_number",)
 
 
 def cleaned_hotel_booking(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+    """Source A cleaned (strictly by default), lazily, without writing."""
     months = code_fns.month_codes(tables.code_map(spark, folder))
     return clean.clean_hotel_booking(tables.hotel_booking(spark, folder), months, strict)
 
 
 def cleaned_customer_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Source B cleaned leniently, lazily, without writing."""
     statuses = code_fns.status_codes(tables.code_map(spark, folder))
     return clean.clean_customer_reservations(tables.customer_reservations(spark, folder), statuses)
 

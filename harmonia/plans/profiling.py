@@ -21,6 +21,7 @@ from harmonia.sources.schemas import (
 
 
 def booking_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both booking sources read with their declared schemas, keyed by table name."""
     return {
         HOTEL_BOOKING: tables.hotel_booking(spark, folder),
         CUSTOMER_RESERVATIONS: tables.customer_reservations(spark, folder),
