@@ -110,3 +110,79 @@ MERGED_COLUMNS = [
     "arrival_date",
     "Booking_ID",
 ]
+
+
+# Delivered extract lines, parsed in SQL: each file read once from its earliest delivery.
+# RE2 needs no possessive quantifiers: the field grammar is unambiguous.
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+LINE_RE = f"(?:{_FIELD})(?:,(?:{_FIELD}))*"
+FIELDS_RE = f",({_FIELD})"
+_UNQUOTE = "lambda x: CASE WHEN starts_with(x, '\"') THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END"
+
+
+def _declared(source: str) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in SOURCE_SCHEMAS[source].names) + "]"
+
+
+DELIVERIES = f"""
+first_delivery AS (
+  SELECT file_name, min(landed_at) AS landed_at FROM extract_lines WHERE line_no = 1 GROUP BY file_name),
+headers AS (
+  SELECT l.file_name, l.source, l.landed_at,
+         regexp_full_match(regexp_replace(l.line, '\\r$', ''), '{LINE_RE}') AS header_quotes,
+         list_transform(regexp_extract_all(',' || regexp_replace(l.line, '\\r$', ''), '{FIELDS_RE}', 1), {_UNQUOTE}) AS names
+  FROM extract_lines l JOIN first_delivery f ON l.file_name = f.file_name AND l.landed_at = f.landed_at
+  WHERE l.line_no = 1),
+header_checks AS (
+  SELECT *, len(names) AS header_fields, list_contains(names, '') AS index_column,
+         coalesce(header_quotes AND list_sort(list_filter(names, lambda x: x <> '')) =
+           list_sort(CASE source WHEN '{A}' THEN {_declared(A)} WHEN '{B}' THEN {_declared(B)} END), false) AS header_ok,
+         coalesce(list_filter(names, lambda x: x <> '') <>
+           CASE source WHEN '{A}' THEN {_declared(A)} WHEN '{B}' THEN {_declared(B)} END, true) AS header_reordered
+  FROM headers),
+body AS (
+  SELECT l.file_name, l.landed_at, l.line_no, l.line, regexp_replace(l.line, '\\r$', '') AS rec
+  FROM extract_lines l JOIN first_delivery f ON l.file_name = f.file_name AND l.landed_at = f.landed_at
+  WHERE l.line_no > 1),
+split_lines AS (
+  SELECT b.*, h.source, h.names, h.header_fields, h.header_ok,
+         regexp_full_match(b.rec, '{LINE_RE}') AS quotes_ok,
+         list_transform(regexp_extract_all(',' || b.rec, '{FIELDS_RE}', 1), {_UNQUOTE}) AS fields
+  FROM body b JOIN header_checks h ON b.file_name = h.file_name AND b.landed_at = h.landed_at
+  WHERE b.rec <> '')
+"""
+
+
+def _typed(v: str, dtype: str) -> str:
+    nullish = f"({v} IS NULL OR {v} IN ('', 'NA', 'NULL', 'nan'))"
+    if dtype == "int":
+        conv = f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN try_cast({v} AS INTEGER) END"
+    elif dtype == "double":
+        conv = f"CASE WHEN regexp_full_match({v}, '-?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)') THEN try_cast({v} AS DOUBLE) END"
+    else:
+        conv = v
+    return f"CASE WHEN {nullish} THEN NULL ELSE {conv} END", f"(NOT {nullish} AND ({conv}) IS NULL)"
+
+
+def parsed(source: str, name: str) -> str:
+    """A CTE ``name``: every data line of ``source`` with typed columns and reason."""
+    from harmonia.sources.schemas import type_name
+
+    cols, fails = [], []
+    for f in SOURCE_SCHEMAS[source].fields:
+        v = f"fields[list_position(names, '{f.name}')]"
+        typed, fail = _typed(v, type_name(f.dataType))
+        cols.append(f"{typed} AS {ident(f.name)}")
+        fails.append(fail)
+    reason = (
+        "CASE WHEN NOT header_ok THEN 'header' WHEN NOT quotes_ok THEN 'quote' "
+        "WHEN len(fields) <> header_fields THEN 'field_count' "
+        f"WHEN {' OR '.join(fails)} THEN 'value' END"
+    )
+    return (
+        f"{name} AS (SELECT {', '.join(cols)}, file_name, line_no, landed_at, source, line, "
+        f"{reason} AS reason FROM split_lines WHERE source = '{source}')"
+    )
+
+
+EXTRACTS = f"{DELIVERIES}, {parsed(A, 'parsed_a')}, {parsed(B, 'parsed_b')}"

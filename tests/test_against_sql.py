@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from harmonia.plans import comparison, harmonise, profiling
+from harmonia.plans import comparison, extracts, harmonise, profiling, streams
 from tests.compare import assert_same
+from tests.conftest import data_dir
+
+# Jobs that clean hotel_booking strictly; on the odd tables they fail, as they must.
+STRICT = {
+    "clean_hotel_booking", "merge_bookings", "null_profile_merged", "profile_merged",
+    "merged_source_coverage", "merge_reconciliation", "cancel_share_by_source",
+    "arrival_coverage", "assemble_date_strict", "profile_cleaned",
+}
 
 CASES = {
     "row_counts": (profiling.row_counts, profiling.ROW_COUNTS_SQL),
@@ -51,6 +61,20 @@ CASES = {
     "strict_violations": (harmonise.strict_violations, harmonise.STRICT_VIOLATIONS_SQL),
     "week_number_check": (harmonise.week_number_check, harmonise.WEEK_NUMBER_CHECK_SQL),
     "profile_cleaned": (harmonise.profile_cleaned, harmonise.PROFILE_CLEANED_SQL),
+    "ingest_hotel_booking_extracts": (extracts.ingest_hotel_booking_extracts, extracts.INGEST_HOTEL_BOOKING_EXTRACTS_SQL),
+    "ingest_reservation_extracts": (extracts.ingest_reservation_extracts, extracts.INGEST_RESERVATION_EXTRACTS_SQL),
+    "quarantine_extract_lines": (extracts.quarantine_extract_lines, extracts.QUARANTINE_EXTRACT_LINES_SQL),
+    "quarantine_summary": (extracts.quarantine_summary, extracts.QUARANTINE_SUMMARY_SQL),
+    "extract_file_audit": (extracts.extract_file_audit, extracts.EXTRACT_FILE_AUDIT_SQL),
+    "na_token_profile": (extracts.na_token_profile, extracts.NA_TOKEN_PROFILE_SQL),
+    "infer_extract_types": (extracts.infer_extract_types, extracts.INFER_EXTRACT_TYPES_SQL),
+    "profile_extracts": (extracts.profile_extracts, extracts.PROFILE_EXTRACTS_SQL),
+    "unmapped_codes_extracts": (extracts.unmapped_codes_extracts, extracts.UNMAPPED_CODES_EXTRACTS_SQL),
+    "invalid_dates_extracts": (extracts.invalid_dates_extracts, extracts.INVALID_DATES_EXTRACTS_SQL),
+    "upsert_reservations": (extracts.upsert_reservations, extracts.UPSERT_RESERVATIONS_SQL),
+    "reservation_status_changes": (extracts.reservation_status_changes, extracts.RESERVATION_STATUS_CHANGES_SQL),
+    "stream_merge_extracts": (streams.stream_merge_extracts, extracts.STREAM_MERGE_EXTRACTS_SQL),
+    "stream_null_profile": (streams.stream_null_profile, extracts.STREAM_NULL_PROFILE_SQL),
 }
 
 
@@ -58,3 +82,13 @@ CASES = {
 def test_job_equals_sql(spark, medium, name):
     job, sql = CASES[name]
     assert_same(job(spark, medium), sql, medium)
+
+
+LENIENT = sorted(n for n in CASES if n not in STRICT)
+
+
+@pytest.mark.parametrize("name", LENIENT)
+def test_job_equals_sql_on_odd_tables(spark, name):
+    odd = os.path.join(data_dir(), "odd")
+    job, sql = CASES[name]
+    assert_same(job(spark, odd), sql, odd)
