@@ -28,9 +28,15 @@ def code_set(code_map: DataFrame, name: str) -> DataFrame:
     )
 
 
-def sized_for_broadcast(codes: DataFrame) -> DataFrame:
-    """The code set with a broadcast hint when its row count is within the bound."""
-    return F.broadcast(codes) if codes.count() <= BROADCAST_CODES else codes
+def sized_for_broadcast(codes: DataFrame, small: bool | None = None) -> DataFrame:
+    """The code set with a broadcast hint when it is known to be small.
+
+    ``small`` is the caller's size check (for instance from the stored size of the code
+    table); without one, the code set's rows are counted against ``BROADCAST_CODES``.
+    """
+    if small is None:
+        small = codes.count() <= BROADCAST_CODES
+    return F.broadcast(codes) if small else codes
 
 
 def lookup(df: DataFrame, column: str, codes: DataFrame, out: str) -> DataFrame:
@@ -43,9 +49,9 @@ def lookup(df: DataFrame, column: str, codes: DataFrame, out: str) -> DataFrame:
     return df.join(renamed, df[column] == renamed["__code"], "left").drop("__code")
 
 
-def month_codes(code_map: DataFrame) -> DataFrame:
-    return sized_for_broadcast(code_set(code_map, MONTH_CODES))
+def month_codes(code_map: DataFrame, small: bool | None = None) -> DataFrame:
+    return sized_for_broadcast(code_set(code_map, MONTH_CODES), small)
 
 
-def status_codes(code_map: DataFrame) -> DataFrame:
-    return sized_for_broadcast(code_set(code_map, STATUS_CODES))
+def status_codes(code_map: DataFrame, small: bool | None = None) -> DataFrame:
+    return sized_for_broadcast(code_set(code_map, STATUS_CODES), small)

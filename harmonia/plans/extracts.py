@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
 from harmonia.functions.text import INFER_NUMBER_TEXT, INT_TEXT, NULL_TOKENS
 from harmonia.operators import clean, profile, upsert
@@ -48,12 +47,16 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: deliveries, lateness, header oddities, accepted and rejected lines."""
     lines = tables.extract_lines(spark, folder)
     headers = extracts.delivery_headers(lines)
-    per_file = headers.groupBy("file_name").agg(
-        F.count_distinct("landed_at").alias("deliveries"),
-        F.min("landed_at").alias("first_landed_at"),
+    # One window per file over its few deliveries gives the delivery count and the earliest
+    # delivery's header in one read of the header lines.
+    per_file = Window.partitionBy("file_name")
+    first = (
+        headers.withColumn("deliveries", F.count(F.lit(1)).over(per_file))
+        .withColumn("__n", F.row_number().over(per_file.orderBy("landed_at")))
+        .where(F.col("__n") == 1)
+        .drop("__n")
     )
-    first = extracts.earliest_deliveries(headers)
-    body = extracts.data_lines(lines, first)
+    body = extracts.data_lines(lines, first.drop("deliveries"))
     parsed = profile._union_all(
         extracts.parse_source(body, s).select("file_name", "reason") for s in SOURCE_SCHEMAS
     )
@@ -63,21 +66,17 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
     named_day = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})_[0-9]+\.csv$", 1), "yyyyMMdd")
-    return (
-        per_file.join(first.select("file_name", "source", "header_reordered", "index_column"), "file_name")
-        .join(counts, "file_name", "left")
-        .select(
-            "file_name",
-            "source",
-            "deliveries",
-            "first_landed_at",
-            F.datediff(utc_day(F.col("first_landed_at")), named_day).alias("late_days"),
-            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-            F.coalesce("accepted", F.lit(0)).alias("accepted"),
-            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-            "header_reordered",
-            "index_column",
-        )
+    return first.join(counts, "file_name", "left").select(
+        "file_name",
+        "source",
+        F.col("deliveries").cast("bigint").alias("deliveries"),
+        F.col("landed_at").alias("first_landed_at"),
+        F.datediff(utc_day(F.col("landed_at")), named_day).alias("late_days"),
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        F.coalesce("accepted", F.lit(0)).alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        "header_reordered",
+        "index_column",
     )
 
 
@@ -163,15 +162,14 @@ def profile_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_codes_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Month names and status words in accepted extract rows that match no code, with files."""
     accepted = _accepted(spark, folder)
-    codes = tables.code_map(spark, folder)
     return clean.unmapped_codes(
         [
-            (HOTEL_BOOKING, accepted[HOTEL_BOOKING], "arrival_month", code_fns.month_codes(codes)),
+            (HOTEL_BOOKING, accepted[HOTEL_BOOKING], "arrival_month", tables.month_codes(spark, folder)),
             (
                 CUSTOMER_RESERVATIONS,
                 accepted[CUSTOMER_RESERVATIONS],
                 "booking_status",
-                code_fns.status_codes(codes),
+                tables.status_codes(spark, folder),
             ),
         ],
         with_files=True,
@@ -181,7 +179,7 @@ def unmapped_codes_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_dates_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted extract rows whose complete date parts name no real date."""
     accepted = _accepted(spark, folder)
-    months = code_fns.month_codes(tables.code_map(spark, folder))
+    months = tables.month_codes(spark, folder)
     a = clean.with_month_number(accepted[HOTEL_BOOKING], months)
     return clean.invalid_dates(
         [

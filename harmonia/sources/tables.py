@@ -78,6 +78,26 @@ def code_map(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CODE_MAP)
 
 
+# A code table stored in at most this many bytes is broadcast without counting its rows.
+CODE_MAP_BROADCAST_BYTES = 64 << 20
+
+
+def month_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """(code, code_value) of the month names, sized for broadcast by the stored code table."""
+    from harmonia.functions import codes
+
+    small = stored_bytes(spark, table_path(folder, CODE_MAP)) <= CODE_MAP_BROADCAST_BYTES
+    return codes.month_codes(code_map(spark, folder), small)
+
+
+def status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """(code, code_value) of the status words, sized for broadcast by the stored code table."""
+    from harmonia.functions import codes
+
+    small = stored_bytes(spark, table_path(folder, CODE_MAP)) <= CODE_MAP_BROADCAST_BYTES
+    return codes.status_codes(code_map(spark, folder), small)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for the output of one job run.
 

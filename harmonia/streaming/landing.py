@@ -70,11 +70,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def merged_from_accepted(accepted_a: DataFrame, accepted_b: DataFrame, code_map: DataFrame) -> DataFrame:
+def merged_from_accepted(
+    accepted_a: DataFrame, accepted_b: DataFrame, code_map: DataFrame, small_codes: bool | None = None
+) -> DataFrame:
     """Accepted extract rows of both sources cleaned and stacked as the batch merge does,
     except that nothing aborts: an unmapped month or impossible date becomes null."""
-    months = code_fns.month_codes(code_map)
-    statuses = code_fns.status_codes(code_map)
+    months = code_fns.month_codes(code_map, small_codes)
+    statuses = code_fns.status_codes(code_map, small_codes)
     a_clean = clean.clean_hotel_booking(accepted_a, months, strict=False, keep=("file_name", "line_no"))
     b_clean = clean.clean_customer_reservations(accepted_b, statuses, keep=("file_name", "line_no"))
     stacked = merge.stack_by_name([a_clean, b_clean], drop=("arrival_date_week_number",))
@@ -101,6 +103,10 @@ class LandingBatchWriter:
         self.out_dir = out_dir.rstrip("/")
         self.outputs = tuple(outputs)
         self.code_map = code_map
+        # The code table is checked once per stream, not once per batch.
+        self.small_codes = (
+            code_map.count() <= code_fns.BROADCAST_CODES if code_map is not None else None
+        )
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.out_dir}/{name}"
@@ -145,7 +151,7 @@ class LandingBatchWriter:
 
         if MERGED in self.outputs:
             merged = merged_from_accepted(
-                accepted[HOTEL_BOOKING], accepted[CUSTOMER_RESERVATIONS], self.code_map
+                accepted[HOTEL_BOOKING], accepted[CUSTOMER_RESERVATIONS], self.code_map, self.small_codes
             )
             self._write(MERGED, batch_id, merged)
         if QUARANTINE in self.outputs:
