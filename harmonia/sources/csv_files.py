@@ -53,6 +53,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_csv_inferred(
+    spark: SparkSession, path: str, na_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read CSV files whose schema is not known, inferring column types from the text.
+
+    Inference costs an extra pass over the files and changes with the data; prefer
+    :func:`read_csv` with a declared schema. ``na_tokens`` are text values (compared
+    exactly) that become null in string columns, on top of empty fields.
+    """
+    raw = spark.read.options(**_COMMON).option("inferSchema", "true").csv(path)
+    return null_tokens(raw, na_tokens)
+
+
+def null_tokens(df: DataFrame, na_tokens: tuple[str, ...]) -> DataFrame:
+    """String columns with the given tokens (compared exactly) turned into null."""
+    if not na_tokens:
+        return df
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(~c.isin(*na_tokens), c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as CSV and return what the files hold, read with its schema."""
     write_csv(df, path)

@@ -34,3 +34,13 @@ def test_round_trip_of_odd_table(spark, scratch_dir):
     a = tables.hotel_booking(spark, os.path.join(data_dir(), "odd"))
     back = csv_files.write_and_read_back(spark, a, os.path.join(scratch_dir, "odd"))
     assert back.exceptAll(a).count() == 0 and a.exceptAll(back).count() == 0
+
+
+def test_inferred_read_and_null_tokens(spark, scratch_dir):
+    # Made-up rows with null-like text.
+    df = spark.createDataFrame([("NA", 1, 2.5), ("x", 2, None), ("NULL", 3, 1.0)], "s string, i int, d double")
+    path = os.path.join(scratch_dir, "inferred")
+    csv_files.write_csv(df, path)
+    back = csv_files.read_csv_inferred(spark, path, na_tokens=("NA", "NULL"))
+    assert dict(back.dtypes) == {"s": "string", "i": "int", "d": "double"}
+    assert sorted(back.collect(), key=lambda r: r.i) == [(None, 1, 2.5), ("x", 2, None), (None, 3, 1.0)]
