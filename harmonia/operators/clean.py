@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions.codes import lookup
 from harmonia.functions.dates import is_real_date, lenient_date, parts_present
-from harmonia.operators.profile import _union_all
+from harmonia.operators.profile import union_all
 
 CLEAN_HOTEL_BOOKING_COLUMNS = [
     "hotel",
@@ -176,7 +176,7 @@ def unmapped_codes(
         if with_files:
             cols.append("files")
         parts.append(missing.select(*cols))
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def invalid_dates(parts: list[tuple[str, DataFrame, str, str, str]]) -> DataFrame:
@@ -195,7 +195,7 @@ def invalid_dates(parts: list[tuple[str, DataFrame, str, str, str]]) -> DataFram
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(source).alias("source"), "arrival_year", "arrival_month", "n")
         )
-    return _union_all(out)
+    return union_all(out)
 
 
 def week_number_check(a: DataFrame, months: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.functions.text import converts
-from harmonia.operators.profile import _union_all, column_meta, column_stats
+from harmonia.operators.profile import union_all, column_meta, column_stats
 from harmonia.sources.schemas import type_name
 
 
@@ -118,7 +118,7 @@ def castability_profile(
             .select(F.inline(F.array(*entries)))
             .select("column", F.lit(source).alias("source"), "from_type", "to_type", "n_values", "n_castable")
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def shared_column_compare(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
@@ -170,4 +170,4 @@ def value_overlap(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
                 F.count_if(F.col("__mask") == 3).alias("both"),
             ).select(F.lit(c).alias("column"), "a_only", "b_only", "both")
         )
-    return _union_all(parts)
+    return union_all(parts)

@@ -74,7 +74,7 @@ def row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(source).alias("source"), "n")
         for source, df in sources.items()
     ]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def null_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,7 +101,7 @@ def null_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(source).alias("source"), "column", "ordinal", "row_count", "null_count"
             )
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def null_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,7 +137,8 @@ def columns_with_nulls(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _union_all(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames of the same columns by name (a narrow union, no shuffle)."""
     parts = list(parts)
     out = parts[0]
     for p in parts[1:]:
@@ -191,7 +192,7 @@ def column_stats(
         ]
         if entries:
             parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
-    groups = _union_all(parts).groupBy("source", "column", "v").agg(F.count(F.lit(1)).alias("n"))
+    groups = union_all(parts).groupBy("source", "column", "v").agg(F.count(F.lit(1)).alias("n"))
     stats = groups.groupBy("source", "column").agg(
         F.count(F.lit(1)).alias("distinct_count"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
@@ -287,7 +288,7 @@ def distinct_profile_approx(sources: Mapping[str, DataFrame], lg_k: int = 12) ->
                 percent(F.col("distinct_count"), F.col("row_count")).alias("uniqueness_pct"),
             )
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def cardinality_class(spark: SparkSession, sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions.text import is_blank, is_null_like, normal_form, value_text
 from harmonia.operators import profile
-from harmonia.operators.profile import _union_all, column_stats
+from harmonia.operators.profile import union_all
 from harmonia.sources.schemas import type_name
 
 
@@ -40,7 +40,7 @@ def duplicate_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
                 "max_copies",
             )
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def multiplicity(df: DataFrame, column: str) -> DataFrame:
@@ -71,7 +71,7 @@ def spelling_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
     if not parts:
         return _empty_variants(next(iter(sources.values())).sparkSession)
     counts = (
-        _union_all(parts)
+        union_all(parts)
         .where(F.col("__v").isNotNull())
         .groupBy("source", "column", "__v")
         .agg(F.count(F.lit(1)).alias("__n"))
@@ -116,7 +116,7 @@ def null_like_values(sources: Mapping[str, DataFrame]) -> DataFrame:
             .select(F.inline(F.array(*entries)))
             .select(F.lit(source).alias("source"), "column", "values", "blank", "tokens")
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def low_cardinality_values(
@@ -140,7 +140,7 @@ def low_cardinality_values(
             for f in df.schema.fields
         ]
         parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
-    groups = _union_all(parts).groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    groups = union_all(parts).groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n"))
     qualifying = (
         groups.groupBy("source", "column")
         .agg(F.count(F.lit(1)).alias("distinct_count"))

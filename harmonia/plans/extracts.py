@@ -57,7 +57,7 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         .drop("__n")
     )
     body = extracts.data_lines(lines, first.drop("deliveries"))
-    parsed = profile._union_all(
+    parsed = profile.union_all(
         extracts.parse_source(body, s).select("file_name", "reason") for s in SOURCE_SCHEMAS
     )
     counts = parsed.groupBy("file_name").agg(
@@ -234,7 +234,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.extract_lines(spark, folder)
     headers = extracts.earliest_deliveries(extracts.delivery_headers(lines))
     body = extracts.data_lines(lines, headers)
-    rejected = profile._union_all(
+    rejected = profile.union_all(
         extracts.parse_source(body, s).where(F.col("reason").isNotNull()).select(
             "source", "reason", "file_name", "landed_at"
         )

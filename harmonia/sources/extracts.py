@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.functions.text import DECIMAL_TEXT, INT_TEXT, NULL_TOKENS
-from harmonia.operators.profile import _union_all
+from harmonia.operators.profile import union_all
 from harmonia.sources.schemas import SOURCE_SCHEMAS
 
 # One field: a quoted field with doubled inner quotes, or a run without commas and quotes.
@@ -237,7 +237,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
     """file_name, line_no, source, reason, line of every rejected data line of both sources."""
     headers = earliest_deliveries(delivery_headers(lines))
     body = data_lines(lines, headers)
-    return _union_all(rejected_lines(parse_source(body, s)) for s in SOURCE_SCHEMAS)
+    return union_all(rejected_lines(parse_source(body, s)) for s in SOURCE_SCHEMAS)
 
 
 def delivered_fields(lines: DataFrame) -> DataFrame:

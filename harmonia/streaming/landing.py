@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
 from harmonia.operators import clean, merge
-from harmonia.operators.profile import _union_all
+from harmonia.operators.profile import union_all
 from harmonia.sources import extracts
 from harmonia.sources.schemas import (
     CUSTOMER_RESERVATIONS,
@@ -155,7 +155,7 @@ class LandingBatchWriter:
             )
             self._write(MERGED, batch_id, merged)
         if QUARANTINE in self.outputs:
-            rejected = _union_all(extracts.rejected_lines(p) for p in parsed.values())
+            rejected = union_all(extracts.rejected_lines(p) for p in parsed.values())
             self._write(QUARANTINE, batch_id, rejected)
         if NULL_COUNTS in self.outputs:
             self._write(NULL_COUNTS, batch_id, _null_counts(parsed))
@@ -186,7 +186,7 @@ def _null_counts(parsed: dict[str, DataFrame]) -> DataFrame:
                 F.inline(entries),
             )
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def _email_sketches(accepted_a: DataFrame) -> DataFrame:
