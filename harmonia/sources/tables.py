@@ -24,9 +24,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema (Parquet; filters and projections push down)."""
-    path = table_path(folder, name)
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return df if name == CODE_MAP else spread_over_cores(spark, df, path)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -71,7 +69,11 @@ def customer_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, EXTRACT_LINES)
+    """The delivered lines, spread over the cores when the table is small: parsing a line
+    is the heaviest per-row work of the library, unlike the aggregations over the booking
+    tables, which a single scan task combines cheaply before their shuffle."""
+    path = table_path(folder, EXTRACT_LINES)
+    return spread_over_cores(spark, read_table(spark, folder, EXTRACT_LINES), path)
 
 
 def code_map(spark: SparkSession, folder: str) -> DataFrame:
