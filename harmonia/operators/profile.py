@@ -1,8 +1,8 @@
 """Column profiles: row counts, nulls, exact and approximate distinct values, uniqueness.
 
 Exact distinct counts treat a null as one value, like ``select(c).distinct().count()``.
-They are computed in one pass: every row is unpivoted into (column, value key) pairs that
-one aggregation groups, combined map-side before the shuffle, so a value that fills a
+They are computed in one pass: every row is unpivoted into (column, typed value key) pairs
+that one aggregation groups, combined map-side before the shuffle, so a value that fills a
 third of the table costs no more than any other and a derived input is computed once.
 
 Null counts need no shuffle of values: one aggregate computes every column's count in a
@@ -166,6 +166,29 @@ def value_key(c: Column, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
+def typed_key(c: Column, data_type: T.DataType) -> tuple[Column, Column, Column]:
+    """The value in one of three slots (text, integer, double), the others null.
+
+    Grouping on the three slots separates values exactly like grouping on the value, and
+    spares the conversion of every number to text. Doubles group by numeric value (Spark
+    folds -0.0 into 0.0 and all NaNs together in grouping keys); dates and timestamps use
+    their day and microsecond counts.
+    """
+    none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    if isinstance(data_type, _INTEGRAL):
+        return none_s, c.cast("bigint"), none_d
+    if isinstance(data_type, T.DateType):
+        return none_s, F.unix_date(c).cast("bigint"), none_d
+    if isinstance(data_type, T.TimestampType):
+        return none_s, F.unix_micros(c), none_d
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return none_s, none_l, c.cast("double")
+    return value_key(c, data_type), none_l, none_d
+
+
 def column_stats(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -186,16 +209,21 @@ def column_stats(
     }
     parts = []
     for source, df in sources.items():
-        entries = [
-            F.struct(F.lit(c).alias("column"), value_key(df[c], df.schema[c].dataType).alias("v"))
-            for c in wanted[source]
-        ]
+        entries = []
+        for c in wanted[source]:
+            ks, kl, kd = typed_key(df[c], df.schema[c].dataType)
+            entries.append(
+                F.struct(F.lit(c).alias("column"), ks.alias("ks"), kl.alias("kl"), kd.alias("kd"))
+            )
         if entries:
             parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
-    groups = union_all(parts).groupBy("source", "column", "v").agg(F.count(F.lit(1)).alias("n"))
+    groups = union_all(parts).groupBy("source", "column", "ks", "kl", "kd").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    is_null = F.col("ks").isNull() & F.col("kl").isNull() & F.col("kd").isNull()
     stats = groups.groupBy("source", "column").agg(
         F.count(F.lit(1)).alias("distinct_count"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
+        F.sum(F.when(is_null, F.col("n")).otherwise(F.lit(0))).alias("null_count"),
         F.sum("n").alias("row_count"),
     )
     meta = column_meta(spark, sources, wanted)
