@@ -135,7 +135,11 @@ class LandingBatchWriter:
         headers = extracts.delivery_headers(batch)
         seen = self._seen_files(batch_id)
         if seen is not None:
-            headers = headers.join(seen, "file_name", "left_anti")
+            # The registry grows with every file ever read; narrow it to this batch's file
+            # names first (a semi join whose small side can be broadcast), so the registry
+            # is scanned but never shuffled, then drop those files from the batch.
+            in_batch = seen.join(headers.select("file_name").distinct(), "file_name", "left_semi")
+            headers = headers.join(in_batch, "file_name", "left_anti")
         chosen = extracts.earliest_deliveries(headers)
         body = extracts.data_lines(batch, chosen)
         # Every output of the batch reads the same parse; keep it instead of parsing again.
