@@ -17,42 +17,6 @@ from harmonia.functions.codes import lookup
 from harmonia.functions.dates import is_real_date, lenient_date, parts_present
 from harmonia.operators.profile import union_all
 
-CLEAN_HOTEL_BOOKING_COLUMNS = [
-    "hotel",
-    "lead_time",
-    "arrival_year",
-    "arrival_month",
-    "arrival_date_week_number",
-    "stays_in_weekend_nights",
-    "stays_in_week_nights",
-    "market_segment_type",
-    "country",
-    "avg_price_per_room",
-    "email",
-    "is_canceled",
-    "arrival_day",
-    "arrival_date",
-]
-
-CLEAN_CUSTOMER_RESERVATIONS_COLUMNS = [
-    "Booking_ID",
-    "stays_in_weekend_nights",
-    "stays_in_week_nights",
-    "lead_time",
-    "arrival_year",
-    "arrival_month",
-    "arrival_date",
-    "market_segment_type",
-    "avg_price_per_room",
-    "is_canceled",
-    "arrival_day",
-]
-
-
-class StrictCleaningError(RuntimeError):
-    """Raised through Spark when strict cleaning meets a row it cannot clean."""
-
-
 STRICT_FAILURE = "strict cleaning of hotel_booking failed"
 
 

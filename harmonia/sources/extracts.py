@@ -35,8 +35,6 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 FIELDS_PATTERN = rf",({_FIELD})"
 
-REASONS = ("header", "quote", "field_count", "value")
-
 
 def record(line: Column) -> Column:
     """The line without one trailing carriage return."""

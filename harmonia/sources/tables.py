@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -116,8 +115,3 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can open a local path."""
-    return path[len("file:") :] if path.startswith("file:") else os.fspath(path)
