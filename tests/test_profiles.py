@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
 from harmonia.operators import compare, profile, quality
 from harmonia.plans import profiling
+from tests.conftest import data_dir
 
 
 def by_key(rows, *keys):
@@ -70,9 +72,11 @@ def test_key_candidates_need_no_nulls_and_no_repeats(spark):
     assert keys == {"id", "code"}
 
 
-def test_approximate_distinct_within_ten_percent(spark, medium):
-    exact = by_key(profiling.distinct_profile(spark, medium).collect(), "source", "column")
-    approx = by_key(profiling.distinct_profile_approx(spark, medium).collect(), "source", "column")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_within_ten_percent(spark, folder):
+    path = os.path.join(data_dir(), folder)
+    exact = by_key(profiling.distinct_profile(spark, path).collect(), "source", "column")
+    approx = by_key(profiling.distinct_profile_approx(spark, path).collect(), "source", "column")
     assert exact.keys() == approx.keys()
     for key, e in exact.items():
         a = approx[key]
