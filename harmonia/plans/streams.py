@@ -22,7 +22,7 @@ def _run(spark: SparkSession, folder: str, outputs, purpose: str) -> str:
         out_dir=f"{out}/tables",
         checkpoint=f"{out}/checkpoint",
         outputs=outputs,
-        code_map=tables.code_map(spark, folder),
+        code_map=tables.code_map(spark, folder) if landing.MERGED in outputs else None,
         pattern=f"{EXTRACT_LINES}.parquet",
     )
     query.awaitTermination()

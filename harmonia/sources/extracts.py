@@ -24,11 +24,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from harmonia.functions.text import DECIMAL_TEXT, INT_TEXT, NULL_TOKENS
 from harmonia.operators.profile import union_all
-from harmonia.sources.schemas import SOURCE_SCHEMAS
+from harmonia.sources.schemas import SOURCE_SCHEMAS, type_name
 
 # One field: a quoted field with doubled inner quotes, or a run without commas and quotes.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
@@ -56,23 +55,6 @@ def unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
-def is_null_field(v: Column) -> Column:
-    return (v == F.lit("")) | v.isin(*NULL_TOKENS)
-
-
-def typed_value(v: Column, data_type: T.DataType) -> Column:
-    """The field as ``data_type``; null when it is a null token or does not convert."""
-    if isinstance(data_type, T.IntegerType):
-        typed = F.when(v.rlike(INT_TEXT), v.try_cast("int"))
-    elif isinstance(data_type, T.LongType):
-        typed = F.when(v.rlike(INT_TEXT), v.try_cast("bigint"))
-    elif isinstance(data_type, T.DoubleType):
-        typed = F.when(v.rlike(DECIMAL_TEXT), v.try_cast("double"))
-    else:
-        typed = v.cast(data_type)
-    return F.when(~is_null_field(v), typed)
-
-
 def declared_names(source: Column) -> Column:
     """The declared column names of a source, in order; null for an unknown source."""
     out = F.lit(None).cast("array<string>")
@@ -148,63 +130,74 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_NULL_TOKENS_SQL = ", ".join(_sql_text(t) for t in ("",) + NULL_TOKENS)
+
+# How a field's text becomes a value of each declared type (SQL over ``{v}``).
+_TYPED_SQL = {
+    "int": "CASE WHEN {v} RLIKE " + _sql_text(INT_TEXT) + " THEN try_cast({v} AS INT) END",
+    "bigint": "CASE WHEN {v} RLIKE " + _sql_text(INT_TEXT) + " THEN try_cast({v} AS BIGINT) END",
+    "double": "CASE WHEN {v} RLIKE " + _sql_text(DECIMAL_TEXT) + " THEN try_cast({v} AS DOUBLE) END",
+    "string": "{v}",
+}
+
+
 def parse_source(parsed_lines: DataFrame, source: str) -> DataFrame:
     """Typed columns of ``source`` for every data line of its deliveries, with ``reason``
-    (null for an accepted line) and the delivery columns."""
+    (null for an accepted line) and the delivery columns.
+
+    Each step is its own projection written as SQL expressions, so an expensive expression
+    (a field lookup, an unquoting) is computed once and referenced after, and the plan is
+    built with one call per column.
+    """
     schema = SOURCE_SCHEMAS[source]
-    n = len(schema.fields)
+    fields = list(schema.fields)
     keep = ["file_name", "line_no", "landed_at", "source", "line", "header_ok", "quotes_ok"]
     df = parsed_lines.where(F.col("source") == F.lit(source))
-    # Position of every declared column in the header, then its raw field.
-    df = df.select(
+    df = df.selectExpr(
         *keep,
-        F.size("fields").alias("__nfields"),
+        "size(fields) AS __nfields",
         "header_fields",
         "fields",
-        *[
-            F.array_position(F.col("names"), F.lit(f.name)).cast("int").alias(f"__p{i}")
-            for i, f in enumerate(schema.fields)
-        ],
+        *[f"CAST(array_position(names, {_sql_text(f.name)}) AS INT) AS __p{i}" for i, f in enumerate(fields)],
     )
-    df = df.select(
-        *keep,
-        "__nfields",
-        "header_fields",
+    carry = [*keep, "__nfields", "header_fields"]
+    df = df.selectExpr(
+        *carry,
+        *[f"CASE WHEN __p{i} > 0 THEN try_element_at(fields, __p{i}) END AS __r{i}" for i in range(len(fields))],
+    )
+    df = df.selectExpr(
+        *carry,
         *[
-            F.when(F.col(f"__p{i}") > 0, F.try_element_at(F.col("fields"), F.col(f"__p{i}"))).alias(
-                f"__r{i}"
-            )
-            for i in range(n)
+            f"CASE WHEN startswith(__r{i}, '\"') THEN replace(substr(__r{i}, 2, length(__r{i}) - 2), "
+            f"'\"\"', '\"') ELSE __r{i} END AS __v{i}"
+            for i in range(len(fields))
         ],
     )
-    df = df.select(
-        *keep, "__nfields", "header_fields", *[unquote(F.col(f"__r{i}")).alias(f"__v{i}") for i in range(n)]
-    )
-    df = df.select(
-        *keep,
-        "__nfields",
-        "header_fields",
-        *[F.col(f"__v{i}") for i in range(n)],
-        *[typed_value(F.col(f"__v{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
+    typed = []
+    for i, f in enumerate(fields):
+        v = f"__v{i}"
+        conv = _TYPED_SQL[type_name(f.dataType)].format(v=v)
+        typed.append(f"CASE WHEN {v} IS NULL OR {v} IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE {conv} END AS `{f.name}`")
+    df = df.selectExpr(*carry, *[f"__v{i}" for i in range(len(fields))], *typed)
+    failed = " OR ".join(
+        f"(__v{i} IS NOT NULL AND __v{i} NOT IN ({_NULL_TOKENS_SQL}) AND `{f.name}` IS NULL)"
+        for i, f in enumerate(fields)
     )
-    failed = [
-        F.col(f"__v{i}").isNotNull() & ~is_null_field(F.col(f"__v{i}")) & F.col(f.name).isNull()
-        for i, f in enumerate(schema.fields)
-    ]
-    any_failed = failed[0]
-    for f in failed[1:]:
-        any_failed = any_failed | f
     reason = (
-        F.when(~F.col("header_ok"), F.lit("header"))
-        .when(~F.col("quotes_ok"), F.lit("quote"))
-        .when(F.col("__nfields") != F.col("header_fields"), F.lit("field_count"))
-        .when(any_failed, F.lit("value"))
+        "CASE WHEN NOT header_ok THEN 'header' WHEN NOT quotes_ok THEN 'quote' "
+        "WHEN __nfields <> header_fields THEN 'field_count' "
+        f"WHEN {failed} THEN 'value' END"
     )
-    out = [*schema.names, "file_name", "line_no", "landed_at", "source", "line"]
+    out = [f"`{f.name}`" for f in fields] + ["file_name", "line_no", "landed_at", "source", "line"]
     # The result leaves through a one-row generator. A later filter on it (accepted lines,
     # rejected lines) then stays above the parse instead of being pushed into it, where the
     # optimizer would substitute, and so repeat, every staged expression in the condition.
-    return df.select(F.inline(F.array(F.struct(*out, reason.alias("reason")))))
+    return df.selectExpr(f"inline(array(struct({', '.join(out)}, {reason} AS reason)))")
 
 
 def parsed_extracts(lines: DataFrame, source: str) -> DataFrame:

@@ -52,11 +52,14 @@ def spread_over_cores(spark: SparkSession, df: DataFrame, path: str) -> DataFram
     returned unchanged, with no shuffle added. Filters and column pruning still reach the
     scan below the repartition.
     """
+    return df.repartition(spark.sparkContext.defaultParallelism) if fills_fewer_splits_than_cores(spark, path) else df
+
+
+def fills_fewer_splits_than_cores(spark: SparkSession, path: str) -> bool:
+    """Whether the data stored under ``path`` is smaller than one file split per core."""
     cores = spark.sparkContext.defaultParallelism
     split = byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if stored_bytes(spark, path) >= cores * split:
-        return df
-    return df.repartition(cores)
+    return stored_bytes(spark, path) < cores * split
 
 
 def hotel_booking(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
 from harmonia.operators import clean, merge
 from harmonia.operators.profile import union_all
-from harmonia.sources import extracts
+from harmonia.sources import extracts, tables
 from harmonia.sources.schemas import (
     CUSTOMER_RESERVATIONS,
     EXTRACT_LINES_SCHEMA,
@@ -93,6 +93,7 @@ class LandingBatchWriter:
         out_dir: str,
         outputs: Sequence[str],
         code_map: DataFrame | None = None,
+        spread: bool = False,
     ):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
@@ -103,6 +104,7 @@ class LandingBatchWriter:
         self.out_dir = out_dir.rstrip("/")
         self.outputs = tuple(outputs)
         self.code_map = code_map
+        self.spread = spread
         # The code table is checked once per stream, not once per batch.
         self.small_codes = (
             code_map.count() <= code_fns.BROADCAST_CODES if code_map is not None else None
@@ -128,10 +130,10 @@ class LandingBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(FILES, batch_id):
             return
-        cores = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            # A trigger of few landed files arrives in few splits; parse on every core.
-            batch = batch.repartition(cores)
+        if self.spread:
+            # The landed data is small enough to arrive in fewer splits than cores;
+            # parsing is heavy per line, so it runs on every core.
+            batch = batch.repartition(self.spark.sparkContext.defaultParallelism)
         headers = extracts.delivery_headers(batch)
         seen = self._seen_files(batch_id)
         if seen is not None:
@@ -142,13 +144,17 @@ class LandingBatchWriter:
             headers = headers.join(in_batch, "file_name", "left_anti")
         chosen = extracts.earliest_deliveries(headers)
         body = extracts.data_lines(batch, chosen)
-        # Every output of the batch reads the same parse; keep it instead of parsing again.
-        parsed = {s: extracts.parse_source(body, s).persist(StorageLevel.MEMORY_AND_DISK) for s in SOURCE_SCHEMAS}
+        parsed = {s: extracts.parse_source(body, s) for s in SOURCE_SCHEMAS}
+        # When several outputs read the parse, keep it instead of parsing again.
+        keep = sum(o in self.outputs for o in OUTPUTS) > 1
+        if keep:
+            parsed = {s: p.persist(StorageLevel.MEMORY_AND_DISK) for s, p in parsed.items()}
         try:
             self._write_outputs(parsed, chosen, batch_id)
         finally:
-            for p in parsed.values():
-                p.unpersist()
+            if keep:
+                for p in parsed.values():
+                    p.unpersist()
 
     def _write_outputs(self, parsed: dict[str, DataFrame], chosen: DataFrame, batch_id: int) -> None:
         accepted = {s: extracts.accepted_rows(p, s, with_landed_at=True) for s, p in parsed.items()}
@@ -214,7 +220,8 @@ def run_landing_stream(
 ) -> StreamingQuery:
     """Start the landing stream. With ``available_now`` it processes what has landed and
     stops; otherwise it keeps running until stopped."""
-    writer = LandingBatchWriter(spark, out_dir, outputs, code_map)
+    spread = tables.fills_fewer_splits_than_cores(spark, folder)
+    writer = LandingBatchWriter(spark, out_dir, outputs, code_map, spread)
     stream = landing_stream(spark, folder, pattern, max_files).writeStream.foreachBatch(writer)
     stream = stream.option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
