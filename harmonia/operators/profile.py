@@ -34,19 +34,38 @@ def percent(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double") * F.lit(100.0), total.cast("double"))
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A Spark SQL identifier for a column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_value(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return sql_text(str(v))
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small table of literal rows, planned as a local relation with known size.
 
     Used for tables as large as the schemas (one row per column), which the planner can
-    then broadcast instead of shuffling.
+    then broadcast instead of shuffling. Built by one ``VALUES`` query.
     """
     if not rows:
         return spark.createDataFrame([], schema)
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-        for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    values = ", ".join("(" + ", ".join(_sql_value(v) for v in row) + ")" for row in rows)
+    names = ", ".join(sql_name(f.name) for f in schema.fields)
+    casts = [f"CAST({sql_name(f.name)} AS {f.dataType.simpleString()}) AS {sql_name(f.name)}" for f in schema.fields]
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})").selectExpr(*casts)
 
 
 def column_meta(
@@ -82,24 +101,18 @@ def null_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for source, df in sources.items():
         cols = df.columns
-        agg = df.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[F.count_if(df[c].isNull()).alias(f"__n{i}") for i, c in enumerate(cols)],
+        agg = df.selectExpr(
+            "count(1) AS __rows",
+            *[f"count_if({sql_name(c)} IS NULL) AS __n{i}" for i, c in enumerate(cols)],
         )
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.lit(i + 1).alias("ordinal"),
-                    F.col(f"__n{i}").alias("null_count"),
-                )
-                for i, c in enumerate(cols)
-            ]
+        entries = ", ".join(
+            f"named_struct('column', {sql_text(c)}, 'ordinal', {i + 1}, 'null_count', __n{i})"
+            for i, c in enumerate(cols)
         )
         parts.append(
-            agg.select(F.col("__rows").alias("row_count"), F.inline(entries)).select(
-                F.lit(source).alias("source"), "column", "ordinal", "row_count", "null_count"
-            )
+            agg.selectExpr(
+                f"{sql_text(source)} AS source", "__rows AS row_count", f"inline(array({entries}))"
+            ).select("source", "column", "ordinal", "row_count", "null_count")
         )
     return union_all(parts)
 
@@ -189,6 +202,27 @@ def typed_key(c: Column, data_type: T.DataType) -> tuple[Column, Column, Column]
     return value_key(c, data_type), none_l, none_d
 
 
+def typed_key_sql(name: str, data_type: T.DataType) -> tuple[str, str, str]:
+    """:func:`typed_key` as SQL over column ``name``: (text, integer, double) slots."""
+    c = sql_name(name)
+    none_s, none_l, none_d = "CAST(NULL AS STRING)", "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)"
+    if isinstance(data_type, _INTEGRAL):
+        return none_s, f"CAST({c} AS BIGINT)", none_d
+    if isinstance(data_type, T.DateType):
+        return none_s, f"CAST(unix_date({c}) AS BIGINT)", none_d
+    if isinstance(data_type, T.TimestampType):
+        return none_s, f"unix_micros({c})", none_d
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return none_s, none_l, f"CAST({c} AS DOUBLE)"
+    if isinstance(data_type, T.StringType):
+        return c, none_l, none_d
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({c})", none_l, none_d
+    if isinstance(data_type, T.BinaryType):
+        return f"hex({c})", none_l, none_d
+    return f"CAST({c} AS STRING)", none_l, none_d
+
+
 def column_stats(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -211,12 +245,12 @@ def column_stats(
     for source, df in sources.items():
         entries = []
         for c in wanted[source]:
-            ks, kl, kd = typed_key(df[c], df.schema[c].dataType)
-            entries.append(
-                F.struct(F.lit(c).alias("column"), ks.alias("ks"), kl.alias("kl"), kd.alias("kd"))
-            )
+            ks, kl, kd = typed_key_sql(c, df.schema[c].dataType)
+            entries.append(f"named_struct('column', {sql_text(c)}, 'ks', {ks}, 'kl', {kl}, 'kd', {kd})")
         if entries:
-            parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
+            parts.append(
+                df.selectExpr(f"{sql_text(source)} AS source", f"inline(array({', '.join(entries)}))")
+            )
     groups = union_all(parts).groupBy("source", "column", "ks", "kl", "kd").agg(
         F.count(F.lit(1)).alias("n")
     )
