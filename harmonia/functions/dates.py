@@ -36,3 +36,29 @@ def lenient_date(year: Column, month: Column, day: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def real_date_sql(year: str, month: str, day: str) -> str:
+    """:func:`is_real_date` as SQL over the named columns."""
+    y, m, d = _q(year), _q(month), _q(day)
+    return (
+        f"CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 "
+        f"THEN {d} >= 1 AND {d} <= day(last_day(make_date({y}, {m}, 1))) "
+        f"WHEN {y} IS NOT NULL AND {m} IS NOT NULL AND {d} IS NOT NULL THEN false END"
+    )
+
+
+def real_date(year: str, month: str, day: str) -> Column:
+    """:func:`is_real_date` of the named columns, as one SQL expression."""
+    return F.expr(real_date_sql(year, month, day))
+
+
+def date_of(year: str, month: str, day: str) -> Column:
+    """:func:`lenient_date` of the named columns, as one SQL expression."""
+    return F.expr(
+        f"CASE WHEN {real_date_sql(year, month, day)} THEN make_date({_q(year)}, {_q(month)}, {_q(day)}) END"
+    )

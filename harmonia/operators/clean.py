@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.functions.codes import lookup
-from harmonia.functions.dates import is_real_date, lenient_date, parts_present
+from harmonia.functions.dates import date_of, parts_present, real_date
 from harmonia.operators.profile import union_all
 
 STRICT_FAILURE = "strict cleaning of hotel_booking failed"
@@ -32,7 +32,7 @@ def strict_reason(a_with_month: DataFrame, month: str = "__month") -> Column:
     return (
         F.when(~parts_present(y, name, d), F.lit("null_part"))
         .when(m.isNull(), F.lit("unmapped_month"))
-        .when(~is_real_date(y, m, d), F.lit("no_such_date"))
+        .when(~real_date("arrival_year", month, "arrival_date_day_of_month"), F.lit("no_such_date"))
     )
 
 
@@ -71,9 +71,7 @@ def clean_hotel_booking(
         "email",
         F.col("booking_status").alias("is_canceled"),
         F.col("arrival_date_day_of_month").alias("arrival_day"),
-        lenient_date(F.col("arrival_year"), m, F.col("arrival_date_day_of_month")).alias(
-            "arrival_date"
-        ),
+        date_of("arrival_year", "__month", "arrival_date_day_of_month").alias("arrival_date"),
         *keep,
     )
 
@@ -92,9 +90,7 @@ def clean_customer_reservations(
         "lead_time",
         "arrival_year",
         "arrival_month",
-        lenient_date(F.col("arrival_year"), F.col("arrival_month"), F.col("arrival_date")).alias(
-            "arrival_date"
-        ),
+        date_of("arrival_year", "arrival_month", "arrival_date").alias("arrival_date"),
         "market_segment_type",
         "avg_price_per_room",
         F.col("__status").cast("int").alias("is_canceled"),
@@ -152,7 +148,7 @@ def invalid_dates(parts: list[tuple[str, DataFrame, str, str, str]]) -> DataFram
     out = []
     for source, df, year, month, day in parts:
         y, m, d = F.col(year), F.col(month), F.col(day)
-        bad = parts_present(y, m, d) & m.between(1, 12) & ~is_real_date(y, m, d)
+        bad = parts_present(y, m, d) & m.between(1, 12) & ~real_date(year, month, day)
         out.append(
             df.where(bad)
             .groupBy(y.alias("arrival_year"), m.alias("arrival_month"))
@@ -165,8 +161,8 @@ def invalid_dates(parts: list[tuple[str, DataFrame, str, str, str]]) -> DataFram
 def week_number_check(a: DataFrame, months: DataFrame) -> DataFrame:
     """arrival_year, checked, mismatched: stored week numbers against the ISO week of the date."""
     df = with_month_number(a, months)
-    y, d, w = F.col("arrival_year"), F.col("arrival_date_day_of_month"), F.col("arrival_date_week_number")
-    date = lenient_date(y, F.col("__month"), d)
+    w = F.col("arrival_date_week_number")
+    date = date_of("arrival_year", "__month", "arrival_date_day_of_month")
     return (
         df.where(w.isNotNull() & date.isNotNull())
         .groupBy("arrival_year")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions import codes as code_fns
-from harmonia.functions.dates import lenient_date
+from harmonia.functions.dates import date_of
 from harmonia.operators import clean, merge, profile
 from harmonia.plans import sqltext
 from harmonia.sources import csv_files, tables
@@ -185,15 +185,11 @@ def _lenient_dates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     months = tables.month_codes(spark, folder)
     a = clean.with_month_number(tables.hotel_booking(spark, folder), months)
     a_dates = a.select(
-        lenient_date(F.col("arrival_year"), F.col("__month"), F.col("arrival_date_day_of_month")).alias(
-            "arrival_date"
-        )
+        date_of("arrival_year", "__month", "arrival_date_day_of_month").alias("arrival_date")
     )
     b = tables.customer_reservations(spark, folder)
     b_dates = b.select(
-        lenient_date(F.col("arrival_year"), F.col("arrival_month"), F.col("arrival_date")).alias(
-            "arrival_date"
-        )
+        date_of("arrival_year", "arrival_month", "arrival_date").alias("arrival_date")
     )
     return a_dates, b_dates
 
@@ -252,9 +248,7 @@ def assemble_date_strict(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["arrival_year", "arrival_month", "arrival_date_day_of_month"]
     return checked.groupBy(*keys, "__month").agg(F.count(F.lit(1)).alias("n")).select(
         *keys,
-        lenient_date(F.col("arrival_year"), F.col("__month"), F.col("arrival_date_day_of_month")).alias(
-            "arrival_date"
-        ),
+        date_of("arrival_year", "__month", "arrival_date_day_of_month").alias("arrival_date"),
         "n",
     )
 
@@ -264,9 +258,7 @@ def assemble_date_lenient(spark: SparkSession, folder: str) -> DataFrame:
     b = tables.customer_reservations(spark, folder)
     return b.select(
         "Booking_ID",
-        lenient_date(F.col("arrival_year"), F.col("arrival_month"), F.col("arrival_date")).alias(
-            "arrival_date"
-        ),
+        date_of("arrival_year", "arrival_month", "arrival_date").alias("arrival_date"),
     )
 
 
