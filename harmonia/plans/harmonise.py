@@ -77,13 +77,9 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.write_and_read_back(spark, tables.hotel_booking(spark, folder), out)
 
 
-def _merged_profile_input(spark: SparkSession, folder: str) -> DataFrame:
-    return merged_bookings(spark, folder)
-
-
 def null_profile_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Null count and percentage of every merged column."""
-    counts = profile.null_counts({"merged": _merged_profile_input(spark, folder)})
+    counts = profile.null_counts({"merged": merged_bookings(spark, folder)})
     return counts.select(
         "column",
         "row_count",
@@ -94,7 +90,7 @@ def null_profile_merged(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Type, nulls and exact distinct values per merged column."""
-    prof = profile.column_profile(spark, {"merged": _merged_profile_input(spark, folder)})
+    prof = profile.column_profile(spark, {"merged": merged_bookings(spark, folder)})
     return prof.select(
         "column", "dtype", "row_count", "null_count", "null_pct", "distinct_count", "uniqueness_pct"
     )
