@@ -4,18 +4,20 @@ The stream reads landed extract-line files (Parquet, one row per line) from a fo
 micro-batch is handed to :class:`LandingBatchWriter` through ``foreachBatch``:
 
 1. The deliveries in the batch are reduced to one row each (their header line).
-2. A registry of files already read — a Parquet table with one row per file, partitioned
-   by batch id — removes every delivery of a file that an earlier batch read, and of the
-   rest the earliest delivery of each file is chosen. A file delivered again, or landing
-   days late after a later delivery, adds nothing.
-3. The chosen deliveries are parsed exactly as the batch ingest does; accepted rows,
-   quarantined lines and per-batch aggregates are appended, each under ``batch_id=N``.
+2. A registry of files already read — a Parquet table with one row per file and its
+   chosen delivery's header, partitioned by batch id — removes every delivery of a file
+   that an earlier batch read, and of the rest the earliest delivery of each file is
+   chosen. A file delivered again, or landing days late after a later delivery, adds
+   nothing.
+3. The batch's lines of the chosen deliveries, and of deliveries chosen by earlier
+   batches, are parsed exactly as the batch ingest does; accepted rows, quarantined lines
+   and per-batch aggregates are appended, each under ``batch_id=N``.
 4. The batch's registry rows are written last and mark the batch as done.
 
 A batch that is run again after a restart (Spark re-runs the last uncommitted batch with
 the same input) skips every output already committed for its id, so nothing is lost or
-repeated. Spark's checkpoint keeps which landed files were read. Lines of one delivery are
-expected to land together, in one landed file.
+repeated. Spark's checkpoint keeps which landed files were read. The lines of one delivery
+may land over several files, as long as its header line lands no later than its data lines.
 
 Aggregated outputs keep per-batch partial results (counts, HyperLogLog sketches) that are
 merged when read, so the state survives restarts and never needs the raw rows again.
@@ -121,11 +123,18 @@ class LandingBatchWriter:
         if not self._done(name, batch_id):
             df.write.mode("append").parquet(self.path(name, batch_id))
 
-    def _seen_files(self, batch_id: int) -> DataFrame | None:
+    def _registered(self, batch_id: int, files: DataFrame) -> DataFrame | None:
+        """Deliveries chosen by earlier batches for the given files, with their headers.
+
+        The registry grows with every file ever read; it is narrowed to the batch's file
+        names first (a semi join whose small side can be broadcast), so it is scanned but
+        never shuffled.
+        """
         if not _exists(self.spark, self.path(FILES)):
             return None
-        seen = self.spark.read.parquet(self.path(FILES))
-        return seen.where(F.col("batch_id") < batch_id).select("file_name")
+        registry = self.spark.read.parquet(self.path(FILES))
+        earlier = registry.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return earlier.join(files, "file_name", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(FILES, batch_id):
@@ -135,15 +144,15 @@ class LandingBatchWriter:
             # parsing is heavy per line, so it runs on every core.
             batch = batch.repartition(self.spark.sparkContext.defaultParallelism)
         headers = extracts.delivery_headers(batch)
-        seen = self._seen_files(batch_id)
-        if seen is not None:
-            # The registry grows with every file ever read; narrow it to this batch's file
-            # names first (a semi join whose small side can be broadcast), so the registry
-            # is scanned but never shuffled, then drop those files from the batch.
-            in_batch = seen.join(headers.select("file_name").distinct(), "file_name", "left_semi")
-            headers = headers.join(in_batch, "file_name", "left_anti")
+        registered = self._registered(batch_id, batch.select("file_name").distinct())
+        if registered is not None:
+            # A file read by an earlier batch adds nothing new, whichever delivery lands.
+            headers = headers.join(registered.select("file_name"), "file_name", "left_anti")
         chosen = extracts.earliest_deliveries(headers)
-        body = extracts.data_lines(batch, chosen)
+        # Lines are parsed against the deliveries chosen now and those chosen earlier, so a
+        # delivery whose lines land over several files is read whole (its header first).
+        readable = chosen if registered is None else chosen.unionByName(registered.select(*chosen.columns))
+        body = extracts.data_lines(batch, readable)
         parsed = {s: extracts.parse_source(body, s) for s in SOURCE_SCHEMAS}
         # When several outputs read the parse, keep it instead of parsing again.
         keep = sum(o in self.outputs for o in OUTPUTS) > 1
@@ -171,7 +180,7 @@ class LandingBatchWriter:
             self._write(NULL_COUNTS, batch_id, _null_counts(parsed))
         if EMAIL_SKETCHES in self.outputs:
             self._write(EMAIL_SKETCHES, batch_id, _email_sketches(accepted[HOTEL_BOOKING]))
-        self._write(FILES, batch_id, chosen.select("file_name", "landed_at"))
+        self._write(FILES, batch_id, chosen)
 
 
 def _null_counts(parsed: dict[str, DataFrame]) -> DataFrame:

@@ -46,7 +46,11 @@ def test_stream_restarts_without_loss_or_repeats(spark, small, scratch_dir):
     assert landing.merged_rows(spark, out).count() == first_rows
     for day in days[half:]:
         _land(lines, landing_dir, [day])
-    _land(lines, landing_dir, days[:2])  # every early delivery lands a second time
+    # Every early delivery is delivered again three days later: same file, later landing.
+    again = lines.where(utc_day(F.col("landed_at")).isin(days[:2])).withColumn(
+        "landed_at", F.col("landed_at") + F.expr("INTERVAL 3 DAYS")
+    )
+    again.coalesce(1).write.mode("append").parquet(landing_dir)
     run()
 
     got = landing.merged_rows(spark, out)
@@ -84,3 +88,21 @@ def test_stream_restarts_without_loss_or_repeats(spark, small, scratch_dir):
 def test_merged_rows_use_the_batch_cleaning(spark, small):
     merged = _batch_merged(spark, tables.extract_lines(spark, small), tables.code_map(spark, small))
     assert merged.columns == harmonise.merged_bookings(spark, small).columns + ["file_name", "line_no"]
+
+
+def test_stream_reads_deliveries_landing_over_several_files(spark, small, scratch_dir):
+    lines = tables.extract_lines(spark, small)
+    code_map = tables.code_map(spark, small)
+    landing_dir, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    # Every delivery lands in two parts: its header and first lines, then the rest.
+    lines.where(F.col("line_no") <= 40).coalesce(1).write.parquet(f"{landing_dir}/part=1")
+    lines.where(F.col("line_no") > 40).coalesce(1).write.parquet(f"{landing_dir}/part=2")
+    q = landing.run_landing_stream(
+        spark, landing_dir, out, ckpt, (landing.MERGED, landing.QUARANTINE), code_map, max_files=1
+    )
+    q.awaitTermination()
+    got = landing.merged_rows(spark, out)
+    want = _batch_merged(spark, lines, code_map)
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+    quarantined = landing.quarantined_lines(spark, out).select("file_name", "line_no", "source", "reason", "line")
+    assert Counter(map(tuple, quarantined.collect())) == Counter(map(tuple, extracts.quarantine(lines).collect()))
