@@ -17,7 +17,9 @@ micro-batch is handed to :class:`LandingBatchWriter` through ``foreachBatch``:
 A batch that is run again after a restart (Spark re-runs the last uncommitted batch with
 the same input) skips every output already committed for its id, so nothing is lost or
 repeated. Spark's checkpoint keeps which landed files were read. The lines of one delivery
-may land over several files, as long as its header line lands no later than its data lines.
+may land over several files and in any order: data lines of a file whose header has not
+landed yet are carried forward in a small pending table, written by every batch and read
+by the next, until a delivery of that file is chosen.
 
 Aggregated outputs keep per-batch partial results (counts, HyperLogLog sketches) that are
 merged when read, so the state survives restarts and never needs the raw rows again.
@@ -49,6 +51,7 @@ QUARANTINE = "quarantine"
 NULL_COUNTS = "null_counts"
 EMAIL_SKETCHES = "email_sketches"
 FILES = "files"
+PENDING = "pending"
 OUTPUTS = (MERGED, QUARANTINE, NULL_COUNTS, EMAIL_SKETCHES)
 
 # HyperLogLog sketch size (log2 of buckets): about 1.6 % relative error.
@@ -136,23 +139,34 @@ class LandingBatchWriter:
         earlier = registry.where(F.col("batch_id") < batch_id).drop("batch_id")
         return earlier.join(files, "file_name", "left_semi")
 
+    def _pending(self, batch_id: int) -> DataFrame | None:
+        """Lines carried forward by the previous batch: data lines whose header had not
+        landed yet."""
+        previous = self.path(PENDING, batch_id - 1)
+        if batch_id == 0 or not _exists(self.spark, previous + "/_SUCCESS"):
+            return None
+        return self.spark.read.schema(EXTRACT_LINES_SCHEMA).parquet(previous)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(FILES, batch_id):
             return
+        batch = batch.select(*EXTRACT_LINES_SCHEMA.names)
         if self.spread:
             # The landed data is small enough to arrive in fewer splits than cores;
             # parsing is heavy per line, so it runs on every core.
             batch = batch.repartition(self.spark.sparkContext.defaultParallelism)
-        headers = extracts.delivery_headers(batch)
-        registered = self._registered(batch_id, batch.select("file_name").distinct())
+        pending = self._pending(batch_id)
+        lines = batch if pending is None else batch.unionByName(pending)
+        headers = extracts.delivery_headers(lines)
+        registered = self._registered(batch_id, lines.select("file_name").distinct())
         if registered is not None:
             # A file read by an earlier batch adds nothing new, whichever delivery lands.
             headers = headers.join(registered.select("file_name"), "file_name", "left_anti")
         chosen = extracts.earliest_deliveries(headers)
         # Lines are parsed against the deliveries chosen now and those chosen earlier, so a
-        # delivery whose lines land over several files is read whole (its header first).
+        # delivery whose lines land over several files is read whole.
         readable = chosen if registered is None else chosen.unionByName(registered.select(*chosen.columns))
-        body = extracts.data_lines(batch, readable)
+        body = extracts.data_lines(lines, readable)
         parsed = {s: extracts.parse_source(body, s) for s in SOURCE_SCHEMAS}
         # When several outputs read the parse, keep it instead of parsing again.
         keep = sum(o in self.outputs for o in OUTPUTS) > 1
@@ -164,6 +178,11 @@ class LandingBatchWriter:
             if keep:
                 for p in parsed.values():
                     p.unpersist()
+        # Lines of files no delivery has been chosen for wait for their header; lines of
+        # other deliveries of a chosen file are dropped.
+        waiting = lines.join(readable.select("file_name"), "file_name", "left_anti")
+        self._write(PENDING, batch_id, waiting)
+        self._write(FILES, batch_id, chosen)
 
     def _write_outputs(self, parsed: dict[str, DataFrame], chosen: DataFrame, batch_id: int) -> None:
         accepted = {s: extracts.accepted_rows(p, s, with_landed_at=True) for s, p in parsed.items()}
@@ -180,7 +199,6 @@ class LandingBatchWriter:
             self._write(NULL_COUNTS, batch_id, _null_counts(parsed))
         if EMAIL_SKETCHES in self.outputs:
             self._write(EMAIL_SKETCHES, batch_id, _email_sketches(accepted[HOTEL_BOOKING]))
-        self._write(FILES, batch_id, chosen)
 
 
 def _null_counts(parsed: dict[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from harmonia.functions.dates import utc_day
@@ -90,13 +91,17 @@ def test_merged_rows_use_the_batch_cleaning(spark, small):
     assert merged.columns == harmonise.merged_bookings(spark, small).columns + ["file_name", "line_no"]
 
 
-def test_stream_reads_deliveries_landing_over_several_files(spark, small, scratch_dir):
+@pytest.mark.parametrize("header_first", [True, False])
+def test_stream_reads_deliveries_landing_over_several_files(spark, small, scratch_dir, header_first):
     lines = tables.extract_lines(spark, small)
     code_map = tables.code_map(spark, small)
     landing_dir, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    # Every delivery lands in two parts: its header and first lines, then the rest.
-    lines.where(F.col("line_no") <= 40).coalesce(1).write.parquet(f"{landing_dir}/part=1")
-    lines.where(F.col("line_no") > 40).coalesce(1).write.parquet(f"{landing_dir}/part=2")
+    # Every delivery lands in two parts: its header and first lines, and the rest; the
+    # rest may land first.
+    head, rest = lines.where(F.col("line_no") <= 40), lines.where(F.col("line_no") > 40)
+    first, second = (head, rest) if header_first else (rest, head)
+    first.coalesce(1).write.parquet(f"{landing_dir}/part=1")
+    second.coalesce(1).write.parquet(f"{landing_dir}/part=2")
     q = landing.run_landing_stream(
         spark, landing_dir, out, ckpt, (landing.MERGED, landing.QUARANTINE), code_map, max_files=1
     )
