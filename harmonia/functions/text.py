@@ -75,11 +75,3 @@ def converts(c: Column, from_type: str, to_type: str) -> Column:
         bound = 2**31 if to_type == "int" else 2**63
         return ~F.isnan(c) & (F.floor(c) == c) & (c >= -bound) & (c < bound)
     return c.try_cast(to_type).isNotNull()
-
-
-def value_text(c: Column, data_type: str) -> Column:
-    """A value as text: ints in plain digits, doubles in Spark's shortest round-trip form,
-    strings exactly as stored."""
-    if data_type == "string":
-        return c
-    return c.cast("string")

@@ -11,8 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from harmonia.functions.text import is_blank, is_null_like, normal_form, value_text
+from harmonia.functions.text import is_blank, is_null_like, normal_form
 from harmonia.operators import profile
 from harmonia.operators.profile import union_all
 from harmonia.sources.schemas import type_name
@@ -124,23 +125,27 @@ def low_cardinality_values(
 ) -> DataFrame:
     """source, column, value, n for every column with at most ``max_distinct`` distinct values.
 
-    One pass: every row is unpivoted into (column, value) pairs whose counts are grouped
-    once. The distinct count of each column comes from those groups, and the table of
-    qualifying columns — one row per column, so bounded by the schemas — is broadcast back
-    onto the groups. Values are text: ints in plain digits, doubles in Spark's shortest
-    round-trip form, strings as stored.
+    One pass: every row is unpivoted into (column, typed value key) pairs whose counts are
+    grouped once; only the grouped values are turned into text. The distinct count of each
+    column comes from those groups, and the table of qualifying columns — one row per
+    column, so bounded by the schemas — is broadcast back onto the groups. Values are text:
+    ints in plain digits, doubles in Spark's shortest round-trip form, strings as stored.
     """
     parts = []
     for source, df in sources.items():
-        entries = [
-            F.struct(
-                F.lit(f.name).alias("column"),
-                value_text(profile.value_key(df[f.name], f.dataType), type_name(f.dataType)).alias("value"),
+        entries = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, (T.DateType, T.TimestampType)):
+                ks, kl, kd = f"CAST({profile.sql_name(f.name)} AS STRING)", "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)"
+            else:
+                ks, kl, kd = profile.typed_key_sql(f.name, f.dataType)
+            entries.append(
+                f"named_struct('column', {profile.sql_text(f.name)}, 'ks', {ks}, 'kl', {kl}, 'kd', {kd})"
             )
-            for f in df.schema.fields
-        ]
-        parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
-    groups = union_all(parts).groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            df.selectExpr(f"{profile.sql_text(source)} AS source", f"inline(array({', '.join(entries)}))")
+        )
+    groups = union_all(parts).groupBy("source", "column", "ks", "kl", "kd").agg(F.count(F.lit(1)).alias("n"))
     qualifying = (
         groups.groupBy("source", "column")
         .agg(F.count(F.lit(1)).alias("distinct_count"))
@@ -149,6 +154,9 @@ def low_cardinality_values(
     )
     # An inner join on the unique (source, column) keys: unlike a semi join it is not
     # pushed below the grouping, so both uses of ``groups`` share one exchange.
-    return groups.join(F.broadcast(qualifying), ["source", "column"]).select(
-        "source", "column", "value", "n"
+    return groups.join(F.broadcast(qualifying), ["source", "column"]).selectExpr(
+        "source",
+        "column",
+        "coalesce(ks, CAST(kl AS STRING), CAST(kd AS STRING)) AS value",
+        "n",
     )
