@@ -1,7 +1,7 @@
 """A plain-Python reading of delivered extract lines, used to check the Spark parser.
 
 It follows the same rules with a character-by-character state machine instead of regular
-expressions, and runs on the driver over a small table only.
+expressions, and runs in the test process over a small table only.
 """
 
 from __future__ import annotations
