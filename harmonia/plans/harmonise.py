@@ -55,19 +55,21 @@ def clean_customer_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean both sources, write each as CSV, stack the written rows by column name and
-    write the merged table as CSV; returns the merged rows written.
+    """Clean both sources, write each as CSV, stack them by column name and write the
+    merged table as CSV; returns the merged rows written.
 
-    The type check of the stack runs on the schemas before any data is read. Each cleaned
-    table is computed once: the stack reads the written files back.
+    The type check of the stack runs on the schemas before any data is read. The stack
+    cleans the columnar sources again rather than parsing the cleaned CSV back: a second
+    columnar read and the cheap cleaning cost less than CSV parsing, whose files are read
+    one task each. A failing strict check stops the first write, so nothing is written.
     """
     a = cleaned_hotel_booking(spark, folder)
     b = cleaned_customer_reservations(spark, folder)
     merge.check_stackable([a.drop(*MERGED_DROP), b])
     base = tables.work_folder(spark, "merge_bookings")
-    a_written = csv_files.write_and_read_back(spark, a, f"{base}/hotel_booking")
-    b_written = csv_files.write_and_read_back(spark, b, f"{base}/customer_reservations")
-    merged = merge.stack_by_name([a_written, b_written], drop=MERGED_DROP)
+    csv_files.write_csv(a, f"{base}/hotel_booking")
+    csv_files.write_csv(b, f"{base}/customer_reservations")
+    merged = merge.stack_by_name([a, b], drop=MERGED_DROP)
     return csv_files.write_and_read_back(spark, merged, f"{base}/merged")
 
 
