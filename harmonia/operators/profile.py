@@ -182,28 +182,14 @@ def value_key(c: Column, data_type: T.DataType) -> Column:
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 
 
-def typed_key(c: Column, data_type: T.DataType) -> tuple[Column, Column, Column]:
-    """The value in one of three slots (text, integer, double), the others null.
+def typed_key_sql(name: str, data_type: T.DataType) -> tuple[str, str, str]:
+    """Column ``name`` in one of three slots (text, integer, double), the others null, as SQL.
 
     Grouping on the three slots separates values exactly like grouping on the value, and
     spares the conversion of every number to text. Doubles group by numeric value (Spark
     folds -0.0 into 0.0 and all NaNs together in grouping keys); dates and timestamps use
-    their day and microsecond counts.
+    their day and microsecond counts; nested values their JSON text.
     """
-    none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    if isinstance(data_type, _INTEGRAL):
-        return none_s, c.cast("bigint"), none_d
-    if isinstance(data_type, T.DateType):
-        return none_s, F.unix_date(c).cast("bigint"), none_d
-    if isinstance(data_type, T.TimestampType):
-        return none_s, F.unix_micros(c), none_d
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return none_s, none_l, c.cast("double")
-    return value_key(c, data_type), none_l, none_d
-
-
-def typed_key_sql(name: str, data_type: T.DataType) -> tuple[str, str, str]:
-    """:func:`typed_key` as SQL over column ``name``: (text, integer, double) slots."""
     c = sql_name(name)
     none_s, none_l, none_d = "CAST(NULL AS STRING)", "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)"
     if isinstance(data_type, _INTEGRAL):
