@@ -158,3 +158,25 @@ def test_strict_check_sees_rows_a_later_filter_drops(spark, code_map):
     stacked = merge.stack_by_name([cleaned.drop("arrival_date_week_number")])
     with pytest.raises(PySparkException, match="strict cleaning"):
         stacked.where(F.col("hotel") == "none such").count()
+
+
+def test_week_numbers_are_iso_weeks(spark, code_map):
+    months = code_set(code_map, "arrival_month")
+    rows = [
+        _a_row(year=2021, month="January", day=3, week=53),  # Sunday of ISO week 53 of 2020
+        _a_row(year=2021, month="January", day=3, week=1),
+        _a_row(year=2021, month="January", day=4, week=1),  # first Monday: ISO week 1
+        _a_row(year=2021, month="February", day=30, week=9),  # no such date: not checked
+        _a_row(year=2021, month="Jan", day=4, week=1),  # unmapped month: not checked
+    ]
+    got = clean.week_number_check(_a_rows(spark, rows), months).collect()
+    assert [(r.arrival_year, r.checked, r.mismatched) for r in got] == [(2021, 3, 1)]
+
+
+def test_invalid_dates_count_only_complete_parts(spark):
+    df = spark.createDataFrame(
+        [(2023, 2, 29), (2023, 2, 29), (2024, 2, 29), (2024, 4, 31), (2024, 13, 1), (None, 2, 30), (2024, 2, None)],
+        "y int, m int, d int",
+    )
+    got = {(r.arrival_year, r.arrival_month, r.n) for r in clean.invalid_dates([("s", df, "y", "m", "d")]).collect()}
+    assert got == {(2023, 2, 2), (2024, 4, 1)}
