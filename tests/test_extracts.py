@@ -56,11 +56,14 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA)
 
 
-def test_made_up_deliveries(spark):
-    # Made-up delivered files covering each oddity of the format.
-    t0 = dt.datetime(2025, 3, 1, 1, 0, 0)
-    later = dt.datetime(2025, 3, 5, 1, 0, 0)
-    files = [
+T0 = dt.datetime(2025, 3, 1, 1, 0, 0)
+LATER = dt.datetime(2025, 3, 5, 1, 0, 0)
+
+
+def _made_up_files():
+    """Made-up delivered files covering each oddity of the format."""
+    t0, later = T0, LATER
+    return [
         ("hotel_booking_20250301_0000001.csv", HOTEL_BOOKING, t0, [
             A_HEADER + "\r",
             '"Inn, North",0,5,2021,May,19,8,1,2,Web,NA,10.5,"""a b""@x.example"\r',
@@ -84,7 +87,11 @@ def test_made_up_deliveries(spark):
             "BK3,0,1,5,2024,5,1,Web,1.0,Canceled",
         ]),
     ]
-    lines_df = _lines(spark, files)
+
+
+def test_made_up_deliveries(spark):
+    t0 = T0
+    lines_df = _lines(spark, _made_up_files())
     _check_against_plain_reading(spark, lines_df)
     a = extracts.ingest(lines_df, HOTEL_BOOKING).orderBy("line_no").collect()
     assert [(r.line_no, r.hotel, r.country, r.email, r.avg_price_per_room) for r in a] == [
@@ -133,3 +140,14 @@ def test_quarantine_summary_adds_up_to_quarantine(spark, medium):
     by_reason = {(r.source, r.reason): r[2] for r in summary.groupBy("source", "reason").agg(F.sum("lines")).collect()}
     want = {(r.source, r.reason): r[2] for r in quarantined.groupBy("source", "reason").count().collect()}
     assert by_reason == want
+
+
+def test_file_audit_of_made_up_deliveries(spark, scratch_dir):
+    _lines(spark, _made_up_files()).write.parquet(os.path.join(scratch_dir, "extract_lines.parquet"))
+    audit = {r.file_name[-11:]: r for r in extract_jobs.extract_file_audit(spark, scratch_dir).collect()}
+    a, b, bad = audit["0000001.csv"], audit["0000002.csv"], audit["0000003.csv"]
+    assert (a.deliveries, a.late_days, a.data_lines, a.accepted, a.rejected) == (1, 0, 5, 2, 3)
+    assert (a.header_reordered, a.index_column) == (False, False)
+    assert (b.deliveries, b.first_landed_at, b.data_lines, b.accepted, b.rejected) == (2, T0, 2, 2, 0)
+    assert (b.header_reordered, b.index_column) == (True, True)
+    assert (bad.late_days, bad.accepted, bad.rejected, bad.header_reordered) == (-1, 0, 1, True)
