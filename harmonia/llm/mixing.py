@@ -57,9 +57,12 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, clos
     return out
 
 
-def cell_rates(cells: list[Row], smoothing: float, targets: dict[str, dict[str, float]] | None) -> list[float]:
-    """The probability with which each cell (source, lang, topic, words) keeps its documents:
-    the largest ones that reach the targets without repeating a document.
+def cell_rates(cells: list[Row], smoothing: float, targets: dict[str, dict[str, float]] | None, keep: float) -> list[float]:
+    """The probability with which each cell (source, lang, topic, words) keeps its documents.
+
+    The probabilities follow the raked weights and together keep a share ``keep`` of all words.
+    No document is repeated: a cell that would need more than all of its documents gives all,
+    and the others make up for it.
 
     Without stated targets, a group's share is its share of words to the power ``smoothing``,
     which lifts small groups.
@@ -75,7 +78,12 @@ def cell_rates(cells: list[Row], smoothing: float, targets: dict[str, dict[str,
             share = np.array([targets[m].get(n, 0.0) for n in names[m]])
         wanted.append(share / share.sum())
     rates = rake(weights, wanted)[at] / weights[at]
-    return (rates / rates.max()).tolist()
+    low, high = 0.0, 1 / rates[rates > 0].min()
+    for _ in range(60):
+        factor = (low + high) / 2
+        kept = (np.minimum(1, factor * rates) * weights[at]).sum() / weights.sum()
+        low, high = (factor, high) if kept < keep else (low, factor)
+    return np.minimum(1, high * rates).tolist()
 
 
 def mix_documents(
@@ -85,6 +93,7 @@ def mix_documents(
     topic: Column | None = None,
     smoothing: float = 0.5,
     targets: dict[str, dict[str, float]] | None = None,
+    keep: float = 0.5,
     least_share: float = 0.002,
 ) -> DataFrame:
     """All documents with all their columns and a struct ``mix`` of source, lang, topic, words,
@@ -104,7 +113,7 @@ def mix_documents(
         named[m] = F.when(named[m].isin(large), named[m]).otherwise("other")
         counts = counts.withColumn(m, F.when(F.col(m).isin(large), F.col(m)).otherwise("other"))
     cells = counts.groupBy(*MARGINS).agg(F.sum("words").alias("words")).collect()
-    rates = cell_rates(cells, smoothing, targets) if cells else []
+    rates = cell_rates(cells, smoothing, targets, keep) if cells else []
     rows = [(c["source"], c["lang"], c["topic"], r) for c, r in zip(cells, rates)]
     table = documents.sparkSession.createDataFrame(rows, "_source string, _lang string, _topic string, _rate double")
     keyed = documents.withColumns({f"_key_{m}": c for m, c in named.items()} | {"_words": words})
