@@ -8,6 +8,7 @@ costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harmonia.llm import credentials, decontamination, mixing, near_duplicates, toxicity
 from harmonia.llm.shared import stored, table
@@ -31,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by their kind."""
-    return credentials.without_secrets(docs)
+    return credentials.without_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
