@@ -112,13 +112,17 @@ def word_count(words: Column) -> Column:
 
 
 def gate_pattern(rules: list[tuple]) -> str:
-    """One expression that every text with a notice matches: the longest keyword words."""
-    longest = sorted({max(keyword.split(), key=len) for keyword, *_ in rules})
-    return f" (?:{'|'.join(longest)})"
+    """One expression that every text with a notice matches: the longest keyword words,
+    grouped by first letter so that most words of a text fail at once."""
+    letters: dict[str, list[str]] = {}
+    for word in sorted({max(keyword.split(), key=len) for keyword, *_ in rules}):
+        letters.setdefault(word[0], []).append(word[1:])
+    return f" (?:{'|'.join(f'{letter}(?:{'|'.join(rest)})' for letter, rest in letters.items())})"
 
 
 def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per match of a rule: (key, start, end, label, confidence, base, suppressed).
+    """One row per match of a rule: (key, n_words, start, end, label, confidence, base,
+    suppressed), and one row with null positions for a text without any.
 
     ``start`` and ``end`` count words, end exclusive. The regular expressions run only over
     texts that hold the rule's keyword; only word positions are shuffled.
@@ -134,28 +138,28 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
         ]
     )
     words = documents.select(F.col(key), F.concat(F.lit(" "), joined_words(F.col(text)), F.lit(" ")).alias("words"))
-    gated = words.where(F.col("words").rlike(gate_pattern(rules))).select(
-        key, "words", F.explode(F.filter(rule_column, lambda r: F.contains(F.col("words"), r["keyword"]))).alias("rule")
-    )
+    possible = F.filter(rule_column, lambda r: F.contains(F.col("words"), r["keyword"]))
+    gated = words.select(key, "words", F.explode_outer(F.when(F.col("words").rlike(gate_pattern(rules)), possible)).alias("rule"))
     matches = gated.select(
         key,
+        F.when(F.col("words") == "  ", 0).otherwise(spaces(F.col("words")) - 1).cast("long").alias("n_words"),
         "rule",
-        F.posexplode(
+        F.posexplode_outer(
             F.arrays_zip(
                 F.transform(F.regexp_extract_all("words", F.col("rule.pattern"), F.lit(0)), spaces).alias("size"),
                 F.transform(F.split("words", F.col("rule.pattern"), -1), spaces).alias("gap"),
             )
         ).alias("i", "part"),
-    ).where("part.size IS NOT NULL")
+    ).where("part.size IS NOT NULL OR coalesce(i, 0) = 0")
     before = Window.partitionBy(key, "rule.rank").orderBy("i")
     placed = (
         matches.repartition(key)
         .withColumn("end", F.sum(F.col("part.gap") + F.col("part.size")).over(before))
-        .select(key, (F.col("end") - F.col("part.size")).alias("start"), "end", "rule.*")
+        .select(key, "n_words", (F.col("end") - F.col("part.size")).alias("start"), "end", "rule.*")
     )
     wider = Window.partitionBy(key).orderBy("start", F.desc("end"), "rank").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(
-        key, "start", "end", "label", "confidence", "base",
+        key, "n_words", "start", "end", "label", "confidence", "base",
         F.coalesce(F.max("end").over(wider) >= F.col("end"), F.lit(False)).alias("suppressed"),
     )
 
@@ -163,24 +167,15 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
 def license_report(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: words, places of the base phrases, labels, and a score, the
     highest confidence of a notice that is not suppressed (0 without any)."""
-    label_list = lambda wanted: F.array_join(F.array_sort(F.collect_set(F.when(wanted, F.col("label")))), ",")
-    counted = F.col("base")
-    found = license_notices(documents, key, text).groupBy(key).agg(
-        F.count(F.when(counted, 1)).alias("n_base"),
-        F.min(F.when(counted, F.col("start"))).alias("first_word"),
-        F.max(F.when(counted, F.col("start"))).alias("last_word"),
-        label_list(counted).alias("base_labels"),
-        label_list(counted | ~F.col("suppressed")).alias("labels"),
-        F.max(F.when(~F.col("suppressed"), F.col("confidence"))).alias("score"),
-    )
-    every = documents.select(F.col(key), word_count(joined_words(F.col(text))).alias("n_words"))
-    return every.join(found, key, "left").select(
-        key,
-        "n_words",
-        F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
-        F.col("first_word").cast("long"),
-        F.col("last_word").cast("long"),
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"),
-        F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+    match = F.col("start").isNotNull()
+    base, kept = match & F.col("base"), match & ~F.col("suppressed")
+    labels = lambda wanted: F.array_join(F.array_sort(F.collect_set(F.when(wanted, F.col("label")))), ",")
+    return license_notices(documents, key, text).groupBy(key).agg(
+        F.max("n_words").alias("n_words"),
+        F.count(F.when(base, 1)).alias("n_base"),
+        F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
+        F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(base | kept).alias("labels"),
+        F.coalesce(F.max(F.when(kept, F.col("confidence"))), F.lit(0.0)).alias("score"),
     )

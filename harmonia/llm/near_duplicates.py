@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.llm.shared import UPPER_BYTES, mixed, stored
+from harmonia.llm.shared import UPPER_BYTES, mixed, packed, stored, unpacked
 
 CHUNK = 1 << 21  # bytes of text that numpy handles at once
 BASE = 0x9E3779B97F4A7C15
@@ -204,7 +204,7 @@ def confirmed_links(families: DataFrame, documents: DataFrame, key: str, text: s
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = [unpacked(t) for t in batch.column("packed").to_pylist()]
             for start, end in chunks(texts):
                 values, counts = shingle_sets(texts[start:end], size)
                 parts = np.split(values, np.cumsum(counts)[:-1])
@@ -222,11 +222,12 @@ def confirmed_links(families: DataFrame, documents: DataFrame, key: str, text: s
     blocks = families.groupBy("component").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
     own = F.pmod(F.hash("id"), F.col("blocks"))
     placed = families.join(blocks, "component").select(F.col("component").alias("family"), "id", "blocks", own.alias("own"))
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(placed, "id")
+    # Texts meet the keys in a shuffle whatever their number: one plan for every size.
+    texts = packed(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))).join(placed.hint("merge"), "id")
     # A block meets every other block of its family once; a family of one block is one task.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     spread = texts.withColumn("other", F.explode(others)).select(
-        "family", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "text"
+        "family", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "packed"
     )
     sets = spread.mapInArrow(sets_of, "family long, id long, i int, j int, shingles binary")
     return sets.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")

@@ -24,18 +24,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from harmonia.llm.near_duplicates import BASE, BYTE_VALUES, SPACE, powers
-from harmonia.llm.shared import mixed, stored
+from harmonia.llm.shared import mixed, packed, stored, unpacked
 
 INVERSE = pow(BASE, -1, 1 << 64)
 WORD_LENGTH, WORD_GRAM = 20, 6
-BYTE_LENGTH, BYTE_GRAM, BYTE_CORE = 400, 64, 369
+BYTE_LENGTH, BYTE_GRAM, BYTE_CORE = 400, 160, 369
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -134,22 +133,6 @@ def per_text(df: DataFrame, schema: str, work: Callable[[dict], dict[str, np.nda
     return df.mapInArrow(run, schema)
 
 
-def packed(documents: DataFrame) -> DataFrame:
-    """(id, packed): compressed texts, so that a shuffle of whole texts stays small."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            texts = [press.compress((t or "").encode()) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.binary())], ["id", "packed"])
-
-    return documents.mapInArrow(run, "id long, packed binary")
-
-
-def unpacked(data: bytes) -> str:
-    return zstandard.ZstdDecompressor().decompress(data).decode()
-
-
 def described(documents: DataFrame, words: bool, length: int, gram: int) -> DataFrame:
     """(id, n, same_a, same_b, whole_sha256, names): each text's units, a fingerprint of them
     all, and the names of its windows."""
@@ -256,7 +239,7 @@ def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, s
     leaders = texts.join(classes.select(F.col("leader").alias("id")), "id", "left_semi")
     chosen = stored(shared_names(leaders.where(F.size("names") > 0)), "names")
     long = documents.where(F.octet_length("text") >= length)
-    stays = staying(packed(long).join(chosen, "id"))
+    stays = staying(packed(long).join(chosen.hint("merge"), "id"))
     marks = chosen.join(stays.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "id", "left")
 
     def work(row):
@@ -276,7 +259,7 @@ def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, s
         spans = [{"start": int(s), "end": int(e)} for s, e in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))]
         return {"id": [row["id"]], "removed": [spans], "kept_sha256": [hashlib.sha256(units.left_over(removed)).hexdigest()]}
 
-    cut = per_text(packed(long).join(marks, "id"), "id long, removed array<struct<start:long,end:long>>, kept_sha256 string", work)
+    cut = per_text(packed(long).join(marks.hint("merge"), "id"), "id long, removed array<struct<start:long,end:long>>, kept_sha256 string", work)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").alias("end")))
     nothing = F.array().cast("array<struct<start:long,end:long>>")
     removed = F.when(F.col("copy"), everything).otherwise(F.coalesce("removed", nothing))

@@ -36,9 +36,10 @@ def parts(word: str) -> list[str]:
 
 def marking_parts(texts: list[set[str]], toxic: list[int], least: float = 15.0) -> set[str]:
     """Word parts whose share of toxic documents is higher than chance allows (a likelihood
-    ratio of ``least``). Documents whose long words share their lowest checksum, as copies
-    mostly do, count once, so that a copied text does not make its words look toxic."""
-    family = [min((zlib.crc32(w.encode()) for w in words if len(w) > 7), default=i) for i, words in enumerate(texts)]
+    ratio of ``least``). Documents whose words share their lowest and highest checksums, as
+    copies mostly do, count once, so that a copied text does not make its words look toxic."""
+    sums = [sorted(zlib.crc32(w.encode()) for w in words if len(w) > 4) or [i] for i, words in enumerate(texts)]
+    family = [(own[0], own[-1]) for own in sums]
     n1, n0 = (len({f for f, t in zip(family, toxic) if t == value}) for value in (1, 0))
     seen = {1: defaultdict(set), 0: defaultdict(set)}
     for value in (1, 0):  # toxic documents first: only their parts can mark anything

@@ -108,14 +108,18 @@ def top_k(
         "id", "v", F.size("v").alias("dims"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")
     )
     asks = usable.where("asks").select(
-        "id", "v", F.size("v").alias("dims"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("home"), F.pmod(F.hash("id"), F.lit(blocks)).cast("int").alias("block")
+        F.col("id").alias("own"),
+        F.col("v").alias("query"),
+        F.size("v").alias("dims"),
+        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("home"),
+        F.pmod(F.hash("id"), F.lit(blocks)).cast("int").alias("block"),
     )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         out = {"query_id": [], "id": [], "score": []}
         if len(shard) and len(block):
             tree = BallTree(matrix(shard["v"]), shard["id"].to_numpy())
-            for own, query, least in zip(block["id"].to_pylist(), matrix(block["v"]), block["least"].to_pylist()):
+            for own, query, least in zip(block["own"].to_pylist(), matrix(block["query"]), block["least"].to_pylist()):
                 for score, vec in tree.search(query, own, k, -np.inf if least is None else least):
                     out["query_id"].append(own)
                     out["id"].append(-vec)
@@ -129,8 +133,8 @@ def top_k(
         return spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score long")
 
     first = stored(searched(asks.withColumn("shard", F.col("home")).withColumn("least", F.lit(None).cast("long"))), "nearest")
-    reached = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
-    shared = asks.join(reached, asks.id == reached.query_id, "left").drop("query_id")
+    reached = first.groupBy(F.col("query_id").alias("own")).agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    shared = asks.join(reached, "own", "left")
     others = shared.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))).where("shard != home")
     found = first if shards == 1 else first.unionAll(searched(others))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
