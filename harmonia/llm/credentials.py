@@ -118,21 +118,26 @@ class Automaton:
                 else:
                     self.edges[a][symbol] = child
 
+    def _distance(self, a: int, b: int) -> float:
+        n, m = sum(self.count[a].values()), sum(self.count[b].values())
+        return sum(abs(self.count[a][s] / n - self.count[b][s] / m) for s in self.count[a].keys() | self.count[b].keys())
+
     def _merge(self) -> None:
-        kept, waiting = [0], [(0, s) for s in sorted(self.edges[0])]
-        while waiting:
-            parent, symbol = waiting.pop(0)
-            state = self.edges[parent][symbol]
-            if state in kept:
-                continue
-            same = next((k for k in kept if self._compatible(k, state)), None)
-            if same is None:
-                kept.append(state)
-                waiting += [(state, s) for s in sorted(self.edges[state])]
-            else:
+        """Settle the states next to the kept ones, the best known first: each is merged into
+        the kept state most like it, or kept itself when it differs from all."""
+        kept = [0]
+        while True:
+            open_edges = [(k, s, to) for k in kept for s, to in self.edges[k].items() if to not in kept]
+            if not open_edges:
+                return
+            parent, symbol, state = max(open_edges, key=lambda e: (sum(self.count[e[2]].values()), e[1]))
+            alike = [k for k in kept if self._compatible(k, state)]
+            if alike:
+                same = min(alike, key=lambda k: (self._distance(k, state), k))
                 self.edges[parent][symbol] = same
                 self._fold(same, state)
-                waiting += [(same, s) for s in sorted(self.edges[same]) if self.edges[same][s] not in kept and (same, s) not in waiting]
+            else:
+                kept.append(state)
 
     def score(self, text: str, floor: float = 1e-4) -> float:
         """Mean log-likelihood per symbol of a token's shape, its end included."""
