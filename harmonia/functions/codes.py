@@ -1,11 +1,8 @@
 """Translate coded values through the code table.
 
 A code set (month names, status words) is a dimension with one row per code. It is
-joined rather than collected into a literal map, so lookups stay declarative. Its size
-is checked before it is broadcast: a code set within ``BROADCAST_CODES`` rows is shipped
-to every task and the large side is never shuffled, which matters because a lookup key
-such as a month has only a dozen values and a shuffle on it would put a twelfth of the
-table into one task. A larger code set falls back to an ordinary join.
+joined rather than collected into a literal map, so lookups stay declarative, and the
+planner broadcasts it as long as it is small.
 """
 
 from __future__ import annotations
@@ -16,8 +13,6 @@ from pyspark.sql import functions as F
 MONTH_CODES = "arrival_month"
 STATUS_CODES = "booking_status"
 
-BROADCAST_CODES = 100_000
-
 
 def code_set(code_map: DataFrame, name: str) -> DataFrame:
     """(code, code_value) of one code set, one row per code."""
@@ -28,17 +23,6 @@ def code_set(code_map: DataFrame, name: str) -> DataFrame:
     )
 
 
-def sized_for_broadcast(codes: DataFrame, small: bool | None = None) -> DataFrame:
-    """The code set with a broadcast hint when it is known to be small.
-
-    ``small`` is the caller's size check (for instance from the stored size of the code
-    table); without one, the code set's rows are counted against ``BROADCAST_CODES``.
-    """
-    if small is None:
-        small = codes.count() <= BROADCAST_CODES
-    return F.broadcast(codes) if small else codes
-
-
 def lookup(df: DataFrame, column: str, codes: DataFrame, out: str) -> DataFrame:
     """Add ``out``: the code value whose code equals ``column`` exactly, else null.
 
@@ -49,9 +33,9 @@ def lookup(df: DataFrame, column: str, codes: DataFrame, out: str) -> DataFrame:
     return df.join(renamed, df[column] == renamed["__code"], "left").drop("__code")
 
 
-def month_codes(code_map: DataFrame, small: bool | None = None) -> DataFrame:
-    return sized_for_broadcast(code_set(code_map, MONTH_CODES), small)
+def month_codes(code_map: DataFrame) -> DataFrame:
+    return code_set(code_map, MONTH_CODES)
 
 
-def status_codes(code_map: DataFrame, small: bool | None = None) -> DataFrame:
-    return sized_for_broadcast(code_set(code_map, STATUS_CODES), small)
+def status_codes(code_map: DataFrame) -> DataFrame:
+    return code_set(code_map, STATUS_CODES)

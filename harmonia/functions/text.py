@@ -6,15 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus and decimal digits (how delivered int fields must look).
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
 # An optional sign and decimal digits (a string that converts to int after trimming).
-SIGNED_INT_TEXT = r"^[+-]?[0-9]+$"
+SIGNED_INT_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number: digits with an optional fraction, or a fraction alone.
-DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal or exponent number with an optional sign.
-NUMBER_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # A decimal or exponent number with an optional minus (CSV type inference).
-INFER_NUMBER_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+INFER_NUMBER_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # Tokens that CSV readers commonly take for a missing value, compared exactly.
 NULL_TOKENS = ("NA", "NULL", "nan")

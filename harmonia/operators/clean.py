@@ -50,12 +50,13 @@ def clean_hotel_booking(
 
     arrival_month becomes 1..12, booking_status becomes is_canceled unchanged,
     arrival_date_day_of_month becomes arrival_day and arrival_date is built from the parts.
-    With ``strict`` any row that cannot be cleaned fails the job; without it such a row
-    keeps a null month or date. ``keep`` names extra input columns passed through at the end.
+    With ``strict`` the date parts of all rows are checked here, before anything is
+    returned, and any row that cannot be cleaned fails the job, whatever the caller does with
+    the result. Without it such a row keeps a null month or date. ``keep`` names extra input columns passed through at the end.
     """
     df = with_month_number(a, months)
     if strict:
-        df = df.where(fail_on(strict_reason(df), STRICT_FAILURE))
+        df.agg(F.count_if(fail_on(strict_reason(df), STRICT_FAILURE))).collect()
     m = F.col("__month")
     return df.select(
         "hotel",

@@ -289,8 +289,10 @@ def column_profile(spark: SparkSession, sources: Mapping[str, DataFrame]) -> Dat
 
 def sketch_key(c: Column, data_type: T.DataType) -> Column:
     """The value as a type the HyperLogLog sketch takes (int, bigint, string)."""
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType)):
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(data_type, T.StringType):
+        return F.concat(F.lit("="), c)  # the sketch leaves empty strings out
     if isinstance(data_type, (T.ShortType, T.ByteType)):
         return c.cast("int")
     return value_key(c, data_type)

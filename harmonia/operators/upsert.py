@@ -35,45 +35,31 @@ def upsert(base: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(latest.select(*base.columns))
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _version(spark: SparkSession, path: str) -> int:
+    """The latest complete version of the table at ``path``."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max(int(s.getPath().getParent().getName().partition("=")[2]) for s in files.globStatus(marks))
 
 
-def create_table(base: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store ``base`` at ``path`` as Parquet partitioned by a hash bucket of ``key``.
+def create_table(base: DataFrame, path: str) -> None:
+    """Store ``base`` as the first version of a new table at ``path``."""
+    base.write.parquet(f"{path}/version=0")
 
-    Each bucket is written by one task, so a bucket is one file (keys are unique in the
-    table, so buckets are even). Choose ``buckets`` so that a bucket stays a few hundred MB.
-    """
-    (
-        base.withColumn(BUCKET, bucket_of(key, buckets))
-        .repartition(BUCKET)
-        .write.mode("errorifexists")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
 
+def merge_into(spark: SparkSession, path: str, latest: DataFrame, key: str) -> None:
+    """Upsert ``latest`` (one row per key) into the table at ``path``.
 
-def merge_into(
-    spark: SparkSession, path: str, latest: DataFrame, key: str, buckets: int
-) -> None:
-    """Upsert ``latest`` (one row per key) into the table at ``path`` in place."""
-    current = spark.read.parquet(path)
-    incoming = latest.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    affected = current.join(touched, BUCKET, "left_semi")
-    rewritten = upsert(affected, incoming.select(*current.columns), key).repartition(BUCKET)
-    rewritten = rewritten.checkpoint(eager=True)
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    The result is a new version beside the old one, which stays readable until the new one
+    is complete: a stop at any time loses nothing, and what it left is replaced next time.
+    """
+    now = _version(spark, path)
+    current = spark.read.parquet(f"{path}/version={now}")
+    upsert(current, latest, key).write.mode("overwrite").parquet(f"{path}/version={now + 1}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(f"{path}/version={_version(spark, path)}")
 
 
 def status_changes(

@@ -14,19 +14,24 @@ def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.hotel_booking(spark, folder), tables.customer_reservations(spark, folder)
 
 
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both sources with the columns and types their files have, so that drift shows."""
+    return tables.stored_table(spark, folder, HOTEL_BOOKING), tables.stored_table(spark, folder, CUSTOMER_RESERVATIONS)
+
+
 def schema_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Column names shared by both sources or owned by one (exact, case-sensitive)."""
-    return compare.schema_diff(spark, *_sources(spark, folder))
+    return compare.schema_diff(spark, *_stored(spark, folder))
 
 
 def type_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Shared columns whose Spark type differs between the sources."""
-    return compare.type_mismatch(spark, *_sources(spark, folder))
+    return compare.type_mismatch(spark, *_stored(spark, folder))
 
 
 def type_histogram_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Columns per type in A and B side by side."""
-    return compare.type_histogram_compare(spark, *_sources(spark, folder))
+    return compare.type_histogram_compare(spark, *_stored(spark, folder))
 
 
 def castability_profile(spark: SparkSession, folder: str) -> DataFrame:

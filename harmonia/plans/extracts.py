@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harmonia.functions import codes
 from harmonia.functions.dates import utc_day
 from harmonia.functions.text import INFER_NUMBER_TEXT, INT_TEXT, NULL_TOKENS
 from harmonia.operators import clean, profile, upsert
@@ -20,7 +23,6 @@ from harmonia.sources.schemas import (
 
 # Versions of one reservation are ordered by delivery time, then line number, then file.
 DELIVERY_ORDER = ("landed_at", "line_no", "file_name")
-RESERVATION_BUCKETS = 64
 
 
 def ingest_hotel_booking_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,12 +166,12 @@ def unmapped_codes_extracts(spark: SparkSession, folder: str) -> DataFrame:
     accepted = _accepted(spark, folder)
     return clean.unmapped_codes(
         [
-            (HOTEL_BOOKING, accepted[HOTEL_BOOKING], "arrival_month", tables.month_codes(spark, folder)),
+            (HOTEL_BOOKING, accepted[HOTEL_BOOKING], "arrival_month", codes.month_codes(tables.code_map(spark, folder))),
             (
                 CUSTOMER_RESERVATIONS,
                 accepted[CUSTOMER_RESERVATIONS],
                 "booking_status",
-                tables.status_codes(spark, folder),
+                codes.status_codes(tables.code_map(spark, folder)),
             ),
         ],
         with_files=True,
@@ -179,7 +181,7 @@ def unmapped_codes_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_dates_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted extract rows whose complete date parts name no real date."""
     accepted = _accepted(spark, folder)
-    months = tables.month_codes(spark, folder)
+    months = codes.month_codes(tables.code_map(spark, folder))
     a = clean.with_month_number(accepted[HOTEL_BOOKING], months)
     return clean.invalid_dates(
         [
@@ -207,15 +209,33 @@ def upsert_reservations(spark: SparkSession, folder: str) -> DataFrame:
     """Store the reservation table, apply the delivered reservations to it in place (the
     latest delivery of each Booking_ID replaces or adds its row), and return the table."""
     path = tables.work_folder(spark, "reservations")
-    upsert.create_table(
-        tables.customer_reservations(spark, folder), path, "Booking_ID", RESERVATION_BUCKETS
-    )
-    upsert.merge_into(
-        spark, path, latest_reservations(spark, folder), "Booking_ID", RESERVATION_BUCKETS
-    )
+    upsert.create_table(tables.customer_reservations(spark, folder), path)
+    upsert.merge_into(spark, path, _stored_once(latest_reservations(spark, folder)), "Booking_ID")
     return upsert.read_table(spark, path)
 
 
+def _stored_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` and read it back, so that several uses parse the deliveries once."""
+    path = tables.work_folder(df.sparkSession, "latest")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reservations_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
+    """The reservation table as it stood at ``as_of``: the base table with the latest
+    delivery of each Booking_ID among those landed by then."""
+    delivered = extracts.ingest(tables.extract_lines(spark, folder), CUSTOMER_RESERVATIONS, True)
+    landed = delivered.where((F.col("landed_at") <= F.lit(as_of)) & F.col("Booking_ID").isNotNull())
+    names = SOURCE_SCHEMAS[CUSTOMER_RESERVATIONS].names
+    latest = upsert.latest_versions(landed, "Booking_ID", DELIVERY_ORDER, names)
+    return upsert.upsert(tables.customer_reservations(spark, folder), _stored_once(latest), "Booking_ID")
+
+
+def reservation_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The reservation table as of the start of April 2025 (UTC)."""
+    return reservations_as_of(spark, folder, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
+
+
 def reservation_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Reservations whose status changed between the base table and later deliveries."""
     delivered = extracts.ingest(tables.extract_lines(spark, folder), CUSTOMER_RESERVATIONS, True)

@@ -18,13 +18,13 @@ MERGED_DROP = ("arrival_date_week_number",)
 
 def cleaned_hotel_booking(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """Source A cleaned (strictly by default), lazily, without writing."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     return clean.clean_hotel_booking(tables.hotel_booking(spark, folder), months, strict)
 
 
 def cleaned_customer_reservations(spark: SparkSession, folder: str) -> DataFrame:
     """Source B cleaned leniently, lazily, without writing."""
-    statuses = tables.status_codes(spark, folder)
+    statuses = code_fns.status_codes(tables.code_map(spark, folder))
     return clean.clean_customer_reservations(tables.customer_reservations(spark, folder), statuses)
 
 
@@ -123,7 +123,7 @@ def merge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("arrival_date").isNull()).alias("null_arrival_date"),
         F.count_if(F.col("is_canceled").isNull()).alias("null_is_canceled"),
     )
-    statuses = tables.status_codes(spark, folder)
+    statuses = code_fns.status_codes(tables.code_map(spark, folder))
     b = code_fns.lookup(
         tables.customer_reservations(spark, folder), "booking_status", statuses, "__status"
     )
@@ -180,7 +180,7 @@ def arrival_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lenient_dates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     a = clean.with_month_number(tables.hotel_booking(spark, folder), months)
     a_dates = a.select(
         date_of("arrival_year", "__month", "arrival_date_day_of_month").alias("arrival_date")
@@ -199,7 +199,7 @@ def period_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose complete date parts name no real date, per source, year and month."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     a = clean.with_month_number(tables.hotel_booking(spark, folder), months)
     b = tables.customer_reservations(spark, folder)
     return clean.invalid_dates(
@@ -212,13 +212,13 @@ def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_month_code(spark: SparkSession, folder: str) -> DataFrame:
     """Month names of A with their month number and row counts."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     return clean.code_counts(tables.hotel_booking(spark, folder), "arrival_month", months)
 
 
 def map_status_code(spark: SparkSession, folder: str) -> DataFrame:
     """Status words of B with their 0/1 value and row counts."""
-    statuses = tables.status_codes(spark, folder)
+    statuses = code_fns.status_codes(tables.code_map(spark, folder))
     return clean.code_counts(tables.customer_reservations(spark, folder), "booking_status", statuses)
 
 
@@ -226,12 +226,12 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Month names of A and status words of B that match no code exactly."""
     return clean.unmapped_codes(
         [
-            (HOTEL_BOOKING, tables.hotel_booking(spark, folder), "arrival_month", tables.month_codes(spark, folder)),
+            (HOTEL_BOOKING, tables.hotel_booking(spark, folder), "arrival_month", code_fns.month_codes(tables.code_map(spark, folder))),
             (
                 CUSTOMER_RESERVATIONS,
                 tables.customer_reservations(spark, folder),
                 "booking_status",
-                tables.status_codes(spark, folder),
+                code_fns.status_codes(tables.code_map(spark, folder)),
             ),
         ]
     )
@@ -240,7 +240,7 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_date_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (year, month name, day) of A with their date and rows; fails on any row
     with a missing part, an unmapped month or an impossible date."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     a = clean.with_month_number(tables.hotel_booking(spark, folder), months)
     checked = a.where(clean.fail_on(clean.strict_reason(a), clean.STRICT_FAILURE))
     keys = ["arrival_year", "arrival_month", "arrival_date_day_of_month"]
@@ -262,13 +262,13 @@ def assemble_date_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of A that would fail strict cleaning, with the reason."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     return clean.strict_violations(tables.hotel_booking(spark, folder), months)
 
 
 def week_number_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stored week numbers of A against the ISO week of the arrival date, per year."""
-    months = tables.month_codes(spark, folder)
+    months = code_fns.month_codes(tables.code_map(spark, folder))
     return clean.week_number_check(tables.hotel_booking(spark, folder), months)
 
 

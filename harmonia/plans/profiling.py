@@ -60,7 +60,8 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Columns per Spark type and source, ranked."""
-    return compare.type_histogram(spark, booking_sources(spark, folder))
+    stored = {name: tables.stored_table(spark, folder, name) for name in booking_sources(spark, folder)}
+    return compare.type_histogram(spark, stored)
 
 
 def cardinality_class(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,11 @@ def _run(spark: SparkSession, folder: str, outputs, purpose: str) -> str:
     out = tables.work_folder(spark, purpose)
     query = landing.run_landing_stream(
         spark,
-        folder,
+        f"{tables.table_path(folder, EXTRACT_LINES)}*",
         out_dir=f"{out}/tables",
         checkpoint=f"{out}/checkpoint",
         outputs=outputs,
         code_map=tables.code_map(spark, folder) if landing.MERGED in outputs else None,
-        pattern=f"{EXTRACT_LINES}.parquet",
     )
     query.awaitTermination()
     return f"{out}/tables"

@@ -31,7 +31,7 @@ from harmonia.sources.schemas import SOURCE_SCHEMAS, type_name
 
 # One field: a quoted field with doubled inner quotes, or a run without commas and quotes.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 FIELDS_PATTERN = rf",({_FIELD})"
 
 
@@ -202,8 +202,9 @@ def parse_source(parsed_lines: DataFrame, source: str) -> DataFrame:
 
 def parsed_extracts(lines: DataFrame, source: str) -> DataFrame:
     """Every data line of ``source`` from the earliest delivery of each file, typed, with reason."""
-    headers = earliest_deliveries(delivery_headers(lines))
-    return parse_source(data_lines(lines, headers), source)
+    own = lines.where(F.col("source") == source)
+    headers = earliest_deliveries(delivery_headers(own))
+    return parse_source(data_lines(own, headers), source)
 
 
 def accepted_rows(parsed: DataFrame, source: str, with_landed_at: bool = False) -> DataFrame:
@@ -226,9 +227,7 @@ def ingest(lines: DataFrame, source: str, with_landed_at: bool = False) -> DataF
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """file_name, line_no, source, reason, line of every rejected data line of both sources."""
-    headers = earliest_deliveries(delivery_headers(lines))
-    body = data_lines(lines, headers)
-    return union_all(rejected_lines(parse_source(body, s)) for s in SOURCE_SCHEMAS)
+    return union_all(rejected_lines(parsed_extracts(lines, s)) for s in SOURCE_SCHEMAS)
 
 
 def delivered_fields(lines: DataFrame) -> DataFrame:

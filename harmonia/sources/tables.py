@@ -26,40 +26,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``, from one file-system call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
-def byte_count(text: str) -> int:
-    """Bytes of a Spark size setting such as ``134217728``, ``128m`` or ``1g``."""
-    t = text.strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in scale:
-        return int(float(t[:-1]) * scale[t[-1]])
-    return int(t)
-
-
-def spread_over_cores(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Round-robin the rows over all cores when the table is too small to fill them.
-
-    Parquet is split by row groups and by ``spark.sql.files.maxPartitionBytes``, so a table
-    smaller than one split per core is read by a few tasks that would then run every
-    per-row step alone. Larger inputs arrive in at least one split per core and are
-    returned unchanged, with no shuffle added. Filters and column pruning still reach the
-    scan below the repartition.
-    """
-    return df.repartition(spark.sparkContext.defaultParallelism) if fills_fewer_splits_than_cores(spark, path) else df
-
-
-def fills_fewer_splits_than_cores(spark: SparkSession, path: str) -> bool:
-    """Whether the data stored under ``path`` is smaller than one file split per core."""
-    cores = spark.sparkContext.defaultParallelism
-    split = byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return stored_bytes(spark, path) < cores * split
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table with the columns and types that its files have, whatever was declared."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def hotel_booking(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,37 +40,13 @@ def customer_reservations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered lines, spread over the cores when the table is small: parsing a line
-    is the heaviest per-row work of the library, unlike the aggregations over the booking
-    tables, which a single scan task combines cheaply before their shuffle."""
-    path = table_path(folder, EXTRACT_LINES)
-    return spread_over_cores(spark, read_table(spark, folder, EXTRACT_LINES), path)
+    return read_table(spark, folder, EXTRACT_LINES)
 
 
 def code_map(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CODE_MAP)
 
 
-# A code table stored in at most this many bytes is broadcast without counting its rows.
-CODE_MAP_BROADCAST_BYTES = 64 << 20
-
-
-def month_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """(code, code_value) of the month names, sized for broadcast by the stored code table."""
-    from harmonia.functions import codes
-
-    small = stored_bytes(spark, table_path(folder, CODE_MAP)) <= CODE_MAP_BROADCAST_BYTES
-    return codes.month_codes(code_map(spark, folder), small)
-
-
-def status_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """(code, code_value) of the status words, sized for broadcast by the stored code table."""
-    from harmonia.functions import codes
-
-    small = stored_bytes(spark, table_path(folder, CODE_MAP)) <= CODE_MAP_BROADCAST_BYTES
-    return codes.status_codes(code_map(spark, folder), small)
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for the output of one job run.
 

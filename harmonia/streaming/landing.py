@@ -38,7 +38,7 @@ from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
 from harmonia.operators import clean, merge
 from harmonia.operators.profile import union_all
-from harmonia.sources import extracts, tables
+from harmonia.sources import extracts
 from harmonia.sources.schemas import (
     CUSTOMER_RESERVATIONS,
     EXTRACT_LINES_SCHEMA,
@@ -58,14 +58,13 @@ OUTPUTS = (MERGED, QUARANTINE, NULL_COUNTS, EMAIL_SKETCHES)
 SKETCH_LG_K = 12
 
 
-def landing_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None
-) -> DataFrame:
-    """Extract lines landing in ``folder`` as a stream (files matching ``pattern``)."""
-    reader = spark.readStream.schema(EXTRACT_LINES_SCHEMA).option("pathGlobFilter", pattern)
+def landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Extract lines landing under ``path`` as a stream. ``path`` may be a glob, which also
+    lets a table be a single file or a folder of part files."""
+    reader = spark.readStream.schema(EXTRACT_LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -76,12 +75,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merged_from_accepted(
-    accepted_a: DataFrame, accepted_b: DataFrame, code_map: DataFrame, small_codes: bool | None = None
+    accepted_a: DataFrame, accepted_b: DataFrame, code_map: DataFrame
 ) -> DataFrame:
     """Accepted extract rows of both sources cleaned and stacked as the batch merge does,
     except that nothing aborts: an unmapped month or impossible date becomes null."""
-    months = code_fns.month_codes(code_map, small_codes)
-    statuses = code_fns.status_codes(code_map, small_codes)
+    months = code_fns.month_codes(code_map)
+    statuses = code_fns.status_codes(code_map)
     a_clean = clean.clean_hotel_booking(accepted_a, months, strict=False, keep=("file_name", "line_no"))
     b_clean = clean.clean_customer_reservations(accepted_b, statuses, keep=("file_name", "line_no"))
     stacked = merge.stack_by_name([a_clean, b_clean], drop=("arrival_date_week_number",))
@@ -98,7 +97,6 @@ class LandingBatchWriter:
         out_dir: str,
         outputs: Sequence[str],
         code_map: DataFrame | None = None,
-        spread: bool = False,
     ):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
@@ -109,11 +107,6 @@ class LandingBatchWriter:
         self.out_dir = out_dir.rstrip("/")
         self.outputs = tuple(outputs)
         self.code_map = code_map
-        self.spread = spread
-        # The code table is checked once per stream, not once per batch.
-        self.small_codes = (
-            code_map.count() <= code_fns.BROADCAST_CODES if code_map is not None else None
-        )
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.out_dir}/{name}"
@@ -123,8 +116,9 @@ class LandingBatchWriter:
         return _exists(self.spark, self.path(name, batch_id) + "/_SUCCESS")
 
     def _write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Write one output of a batch. What a stopped run of the same batch left is replaced."""
         if not self._done(name, batch_id):
-            df.write.mode("append").parquet(self.path(name, batch_id))
+            df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def _registered(self, batch_id: int, files: DataFrame) -> DataFrame | None:
         """Deliveries chosen by earlier batches for the given files, with their headers.
@@ -151,10 +145,6 @@ class LandingBatchWriter:
         if self._done(FILES, batch_id):
             return
         batch = batch.select(*EXTRACT_LINES_SCHEMA.names)
-        if self.spread:
-            # The landed data is small enough to arrive in fewer splits than cores;
-            # parsing is heavy per line, so it runs on every core.
-            batch = batch.repartition(self.spark.sparkContext.defaultParallelism)
         pending = self._pending(batch_id)
         lines = batch if pending is None else batch.unionByName(pending)
         headers = extracts.delivery_headers(lines)
@@ -189,7 +179,7 @@ class LandingBatchWriter:
 
         if MERGED in self.outputs:
             merged = merged_from_accepted(
-                accepted[HOTEL_BOOKING], accepted[CUSTOMER_RESERVATIONS], self.code_map, self.small_codes
+                accepted[HOTEL_BOOKING], accepted[CUSTOMER_RESERVATIONS], self.code_map
             )
             self._write(MERGED, batch_id, merged)
         if QUARANTINE in self.outputs:
@@ -241,15 +231,13 @@ def run_landing_stream(
     checkpoint: str,
     outputs: Sequence[str],
     code_map: DataFrame | None = None,
-    pattern: str = "*.parquet",
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the landing stream. With ``available_now`` it processes what has landed and
     stops; otherwise it keeps running until stopped."""
-    spread = tables.fills_fewer_splits_than_cores(spark, folder)
-    writer = LandingBatchWriter(spark, out_dir, outputs, code_map, spread)
-    stream = landing_stream(spark, folder, pattern, max_files).writeStream.foreachBatch(writer)
+    writer = LandingBatchWriter(spark, out_dir, outputs, code_map)
+    stream = landing_stream(spark, folder, max_files).writeStream.foreachBatch(writer)
     stream = stream.option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
     return stream.start()

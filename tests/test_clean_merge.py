@@ -52,11 +52,8 @@ def _a_row(month="May", year=2022, day=8, week=19):
 def test_strict_cleaning_fails_on_any_bad_row(spark, code_map):
     months = code_set(code_map, "arrival_month")
     for bad in (_a_row(month="may"), _a_row(day=31, month="April"), _a_row(year=None)):
-        df = clean.clean_hotel_booking(_a_rows(spark, [_a_row(), bad]), months)
         with pytest.raises(PySparkException, match="strict cleaning"):
-            df.collect()
-        with pytest.raises(PySparkException, match="strict cleaning"):
-            df.count()
+            clean.clean_hotel_booking(_a_rows(spark, [_a_row(), bad]), months)
 
 
 def test_strict_violations_reasons(spark, code_map):
@@ -144,20 +141,11 @@ def test_period_overlap_closed_intervals(spark):
     assert clean.period_overlap(a, none).collect()[0].overlaps is None
 
 
-@pytest.mark.xfail(
-    strict=True,
-    reason="a filter on the cleaned rows is pushed below the strict check; a barrier would "
-    "cost column pruning on every read of the cleaned table",
-)
 def test_strict_check_sees_rows_a_later_filter_drops(spark, code_map):
     months = code_set(code_map, "arrival_month")
     rows = [_a_row(year=2021), _a_row(year=2022, month="Febuary")]
-    cleaned = clean.clean_hotel_booking(_a_rows(spark, rows), months)
-    with pytest.raises(PySparkException, match="strict cleaning"):
-        cleaned.where(F.col("arrival_year") == 2021).collect()
-    stacked = merge.stack_by_name([cleaned.drop("arrival_date_week_number")])
     with pytest.raises(PySparkException, match="strict cleaning"):
-        stacked.where(F.col("hotel") == "none such").count()
+        clean.clean_hotel_booking(_a_rows(spark, rows), months).where(F.col("arrival_year") == 2021).count()
 
 
 def test_week_numbers_are_iso_weeks(spark, code_map):

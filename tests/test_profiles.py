@@ -138,3 +138,9 @@ def test_percent_is_hundred_times_count_over_total(spark):
     row = profile.null_profile({"s": df}).collect()[0]
     assert row.null_pct == 100.0 * 1 / 7
     assert not math.isnan(row.null_pct)
+
+
+def test_approximate_counts_hold_empty_strings(spark):
+    df = spark.createDataFrame([("", ""), ("", "a")], "only string, both string")
+    got = {r.column: r.distinct_count for r in profile.distinct_profile_approx({"t": df}).collect()}
+    assert got == {"only": 1, "both": 2}

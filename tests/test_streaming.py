@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from harmonia.functions.dates import utc_day
-from harmonia.plans import harmonise
+from harmonia.plans import harmonise, streams
 from harmonia.sources import extracts, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
 from harmonia.streaming import landing
@@ -111,3 +113,28 @@ def test_stream_reads_deliveries_landing_over_several_files(spark, small, scratc
     assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
     quarantined = landing.quarantined_lines(spark, out).select("file_name", "line_no", "source", "reason", "line")
     assert Counter(map(tuple, quarantined.collect())) == Counter(map(tuple, extracts.quarantine(lines).collect()))
+
+
+def test_stream_jobs_read_a_table_of_part_files(spark, small, scratch_dir):
+    tables.extract_lines(spark, small).repartition(3).write.parquet(f"{scratch_dir}/extract_lines.parquet")
+    tables.code_map(spark, small).write.parquet(f"{scratch_dir}/code_map.parquet")
+    for job in (streams.stream_merge_extracts, streams.stream_null_profile):
+        one, parts = job(spark, small), job(spark, scratch_dir)
+        assert Counter(map(tuple, parts.collect())) == Counter(map(tuple, one.collect()))
+    one, parts = ({r[0]: r for r in streams.stream_distinct_emails_approx(spark, f).collect()} for f in (small, scratch_dir))
+    assert {d: r.rows for d, r in parts.items()} == {d: r.rows for d, r in one.items()}
+    assert all(abs(parts[d].distinct_emails - r.distinct_emails) <= 0.05 * r.distinct_emails + 1 for d, r in one.items())
+
+
+def test_a_rerun_batch_replaces_what_a_stopped_one_left(spark, small, scratch_dir):
+    lines, code_map = tables.extract_lines(spark, small), tables.code_map(spark, small)
+    want = _batch_merged(spark, lines, code_map)
+    # A made-up remnant of a stopped batch: some rows, but no mark of success.
+    want.limit(100).write.parquet(f"{scratch_dir}/remnant")
+    os.makedirs(f"{scratch_dir}/out/merged/batch_id=0")
+    for name in os.listdir(f"{scratch_dir}/remnant"):
+        if name.startswith("part-"):
+            shutil.copy(f"{scratch_dir}/remnant/{name}", f"{scratch_dir}/out/merged/batch_id=0/{name}")
+    landing.LandingBatchWriter(spark, f"{scratch_dir}/out", (landing.MERGED,), code_map)(lines, 0)
+    got = landing.merged_rows(spark, f"{scratch_dir}/out").select(*want.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))

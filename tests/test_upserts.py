@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from harmonia.operators import upsert
@@ -28,13 +29,26 @@ def test_upsert_matches_replay_and_is_idempotent(spark, medium, scratch_dir):
     )
     latest = extract_jobs.latest_reservations(spark, medium)
     path = f"{scratch_dir}/reservations"
-    upsert.create_table(base, path, "Booking_ID", 8)
-    upsert.merge_into(spark, path, latest, "Booking_ID", 8)
+    upsert.create_table(base, path)
+    upsert.merge_into(spark, path, latest, "Booking_ID")
     first = Counter(map(tuple, upsert.read_table(spark, path).select(*NAMES).collect()))
     assert first == Counter(want.values())
-    upsert.merge_into(spark, path, latest, "Booking_ID", 8)
+    upsert.merge_into(spark, path, latest, "Booking_ID")
     again = Counter(map(tuple, upsert.read_table(spark, path).select(*NAMES).collect()))
     assert again == first
+    # A stopped upsert leaves a version without its mark of success: it is not read.
+    base.limit(1).write.parquet(f"{path}/version=3/half")
+    assert Counter(map(tuple, upsert.read_table(spark, path).select(*NAMES).collect())) == first
+
+
+def test_snapshots_match_replays_up_to_their_time(spark, medium):
+    base = [r.asDict() for r in tables.customer_reservations(spark, medium).collect()]
+    delivered = extracts.ingest(tables.extract_lines(spark, medium), CUSTOMER_RESERVATIONS, True).collect()
+    for as_of in (dt.datetime(2024, 1, 1), dt.datetime(2025, 4, 1), dt.datetime(2025, 9, 1)):
+        moment = as_of.replace(tzinfo=dt.timezone.utc)
+        want = _replay(base, [r.asDict() for r in delivered if r.landed_at.astimezone(dt.timezone.utc) <= moment])
+        got = extract_jobs.reservations_as_of(spark, medium, moment)
+        assert Counter(map(tuple, got.select(*NAMES).collect())) == Counter(want.values())
 
 
 def test_status_changes_match_replay(spark, medium):
