@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm import credentials, decontamination, licenses, mixing, near_duplicates, repeats, token_counts, toxicity, vector_search
+from harmonia.llm import credentials, decontamination, licenses, mixing, near_duplicates, phrases, repeats, token_counts, toxicity, vector_search
 from harmonia.llm.shared import table
 
 TOKEN_LIMIT = 1024
@@ -61,7 +61,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without phrases of 20 words that occurred before."""
-    cut = repeats.without_repeated_phrases(documents(spark, folder))
+    cut = phrases.without_repeated_phrases(documents(spark, folder))
     return cut.select("doc_id", F.col("n").alias("n_words"), "n_removed", "kept_sha256")
 
 

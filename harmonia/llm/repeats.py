@@ -1,14 +1,14 @@
-"""Passages that occur more than once: repeated bytes and repeated phrases.
+"""Passages that occur more than once: repeated bytes, and what repeated phrases share with them.
 
-Both operators ask which windows of ``length`` units (bytes or words) occur more than once
-anywhere. Listing all windows would multiply the input, so buckets are refined step by step,
+The question is which windows of ``length`` units (bytes, or words in ``phrases``) occur more
+than once anywhere. Listing all windows would multiply the input, so buckets are refined step by step,
 and only what shares a bucket with something else goes on:
 
 1. Every window is named by the smallest hash of the shorter grams inside it. Equal windows
    have equal names, and neighbouring windows mostly share theirs, so a text has few names.
 2. Windows whose name occurs once are unique. The texts of the others are read again.
-3. The remaining windows are told apart by all their units. Each distinct window has one
-   first occurrence; the rows that say "this one stays" are all that returns to the texts.
+3. The remaining windows are told apart by all their units, here by buckets of ever longer
+   strings; the rows that say "this one stays" are all that returns to the texts.
 
 Equal texts are one class: only its smallest key goes through these steps.
 
@@ -33,8 +33,8 @@ from harmonia.llm.near_duplicates import BASE, BYTE_VALUES, SPACE, powers
 from harmonia.llm.shared import mixed, packed, stored, unpacked
 
 INVERSE = pow(BASE, -1, 1 << 64)
-WORD_LENGTH, WORD_GRAM = 20, 6
 BYTE_LENGTH, BYTE_GRAM, BYTE_CORE = 400, 160, 369
+CUT = "id long, removed array<struct<start:long,end:long>>, kept_sha256 string"
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -160,18 +160,6 @@ def shared_names(leaders: DataFrame) -> DataFrame:
     return names.join(repeated, "name").groupBy("id").agg(F.collect_list("i").alias("chosen"))
 
 
-def first_phrases(candidates: DataFrame, length: int, gram: int) -> DataFrame:
-    """(id, start, end): the first occurrence of every distinct phrase, by key and position."""
-
-    def work(row):
-        units = Units(unpacked(row["packed"]), True)
-        at = units.windows(length, gram, row["chosen"])
-        return {"id": np.full(len(at), row["id"]), "start": at.astype(np.int32), "phrase": gram_hashes(units.values, length)[at].view(np.int64)}
-
-    phrases = per_text(candidates, "id long, start int, phrase long", work)
-    return phrases.groupBy("phrase").agg(F.min(F.struct("id", "start")).alias("first")).select("first.id", "first.start", F.col("first.start").alias("end"))
-
-
 def unique_strings(candidates: DataFrame, length: int, gram: int, core: int) -> DataFrame:
     """(id, start, end): ranges of windows whose bytes occur nowhere else.
 
@@ -222,12 +210,42 @@ def unique_strings(candidates: DataFrame, length: int, gram: int, core: int) ->
     return lone.unionAll(single.select("first.id", "first.start", F.col("first.start").alias("end")))
 
 
-def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, staying: Callable[[DataFrame], DataFrame], all_copies: bool) -> DataFrame:
+def without_units(units: Units, starts: np.ndarray, length: int) -> dict:
+    """What is left of a text without the windows of ``length`` units that begin at ``starts``."""
+    cover = np.zeros(len(units) + 1, np.int64)
+    cover[starts] = 1
+    np.subtract.at(cover, starts + length, 1)
+    removed = np.cumsum(cover)[:-1] > 0
+    edges = np.diff(np.concatenate([[0], removed.view(np.int8), [0]]))
+    spans = [{"start": int(s), "end": int(e)} for s, e in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))]
+    return {"removed": [spans], "kept_sha256": [hashlib.sha256(units.left_over(removed)).hexdigest()]}
+
+
+def string_cuts(candidates: DataFrame, length: int, gram: int, core: int) -> DataFrame:
+    """``CUT`` of every candidate text: all windows go but those that occur nowhere else."""
+    stays = unique_strings(candidates, length, gram, core)
+    marks = stays.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+    def work(row):
+        units = Units(unpacked(row["packed"]), False)
+        repeated = np.zeros(len(units) + 1, np.int64)
+        repeated[units.windows(length, gram, row["chosen"])] = 1
+        stay = np.zeros(len(units) + 1, np.int64)
+        if row["starts"]:
+            np.add.at(stay, row["starts"], 1)
+            np.add.at(stay, np.array(row["ends"]) + 1, -1)
+        return {"id": [row["id"]]} | without_units(units, np.flatnonzero((repeated == 1) & (np.cumsum(stay) == 0)), length)
+
+    return per_text(candidates.join(marks.hint("merge"), "id", "left"), CUT, work)
+
+
+def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, cuts: Callable[[DataFrame, int], DataFrame], all_copies: bool) -> DataFrame:
     """(id, n, n_removed, removed, kept_sha256) of every text; ``removed`` holds the removed
     runs of units as (start, end), end exclusive.
 
-    ``staying`` returns the candidate windows that are not to be removed. Of equal texts, all
-    are removed whole if ``all_copies``, else all but the one of the smallest key.
+    ``cuts`` takes the texts that may hold repeated windows, (id, packed, chosen), and the
+    number of units of all texts, and returns ``CUT``. Of equal texts, all are removed whole if
+    ``all_copies``, else all but the one of the smallest key.
     """
     texts = stored(described(documents, words, length, gram), "described")
     same = ["n", "same_a", "same_b"]
@@ -239,27 +257,7 @@ def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, s
     leaders = texts.join(classes.select(F.col("leader").alias("id")), "id", "left_semi")
     chosen = stored(shared_names(leaders.where(F.size("names") > 0)), "names")
     long = documents.where(F.octet_length("text") >= length)
-    stays = staying(packed(long).join(chosen.hint("merge"), "id"))
-    marks = chosen.join(stays.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "id", "left")
-
-    def work(row):
-        units = Units(unpacked(row["packed"]), words)
-        repeated = np.zeros(len(units) + 1, np.int64)
-        repeated[units.windows(length, gram, row["chosen"])] = 1
-        stay = np.zeros(len(units) + 1, np.int64)
-        if row["starts"]:
-            np.add.at(stay, row["starts"], 1)
-            np.add.at(stay, np.array(row["ends"]) + 1, -1)
-        at = np.flatnonzero((repeated == 1) & (np.cumsum(stay) == 0))
-        cover = np.zeros(len(units) + 1, np.int64)
-        cover[at] = 1
-        np.subtract.at(cover, at + length, 1)
-        removed = np.cumsum(cover)[:-1] > 0
-        edges = np.diff(np.concatenate([[0], removed.view(np.int8), [0]]))
-        spans = [{"start": int(s), "end": int(e)} for s, e in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))]
-        return {"id": [row["id"]], "removed": [spans], "kept_sha256": [hashlib.sha256(units.left_over(removed)).hexdigest()]}
-
-    cut = per_text(packed(long).join(marks.hint("merge"), "id"), "id long, removed array<struct<start:long,end:long>>, kept_sha256 string", work)
+    cut = cuts(packed(long).join(chosen.hint("merge"), "id"), texts.agg(F.sum("n")).first()[0] or 0)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").alias("end")))
     nothing = F.array().cast("array<struct<start:long,end:long>>")
     removed = F.when(F.col("copy"), everything).otherwise(F.coalesce("removed", nothing))
@@ -278,17 +276,5 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
     """
     own = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     gram, core = min(BYTE_GRAM, length), max(1, length - (BYTE_LENGTH - BYTE_CORE))
-    staying = lambda candidates: unique_strings(candidates, length, gram, core)
-    return without_repeats(own, False, length, gram, staying, True).withColumnRenamed("id", key)
-
-
-def without_repeated_phrases(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = WORD_LENGTH) -> DataFrame:
-    """Remove every word inside ``length`` consecutive words that also start earlier: in a text
-    of a smaller key, or further ahead in the same text.
-
-    Null and wordless texts have no words; phrases never cross texts. See ``without_repeats``.
-    """
-    own = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    gram = min(WORD_GRAM, length)
-    staying = lambda candidates: first_phrases(candidates, length, gram)
-    return without_repeats(own, True, length, gram, staying, False).withColumnRenamed("id", key)
+    cuts = lambda candidates, _: string_cuts(candidates, length, gram, core)
+    return without_repeats(own, False, length, gram, cuts, True).withColumnRenamed("id", key)
