@@ -26,7 +26,8 @@ from harmonia.llm.shared import stored, unpacked
 
 PHRASE_WORDS, NAME_WORDS = 20, 6
 SHARD_WORDS = 100_000
-AUTOMATON_PHRASES = 50_000  # about 100 MB
+AUTOMATON_PHRASES = 200_000  # about 100 MB
+END = chr(256)
 
 
 def recurring_phrases(candidates: DataFrame, length: int, gram: int) -> DataFrame:
@@ -46,17 +47,32 @@ def recurring_phrases(candidates: DataFrame, length: int, gram: int) -> DataFram
     return counted.where("n > 1").select("shard", "at.id", "at.start", (F.col("at") == F.col("first")).alias("stays"))
 
 
-def occurrences(letters: list[str], phrases: list[str]) -> list[np.ndarray]:
-    """Where any of the phrases, all equally long, begins in each text."""
-    found = [[np.zeros(0, np.int64)] for _ in letters]
+def occurrences(text: str, phrases: list[str]) -> np.ndarray:
+    """Where any of the phrases begins in the text."""
+    found = [np.zeros(0, np.int64)]
     for first in range(0, len(phrases), AUTOMATON_PHRASES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase in phrases[first : first + AUTOMATON_PHRASES]:
             automaton.add_word(phrase)
         automaton.make_automaton()
-        for text, places in zip(letters, found):
-            places.append(np.fromiter((end - size + 1 for end, size in automaton.iter(text)), np.int64))
-    return [np.concatenate(places) for places in found]
+        found.append(np.fromiter((end - size + 1 for end, size in automaton.iter(text)), np.int64))
+    return np.concatenate(found)
+
+
+def repeats_in_shard(line: str, hashes: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
+    """Every place in ``line`` where one of the phrases that begin at ``known`` begins.
+
+    Phrases follow one another closely, so the automata hold blocks of half their length: the
+    first whole block of each. A match stands for all phrases that may begin up to a block ahead.
+    """
+    block = max(1, length // 2)
+    starts = np.unique(-(-known // block) * block)
+    found = occurrences(line, sorted({line[s : s + block] for s in starts.tolist()}))
+    near = np.zeros(len(line) + 1, np.int64)
+    np.add.at(near, np.maximum(found - block + 1, 0), 1)
+    np.subtract.at(near, found + 1, 1)
+    places = np.flatnonzero(np.cumsum(near)[:-1])
+    return places[np.isin(hashes[places], hashes[known])]
 
 
 def phrase_cuts(candidates: DataFrame, total: int, length: int, gram: int) -> DataFrame:
@@ -66,21 +82,23 @@ def phrase_cuts(candidates: DataFrame, total: int, length: int, gram: int) -> Da
     arrow = to_arrow_schema(StructType.fromDDL(CUT))
 
     def cut(texts: pa.Table, recurring: pa.Table) -> pa.Table:
-        ids = texts["id"].to_pylist()
+        ids = texts["id"].to_numpy()
         units = [Units(unpacked(t), True) for t in texts["packed"].to_pylist()]
-        hashes = [gram_hashes(u.values, length) for u in units]
-        letters = [(u.values >> np.uint64(56)).astype(np.uint8).tobytes().decode("latin-1") for u in units]
-        place = {own: i for i, own in enumerate(ids)}
-        rows = [(place[own], start) for own, start in zip(recurring["id"].to_pylist(), recurring["start"].to_pylist())]
-        known = np.array([hashes[i][start] for i, start in rows], np.uint64)
-        first = [[] for _ in ids]
-        for (i, start), stays in zip(rows, recurring["stays"].to_pylist()):
-            if stays:
-                first[i].append(start)
+        # All texts in one line, each followed by a letter that no word has.
+        ends = np.cumsum([len(u) + 1 for u in units])
+        begins = np.append(0, ends[:-1])
+        line = "".join((u.values >> np.uint64(56)).astype(np.uint8).tobytes().decode("latin-1") + END for u in units)
+        hashes = np.zeros(len(line), np.uint64)
+        for own, begin in zip(units, begins):
+            phrases = gram_hashes(own.values, length)
+            hashes[begin : begin + len(phrases)] = phrases
+        order = np.argsort(ids)
+        known = begins[order[np.searchsorted(ids, recurring["id"].to_numpy(), sorter=order)]] + recurring["start"].to_numpy()
+        again = np.setdiff1d(repeats_in_shard(line, hashes, known, length), known[recurring["stays"].to_numpy()])
         out = {"id": ids, "removed": [], "kept_sha256": []}
-        for i, starts in enumerate(occurrences(letters, sorted({letters[i][s : s + length] for i, s in rows}))):
-            starts = np.setdiff1d(starts[np.isin(hashes[i][starts], known)], np.array(first[i], np.int64))
-            for name, value in without_units(units[i], starts, length).items():
+        for own, begin, end in zip(units, begins, ends):
+            starts = again[np.searchsorted(again, begin) : np.searchsorted(again, end)] - begin
+            for name, value in without_units(own, starts, length).items():
                 out[name] += value
         return pa.table(out, schema=arrow)
 
