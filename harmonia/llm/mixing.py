@@ -2,8 +2,9 @@
 
 Documents are counted into cells of source, language and topic by their words. Raking scales
 the cells to the target share of each source, then of each language, then of each topic, and
-again, until all three hold. A document is kept with the probability its cell's scaled weight
-asks for, decided by a hash of its key, so a run gives the same documents again.
+again, until all three hold. The ratio of a cell's scaled weight to its own is the number of
+copies of each of its documents: the whole part for certain, and one more with the chance of
+the rest, decided by a hash of the document's key, so a run gives the same documents again.
 
 A null source, language or topic is a group of its own; null and empty texts weigh one word.
 An empty table stays empty. Repeated rows share their fate.
@@ -58,11 +59,10 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, clos
 
 
 def cell_rates(cells: list[Row], smoothing: float, targets: dict[str, dict[str, float]] | None, keep: float) -> list[float]:
-    """The probability with which each cell (source, lang, topic, words) keeps its documents.
+    """How many copies of its documents each cell (source, lang, topic, words) asks for.
 
-    The probabilities follow the raked weights and together keep a share ``keep`` of all words.
-    No document is repeated: a cell that would need more than all of its documents gives all,
-    and the others make up for it.
+    The rates follow the raked weights and together give a share ``keep`` of all words. A rate
+    above one repeats documents, so small groups reach their targets too.
 
     Without stated targets, a group's share is its share of words to the power ``smoothing``,
     which lifts small groups.
@@ -77,13 +77,7 @@ def cell_rates(cells: list[Row], smoothing: float, targets: dict[str, dict[str,
         if targets and m in targets:
             share = np.array([targets[m].get(n, 0.0) for n in names[m]])
         wanted.append(share / share.sum())
-    rates = rake(weights, wanted)[at] / weights[at]
-    low, high = 0.0, 1 / rates[rates > 0].min()
-    for _ in range(60):
-        factor = (low + high) / 2
-        kept = (np.minimum(1, factor * rates) * weights[at]).sum() / weights.sum()
-        low, high = (factor, high) if kept < keep else (low, factor)
-    return np.minimum(1, high * rates).tolist()
+    return (keep * weights.sum() * rake(weights, wanted)[at] / weights[at]).tolist()
 
 
 def mix_documents(
@@ -97,7 +91,8 @@ def mix_documents(
     least_share: float = 0.002,
 ) -> DataFrame:
     """All documents with all their columns and a struct ``mix`` of source, lang, topic, words,
-    rate (the probability of being kept) and kept.
+    rate (the copies to expect), copies (how often the mix holds the document) and kept (whether
+    it does at all).
 
     Sources and languages that hold under ``least_share`` of all words are pooled as ``other``:
     at most ``1 / least_share`` groups can be larger, so the cells that the fitting reads are
@@ -119,7 +114,6 @@ def mix_documents(
     keyed = documents.withColumns({f"_key_{m}": c for m, c in named.items()} | {"_words": words})
     on = [F.col(f"_key_{m}") == F.col(f"_{m}") for m in MARGINS]
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 30)) / (1 << 30)
-    mix = F.struct(
-        *[F.col(f"_key_{m}").alias(m) for m in MARGINS], F.col("_words").alias("words"), F.col("_rate").alias("rate"), (chance < F.col("_rate")).alias("kept")
-    )
+    copies = (F.floor("_rate") + (chance < F.col("_rate") - F.floor("_rate")).cast("long")).alias("copies")
+    mix = F.struct(*[F.col(f"_key_{m}").alias(m) for m in MARGINS], F.col("_words").alias("words"), F.col("_rate").alias("rate"), copies, (copies > 0).alias("kept"))
     return keyed.join(F.broadcast(table), on, "left").select(*documents.columns, mix.alias("mix"))

@@ -17,3 +17,4 @@ def test_stages_shrink_the_corpus_and_keep_its_columns(spark, small):
     assert docs.where(r"text rlike 'AKIA[A-Z0-9]{16}'").count() == 0
     final = corpus_pipeline.run(spark, small)
     assert final.join(docs, "doc_id", "left_anti").count() == 0
+    assert final.select("doc_id", "copy").distinct().count() == final.count()
