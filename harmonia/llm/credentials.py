@@ -5,7 +5,9 @@ which one probabilistic automaton per kind is inferred: a prefix tree counts how
 examples go on after every prefix, and states whose counts do not differ significantly are
 merged (the ALERGIA criterion), which turns the tree into loops over the characters a
 format allows. Every other token of a text that could be a credential is then scored with
-all automata; one that fits a format better than ordinary tokens do is a find too.
+all automata; one that fits a format, and fits it better than the automaton of ordinary words
+and identifiers, is a find too. Ordinary are only tokens too short to be a credential, so many
+secrets of one format never make that format look ordinary.
 
 Characters are read as classes (digit, a-f, other lower case, A-F, other upper case, and
 each symbol for itself), since the formats differ in classes and lengths, not in letters.
@@ -34,6 +36,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Tokens long enough to be a credential; one also needs a digit and a letter.
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+# Whole tokens that are too short for that; they show what is ordinary.
+SHORT = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{3,15}(?![A-Za-z0-9+/_=-])")
 
 CLASSES = {**{c: "d" for c in "0123456789"}, **{c: "h" for c in "abcdef"}, **{c: "H" for c in "ABCDEF"}}
 END = "$"
@@ -165,26 +169,39 @@ def candidates(text: str | None) -> tuple[list[dict], list[dict]]:
     return found, others
 
 
+def ordinary_tokens(text: str | None, found: list[dict], most: int = 16) -> list[str]:
+    """Up to ``most`` words and short identifiers around the middle of a text, without finds."""
+    text, out = text or "", []
+    for m in SHORT.finditer(text, max(0, len(text) // 2 - 200)):
+        if len(out) == most:
+            break
+        if not any(f["start"] < m.end() and m.start() < f["end"] for f in found):
+            out.append(m[0])
+    return out
+
+
 def scan(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """One pass over the texts: (key, found, others). Only their few tokens leave this step."""
+    """One pass over the texts: (key, found, others, usual). Only their few tokens leave this
+    step; ``usual`` holds some ordinary ones."""
 
     def work(rows):
         both = [candidates(value) for value in rows[text]]
-        return {key: rows[key], "found": [f for f, _ in both], "others": [o for _, o in both]}
+        usual = [ordinary_tokens(value, f) for value, (f, _) in zip(rows[text], both)]
+        return {key: rows[key], "found": [f for f, _ in both], "others": [o for _, o in both], "usual": usual}
 
     kind = documents.schema[key].dataType.simpleString()
     token = "start:int,end:int,token:string"
     return map_rows(
         documents.select(key, text),
         lambda: work,
-        f"{key} {kind}, found array<struct<start:int,kind:int,end:int,secret:string>>, others array<struct<{token}>>",
+        f"{key} {kind}, found array<struct<start:int,kind:int,end:int,secret:string>>, others array<struct<{token}>>, usual array<string>",
     )
 
 
 def learn_formats(scanned: DataFrame, examples: int = 1500, ordinary: int = 3000) -> dict[str, Automaton]:
     """Automata of the kinds and of ordinary tokens, from bounded samples of both.
 
-    ``examples`` distinct secrets of each kind and ``ordinary`` other tokens of up to 256
+    ``examples`` distinct secrets of each kind and ``ordinary`` usual tokens of up to 256
     characters, in the order of their hashes, are read.
     """
 
@@ -194,7 +211,7 @@ def learn_formats(scanned: DataFrame, examples: int = 1500, ordinary: int = 3000
 
     finds = scanned.select(F.explode("found").alias("f")).select("f.kind", F.col("f.secret").alias("t"))
     shapes = {kind: sample(finds.where(F.col("kind") == i), examples) for i, kind in enumerate(KINDS)}
-    shapes["ordinary"] = sample(scanned.select(F.explode("others.token").alias("t")), ordinary)
+    shapes["ordinary"] = sample(scanned.select(F.explode("usual").alias("t")), ordinary)
     return {kind: Automaton(found) for kind, found in shapes.items() if found}
 
 
