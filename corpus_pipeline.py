@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample with evened-out sources, languages and topics, with each document's rate.
     Documents that the mix holds several times are repeated, with ``copy`` counting from 1."""
     copy = "explode(sequence(1L, mix.copies)) AS copy"
-    return mixing.mix_documents(docs).where("mix.kept").selectExpr(*docs.columns, "mix.topic", "mix.words", "mix.rate", copy)
+    return mixing.mix_documents(docs).where("mix.kept").selectExpr(*docs.columns, "mix.topic", "mix.n_bytes", "mix.rate", copy)
 
 
 STAGES = [

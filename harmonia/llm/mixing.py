@@ -1,6 +1,6 @@
 """Mix sources, languages and topics to target weights by iterative proportional fitting.
 
-Documents are counted into cells of source, language and topic by their words. Raking scales
+Documents are counted into cells of source, language and topic by their bytes. Raking scales
 the cells to the target share of each source, then of each language and topic, and again,
 until all three hold. The ratio of a cell's scaled weight to its own is the number of copies of
 each of its documents: the whole part for certain, and one more with the chance of the rest,
@@ -11,7 +11,7 @@ any number of sources: each round computes their factors where their cells lie,
 by language and topic, which are few, come together. Where targets contradict each other, as
 for a language that a single source has, the sources' targets hold.
 
-A null source, language or topic is a group of its own; null and empty texts weigh one word.
+A null source, language or topic is a group of its own; null and empty texts weigh one byte.
 An empty table stays empty. Repeated rows share their fate.
 """
 
@@ -32,10 +32,10 @@ def occurrences(text: Column, part: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))
 
 
-def text_words(text: Column) -> Column:
-    """Words of a text by its spaces and line ends; at least one."""
-    text = F.coalesce(text, F.lit(""))
-    return (occurrences(text, " ") + occurrences(text, "\n") + 1).cast("long")
+def text_bytes(text: Column) -> Column:
+    """Bytes of a text, at least one. They follow its tokens in every language, also in those
+    that put no spaces between words."""
+    return F.greatest(F.octet_length(F.coalesce(text, F.lit(""))), F.lit(1)).cast("long")
 
 
 def text_topic(text: Column) -> Column:
@@ -70,7 +70,7 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, clos
 
 def source_factor(wanted: float, cells: list[dict], factors: dict[tuple[str, str], float]) -> float:
     """What brings a source with these cells to its wanted weight; 0 if none of them is left."""
-    now = sum(c["words"] * factors[c["lang"], c["topic"]] for c in cells)
+    now = sum(c["n_bytes"] * factors[c["lang"], c["topic"]] for c in cells)
     return wanted / now if now > 0 else 0.0
 
 
@@ -82,7 +82,7 @@ def scaled_sums(sources: DataFrame, factors: dict[tuple[str, str], float]) -> di
         for wanted, cells in zip(rows["wanted"], rows["cells"]):
             factor = source_factor(wanted, cells, factors)
             for c in cells:
-                sums[c["lang"], c["topic"]] += factor * c["words"] * factors[c["lang"], c["topic"]]
+                sums[c["lang"], c["topic"]] += factor * c["n_bytes"] * factors[c["lang"], c["topic"]]
         return {"lang": [k[0] for k in sums], "topic": [k[1] for k in sums], "weight": list(sums.values())}
 
     parts = map_rows(sources.select("wanted", "cells"), lambda: work, "lang string, topic string, weight double")
@@ -93,11 +93,11 @@ def fit_factors(
     sources: DataFrame, smoothing: float, targets: dict[str, dict[str, float]], rounds: int = 100, close: float = 1e-7
 ) -> dict[tuple[str, str], float]:
     """The factor of every language and topic with which all targets hold."""
-    cells = sources.select(F.explode("cells").alias("c")).groupBy("c.lang", "c.topic").agg(F.sum("c.words").alias("words")).collect()
+    cells = sources.select(F.explode("cells").alias("c")).groupBy("c.lang", "c.topic").agg(F.sum("c.n_bytes").alias("n_bytes")).collect()
     names = [sorted({c[m] for c in cells}) for m in ("lang", "topic")]
     at = tuple(np.array([own.index(c[m]) for c in cells], int) for own, m in zip(names, ("lang", "topic")))
     own = np.zeros([len(n) for n in names])
-    own[at] = [c["words"] for c in cells]
+    own[at] = [c["n_bytes"] for c in cells]
     wanted = [
         np.array([targets[m].get(n, 0.0) for n in names[axis]]) if m in targets else own.sum(1 - axis) ** smoothing
         for axis, m in enumerate(("lang", "topic"))
@@ -131,38 +131,38 @@ def mix_documents(
     targets: dict[str, dict[str, float]] | None = None,
     keep: float = 0.5,
 ) -> DataFrame:
-    """All documents with all their columns and a struct ``mix`` of source, lang, topic, words,
+    """All documents with all their columns and a struct ``mix`` of source, lang, topic, n_bytes,
     rate (the copies to expect), copies (how often the mix holds the document) and kept (whether
     it does at all).
 
-    The rates together give a share ``keep`` of all words. A rate above one repeats documents,
+    The rates together give a share ``keep`` of all bytes. A rate above one repeats documents,
     so small groups reach their targets too.
 
     ``targets`` states shares by the names of a margin (source, lang, topic); a group without a
     stated target is dropped. In a margin without stated targets, a group's share is its share of
-    words to the power ``smoothing``, which lifts small groups.
+    bytes to the power ``smoothing``, which lifts small groups.
     """
-    words, topics, targets = text_words(F.col(text)), text_topic(F.col(text)) if topic is None else topic, targets or {}
+    n_bytes, topics, targets = text_bytes(F.col(text)), text_topic(F.col(text)) if topic is None else topic, targets or {}
     named = {m: F.coalesce(c.cast("string"), F.lit("none")) for m, c in zip(MARGINS, (F.col("source"), F.col("lang"), topics))}
-    cells = documents.groupBy(*[c.alias(m) for m, c in named.items()]).agg(F.sum(words).alias("words"))
-    sources = cells.groupBy("source").agg(F.sum("words").alias("words"), F.collect_list(F.struct("lang", "topic", "words")).alias("cells"))
+    cells = documents.groupBy(*[c.alias(m) for m, c in named.items()]).agg(F.sum(n_bytes).alias("n_bytes"))
+    sources = cells.groupBy("source").agg(F.sum("n_bytes").alias("n_bytes"), F.collect_list(F.struct("lang", "topic", "n_bytes")).alias("cells"))
     if "source" in targets:
         stated = documents.sparkSession.createDataFrame([(n, float(t)) for n, t in targets["source"].items()], "source string, wanted double")
         sources = sources.join(stated, "source", "left").fillna(0.0, "wanted")
     else:
-        sources = sources.withColumn("wanted", F.pow("words", F.lit(smoothing)))
+        sources = sources.withColumn("wanted", F.pow("n_bytes", F.lit(smoothing)))
     sources = stored(sources, "sources")
     factors = fit_factors(sources, smoothing, targets)
 
     def scale(rows):
         found = [source_factor(w, c, factors) for w, c in zip(rows["wanted"], rows["cells"])]
-        return {"_source": rows["source"], "_scale": found, "held": [w if f else 0.0 for w, f in zip(rows["wanted"], found)], "words": rows["words"]}
+        return {"_source": rows["source"], "_scale": found, "held": [w if f else 0.0 for w, f in zip(rows["wanted"], found)], "n_bytes": rows["n_bytes"]}
 
-    scales = stored(map_rows(sources, lambda: scale, "_source string, _scale double, held double, words long"), "scales")
-    total, held = scales.agg(F.sum("words"), F.sum("held")).first()
+    scales = stored(map_rows(sources, lambda: scale, "_source string, _scale double, held double, n_bytes long"), "scales")
+    total, held = scales.agg(F.sum("n_bytes"), F.sum("held")).first()
     unit = keep * total / held if held else 0.0
     table = documents.sparkSession.createDataFrame([(*k, f * unit) for k, f in factors.items()], "_lang string, _topic string, _factor double")
-    keyed = documents.withColumns({f"_key_{m}": c for m, c in named.items()} | {"_words": words})
+    keyed = documents.withColumns({f"_key_{m}": c for m, c in named.items()} | {"_bytes": n_bytes})
     rated = (
         keyed.join(scales.select("_source", "_scale"), F.col("_key_source") == F.col("_source"), "left")
         .join(F.broadcast(table), (F.col("_key_lang") == F.col("_lang")) & (F.col("_key_topic") == F.col("_topic")), "left")
@@ -170,5 +170,5 @@ def mix_documents(
     )
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 30)) / (1 << 30)
     copies = (F.floor("_rate") + (chance < F.col("_rate") - F.floor("_rate")).cast("long")).alias("copies")
-    mix = F.struct(*[F.col(f"_key_{m}").alias(m) for m in MARGINS], F.col("_words").alias("words"), F.col("_rate").alias("rate"), copies, (copies > 0).alias("kept"))
+    mix = F.struct(*[F.col(f"_key_{m}").alias(m) for m in MARGINS], F.col("_bytes").alias("n_bytes"), F.col("_rate").alias("rate"), copies, (copies > 0).alias("kept"))
     return rated.select(*documents.columns, mix.alias("mix"))
