@@ -77,14 +77,16 @@ class Field:
         return tuple(self.index[p] for p in parts(word) if p in self.index)
 
     def fit(self, chains: list[list[tuple[int, ...]]], labels: list[list[int]], rounds: int = 120, decay: float = 1e-3) -> None:
-        """Ascend the likelihood of labelled chains of equal length (marks of each token)."""
-        n, length = len(chains), len(chains[0])
-        y = np.array(labels, float).T
+        """Ascend the likelihood of labelled chains (marks of each token). Shorter chains are
+        padded, and what is padded counts for nothing."""
+        n, length = len(chains), max(map(len, chains))
+        real = np.arange(length)[:, None] < np.array([len(chain) for chain in chains])
+        y = np.array([own + [0] * (length - len(own)) for own in labels], float).T
         flat = np.array([(t * n + i, m) for i, chain in enumerate(chains) for t, marks in enumerate(chain) for m in marks], np.int64).reshape(-1, 2)
         pair = np.zeros((2, 2))
         for a in (0, 1):
             for b in (0, 1):
-                pair[a, b] = ((y[:-1] == a) & (y[1:] == b)).sum()
+                pair[a, b] = ((y[:-1] == a) & (y[1:] == b) & real[1:]).sum()
         speed = [np.zeros_like(self.weights), 0.0, np.zeros((2, 2))]
         for _ in range(rounds):
             u = np.bincount(flat[:, 0], self.weights[flat[:, 1]], minlength=length * n).reshape(length, n) + self.bias
@@ -94,12 +96,13 @@ class Field:
             for t in range(1, length):
                 r[t] = e[t] * (s[0, 1] + r[t - 1] * s[1, 1]) / (s[0, 0] + r[t - 1] * s[1, 0])
             for t in range(length - 2, -1, -1):
-                b[t] = (s[1, 0] + s[1, 1] * e[t + 1] * b[t + 1]) / (s[0, 0] + s[0, 1] * e[t + 1] * b[t + 1])
+                onward = (s[1, 0] + s[1, 1] * e[t + 1] * b[t + 1]) / (s[0, 0] + s[0, 1] * e[t + 1] * b[t + 1])
+                b[t] = np.where(real[t + 1], onward, 1.0)
             p = r * b / (1 + r * b)
             after = e[1:] * b[1:]
             joint = np.array([[np.ones_like(after) * s[0, 0], s[0, 1] * after], [r[:-1] * s[1, 0], r[:-1] * s[1, 1] * after]])
-            joint /= joint.sum((0, 1))
-            off = (y - p).ravel()
+            joint *= real[1:] / joint.sum((0, 1))
+            off = ((y - p) * real).ravel()
             steps = [
                 np.bincount(flat[:, 1], off[flat[:, 0]], minlength=len(self.weights)) / n - decay * self.weights,
                 off.sum() / n - decay * self.bias,
@@ -154,7 +157,7 @@ class ToxicityModel:
         known: dict[str, tuple] = {}
         chains, labels, plain = [], [], 0
         for own, label in zip(words, toxic):
-            for start in range(0, len(own) - chain + 1, chain):
+            for start in range(0, len(own), chain):
                 tokens = [known.get(w) if w in known else known.setdefault(w, self.field.marked(w)) for w in own[start : start + chain]]
                 plain += not any(tokens)
                 if any(tokens) or plain % 16 == 0:  # most stretches have nothing marked and are all alike
