@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm import credentials, decontamination, mixing, near_duplicates, toxicity
+from harmonia.llm.licenses import joined_words, word_count
 from harmonia.llm.shared import stored, table
 
 
@@ -26,8 +27,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without ten consecutive words of a benchmark item."""
-    return decontamination.without_contaminated(docs, table(spark, folder, "benchmark"))
+    """Documents without ten consecutive words of a benchmark item. Items of fewer words, such
+    as ``yes``, also occur in clean documents and drop none."""
+    long_enough = word_count(joined_words(F.col("text"))) >= decontamination.WINDOW_WORDS
+    return decontamination.without_contaminated(docs, table(spark, folder, "benchmark").where(long_enough))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
