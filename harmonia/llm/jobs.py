@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.llm import credentials, decontamination, licenses, mixing, near_duplicates, phrases, repeats, token_counts, toxicity, vector_search
+from harmonia.llm import credentials, decontamination, licenses, mixing, near_duplicates, phrases, repeats, token_counts, toxicity, vector_search, whitening
 from harmonia.llm.shared import table
 
 TOKEN_LIMIT = 1024
@@ -85,3 +85,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in every document, by windows of ten words."""
     return decontamination.decontamination_report(documents(spark, folder), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight strongest components of all vectors, one row per component."""
+    vectors = table(spark, folder, "embeddings")
+    fit = whitening.fit_whitening(vectors, components=8)
+    error = whitening.identity_error(vectors, fit)
+    explained = F.array(*[F.lit(float(share)) for share in fit.explained]).cast("array<double>")
+    return whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
