@@ -17,6 +17,8 @@ and rows without an id take no part. Further columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,54 +61,70 @@ def turn_id(turn: str) -> Column:
     return F.coalesce(F.col(turn).cast("string"), F.lit(""))
 
 
-def ancestors(links: DataFrame) -> list[DataFrame]:
-    """Stored tables (tree, message, up, steps, total), where the n-th knows the 2^n-th ancestor
-    ``up`` (null beyond the root) and the number and scores of the messages below it. In the
-    last table, only messages without a root still have an ancestor."""
-    own = links.where(F.col("message").isNotNull()).groupBy("tree", "message").agg(
-        F.min("parent").alias("up"), F.lit(1).cast("long").alias("steps"), F.max(F.coalesce("score", F.lit(0.0))).alias("total")
-    )
-    known = own.select(F.col("tree").alias("t"), F.col("message").alias("m"))
-    found = own.join(known, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("m")), "left")
-    tables = [stored(found.select("tree", "message", F.col("m").alias("up"), "steps", "total"), "reply-links")]
-    waiting = tables[0].where("up IS NOT NULL").count()
-    while waiting:
+def ancestors(messages: DataFrame) -> list[DataFrame]:
+    """Stored tables (tree, message, up, gained), where the n-th holds the messages that have a
+    2^n-th ancestor ``up``, with the scores of all ancestors up to it. Each is smaller than the
+    one before it; the last is empty, or holds what loops and replies to loops are left."""
+    above = messages.select(F.col("tree").alias("t"), F.col("message").alias("up"), F.col("score").alias("gained"))
+    parents = messages.join(above, (F.col("tree") == F.col("t")) & (F.col("parent") == F.col("up")))
+    tables = [stored(parents.select("tree", "message", "up", "gained"), "reply-links")]
+    before, count = None, tables[0].count()
+    while count and count != before:
         now = tables[-1]
-        above = now.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("up").alias("next"), F.col("steps").alias("s"), F.col("total").alias("c"))
-        doubled = now.join(above, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("m")), "left").select(
-            "tree",
-            "message",
-            F.col("next").alias("up"),
-            (F.col("steps") + F.coalesce("s", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("c", F.lit(0.0))).alias("total"),
-        )
-        tables.append(stored(doubled, "reply-links"))
-        left = tables[-1].where("up IS NOT NULL").count()
-        if left == waiting:  # a round that reaches no further root leaves only loops
-            break
-        waiting = left
+        further = now.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("up").alias("next"), F.col("gained").alias("more"))
+        doubled = now.join(further, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("m")))
+        tables.append(stored(doubled.select("tree", "message", F.col("next").alias("up"), (F.col("gained") + F.col("more")).alias("gained")), "reply-links"))
+        before, count = count, tables[-1].count()
     return tables
 
 
+def climb(starts: DataFrame, tables: list[DataFrame], step: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Take rows from their message to its root by falling powers of two. ``top`` is the highest
+    power a row can use; it joins no table above that. ``step`` gets the rows and the distance."""
+    moved = starts.where(F.col("top") == len(tables) - 2)
+    for n in reversed(range(len(tables) - 1)):
+        moved = step(moved.join(tables[n], ["tree", "message"], "left"), 2**n)
+        moved = moved.unionByName(starts.where(F.col("top") == n - 1))
+    return moved
+
+
 def best_branches(links: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, branch, message, place): the messages of each tree's best branches.
 
     ``links`` holds (tree, message, parent, score). Branches are numbered from 1 by falling mean
     score, then by the id of their leaf; places count down to 0 at the leaf.
     """
-    tables = ancestors(links)
-    replied = tables[0].select("tree", F.col("up").alias("message")).where("message IS NOT NULL")
-    leaves = tables[-1].where("up IS NULL").join(replied, ["tree", "message"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "message"))
-    path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
-    path = path.select("tree", "branch", "message", F.lit(0).cast("long").alias("place"))
-    # Every distance is one sum of powers of two, so each ancestor is reached exactly once.
-    for n in reversed(range(len(tables))):
-        up = tables[n].where("up IS NOT NULL").select("tree", "message", "up")
-        here, above = F.struct("message", "place"), F.struct(F.col("up").alias("message"), (F.col("place") + 2**n).alias("place"))
+    score = F.max(F.coalesce("score", F.lit(0.0))).alias("score")
+    messages = links.where(F.col("message").isNotNull()).groupBy("tree", "message").agg(F.min("parent").alias("parent"), score)
+    tables = ancestors(messages)
+    replied = tables[0].select("tree", F.col("up").alias("message"))
+    leaves = messages.join(replied, ["tree", "message"], "left_anti").join(tables[-1], ["tree", "message"], "left_anti")
+    reach = tables[0].selectExpr("tree", "message", "0 AS top")
+    for n in range(1, len(tables) - 1):
+        reach = reach.unionAll(tables[n].selectExpr("tree", "message", f"{n} AS top"))
+    tops = reach.groupBy("tree", "message").agg(F.max("top").alias("top"))
+    starts = leaves.join(tops, ["tree", "message"], "left").select(
+        "tree", "message", F.coalesce("top", F.lit(-1)).alias("top"), F.col("message").alias("leaf"), "score", F.lit(1).cast("long").alias("length")
+    )
+    starts = stored(starts, "reply-leaves")
+
+    def add_up(rows: DataFrame, distance: int) -> DataFrame:
+        moves = F.col("up").isNotNull()
+        total = F.col("score") + F.coalesce("gained", F.lit(0.0))
+        length = F.col("length") + F.when(moves, distance).otherwise(0)
+        return rows.select("tree", F.coalesce("up", "message").alias("message"), "top", "leaf", total.alias("score"), length.alias("length"))
+
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), "leaf"))
+    best = climb(starts, tables, add_up).withColumn("branch", rank).where(F.col("branch") <= branches)
+    chosen = stored(best.select("tree", F.col("leaf").alias("message"), "top", "branch", F.lit(0).cast("long").alias("place")), "reply-branches")
+
+    def keep_both(rows: DataFrame, distance: int) -> DataFrame:
+        """Every distance is one sum of powers of two, so each ancestor is reached exactly once."""
+        here, above = F.struct("message", "place"), F.struct(F.col("up").alias("message"), (F.col("place") + distance).alias("place"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
-        path = path.join(up, ["tree", "message"], "left").select("tree", "branch", F.inline(both))
-    return path
+        return rows.select("tree", "top", "branch", F.inline(both))
+
+    return climb(chosen, tables, keep_both).drop("top")
 
 
 def format_branches(messages: DataFrame, branches: DataFrame) -> DataFrame:
