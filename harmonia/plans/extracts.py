@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from harmonia.functions import codes
 from harmonia.functions.dates import utc_day
-from harmonia.functions.text import INFER_NUMBER_TEXT, INT_TEXT, NULL_TOKENS
+from harmonia.functions.inference import found_type, type_counts
+from harmonia.functions.text import NULL_TOKENS
 from harmonia.operators import clean, profile, upsert
 from harmonia.plans import sqltext
 from harmonia.sources import extracts, tables
@@ -48,7 +49,7 @@ def quarantine_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
 def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: deliveries, lateness, header oddities, accepted and rejected lines."""
     lines = tables.extract_lines(spark, folder)
-    headers = extracts.delivery_headers(lines)
+    headers = extracts.delivery_headers(lines).unionByName(extracts.headerless_deliveries(lines))
     # One window per file over its few deliveries gives the delivery count and the earliest
     # delivery's header in one read of the header lines.
     per_file = Window.partitionBy("file_name")
@@ -67,7 +68,7 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    named_day = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})_[0-9]+\.csv$", 1), "yyyyMMdd")
+    named_day = F.try_to_date(F.regexp_extract("file_name", r"_([0-9]{8})_[0-9]+\.csv$", 1), "yyyyMMdd")
     return first.join(counts, "file_name", "left").select(
         "file_name",
         "source",
@@ -87,7 +88,7 @@ def na_token_profile(spark: SparkSession, folder: str) -> DataFrame:
     fields = extracts.delivered_fields(tables.extract_lines(spark, folder))
     v = F.col("value")
     return fields.groupBy("source", "column").agg(
-        F.count(F.lit(1)).alias("fields"),
+        F.count(v).alias("fields"),
         F.count_if(v == F.lit("")).alias("empty_fields"),
         F.count_if(v.isin(*NULL_TOKENS)).alias("token_fields"),
     )
@@ -97,24 +98,8 @@ def infer_extract_types(spark: SparkSession, folder: str) -> DataFrame:
     """A type per delivered column inferred from its text (only empty fields are null),
     against the declared type."""
     fields = extracts.delivered_fields(tables.extract_lines(spark, folder))
-    v = F.col("value")
-    present = v != F.lit("")
-    is_int = v.rlike(INT_TEXT)
-    flags = fields.groupBy("source", "column").agg(
-        F.count_if(present).alias("present"),
-        F.count_if(present & ~(is_int & v.try_cast("int").isNotNull())).alias("not_int"),
-        F.count_if(present & ~(is_int & v.try_cast("bigint").isNotNull())).alias("not_bigint"),
-        F.count_if(present & ~v.rlike(INFER_NUMBER_TEXT)).alias("not_double"),
-        F.count_if(present & ~F.lower(v).isin("true", "false")).alias("not_boolean"),
-    )
-    inferred = (
-        F.when(F.col("present") == 0, "string")
-        .when(F.col("not_int") == 0, "int")
-        .when(F.col("not_bigint") == 0, "bigint")
-        .when(F.col("not_double") == 0, "double")
-        .when(F.col("not_boolean") == 0, "boolean")
-        .otherwise("string")
-    )
+    present = F.when(F.col("value") != F.lit(""), F.col("value"))
+    found = fields.groupBy("source", "column").agg(*type_counts(present))
     declared_rows = [
         (source, f.name, type_name(f.dataType))
         for source, schema in SOURCE_SCHEMAS.items()
@@ -132,7 +117,7 @@ def infer_extract_types(spark: SparkSession, folder: str) -> DataFrame:
         ),
     )
     return (
-        flags.select("source", "column", inferred.alias("inferred_type"))
+        found.select("source", "column", found_type().alias("inferred_type"))
         .join(declared, ["source", "column"], "left")
         .select(
             "source",
@@ -253,7 +238,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     with the files they came from: delivery quality over time."""
     lines = tables.extract_lines(spark, folder)
     headers = extracts.earliest_deliveries(extracts.delivery_headers(lines))
-    body = extracts.data_lines(lines, headers)
+    body = extracts.data_lines(lines, headers.unionByName(extracts.headerless_deliveries(lines)))
     rejected = profile.union_all(
         extracts.parse_source(body, s).where(F.col("reason").isNotNull()).select(
             "source", "reason", "file_name", "landed_at"

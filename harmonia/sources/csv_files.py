@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harmonia.functions.inference import date_counts, found_type, type_counts
+
 # Stands in for a quoted empty field while reading; mapped back to "" right after.
 _EMPTY_MARK = "\u0000"
 
@@ -58,12 +60,17 @@ def read_csv_inferred(
 ) -> DataFrame:
     """Read CSV files whose schema is not known, inferring column types from the text.
 
-    Inference costs an extra pass over the files and changes with the data; prefer
-    :func:`read_csv` with a declared schema. ``na_tokens`` are text values (compared
-    exactly) that become null in string columns, on top of empty fields.
+    Fields that are empty or exactly one of ``na_tokens`` are null before types are inferred, so
+    ``1``, ``NA`` and ``7`` make a number column. A column gets the narrowest type of int, bigint,
+    double, boolean, date and timestamp that all its values have, else it stays text. Inference
+    costs an extra pass over the files and changes with the data; prefer :func:`read_csv` with a
+    declared schema.
     """
-    raw = spark.read.options(**_COMMON).option("inferSchema", "true").csv(path)
-    return null_tokens(raw, na_tokens)
+    raw = null_tokens(spark.read.options(**_COMMON).csv(path), ("", *na_tokens))
+    texts = [F.col("`" + c.replace("`", "``") + "`") for c in raw.columns]
+    counts = raw.agg(*[F.struct(*type_counts(t), *date_counts(t)).alias(f"c{i}") for i, t in enumerate(texts)])
+    kinds = counts.select(*[found_type(f"c{i}.", dates=True) for i in range(len(texts))]).first()
+    return raw.select(*[t.cast(kind).alias(name) for t, kind, name in zip(texts, kinds, raw.columns)])
 
 
 def null_tokens(df: DataFrame, na_tokens: tuple[str, ...]) -> DataFrame:

@@ -110,6 +110,18 @@ def earliest_deliveries(headers: DataFrame) -> DataFrame:
     )
 
 
+def headerless_deliveries(lines: DataFrame) -> DataFrame:
+    """The earliest delivery of every file that came without line 1, as a header without names,
+    so that all its lines are rejected for their header."""
+    files = lines.groupBy("file_name").agg(
+        F.min_by("source", "landed_at").alias("source"), F.min("landed_at").alias("landed_at"), F.min("line_no").alias("first")
+    )
+    return files.where(F.col("first") > 1).selectExpr(
+        "file_name", "source", "landed_at", "CAST(array() AS array<string>) AS names", "0 AS header_fields",
+        "false AS index_column", "false AS header_ok", "true AS header_reordered",
+    )
+
+
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Non-empty lines after line 1 of the given deliveries, split into raw fields.
 
@@ -200,10 +212,14 @@ def parse_source(parsed_lines: DataFrame, source: str) -> DataFrame:
     return df.selectExpr(f"inline(array(struct({', '.join(out)}, {reason} AS reason)))")
 
 
-def parsed_extracts(lines: DataFrame, source: str) -> DataFrame:
-    """Every data line of ``source`` from the earliest delivery of each file, typed, with reason."""
+def parsed_extracts(lines: DataFrame, source: str, headerless: bool = True) -> DataFrame:
+    """Every data line of ``source`` from the earliest delivery of each file, typed, with reason.
+    Without ``headerless``, files that came without a header, all of whose lines are rejected, are
+    not looked for."""
     own = lines.where(F.col("source") == source)
     headers = earliest_deliveries(delivery_headers(own))
+    if headerless:
+        headers = headers.unionByName(headerless_deliveries(own))
     return parse_source(data_lines(own, headers), source)
 
 
@@ -222,7 +238,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def ingest(lines: DataFrame, source: str, with_landed_at: bool = False) -> DataFrame:
     """Accepted rows of ``source``: its declared columns plus file_name and line_no."""
-    return accepted_rows(parsed_extracts(lines, source), source, with_landed_at)
+    return accepted_rows(parsed_extracts(lines, source, headerless=False), source, with_landed_at)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -233,12 +249,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def delivered_fields(lines: DataFrame) -> DataFrame:
     """source, column, value: every unquoted field of well-formed lines (quotes pair up,
     field count equals the header's) of the earliest deliveries, matched by header name;
-    index fields left out."""
+    index fields left out. Every column named in a header also has one null value, so files
+    without lines show their columns."""
     headers = earliest_deliveries(delivery_headers(lines))
     body = data_lines(lines, headers).where(
         F.col("quotes_ok") & (F.size("fields") == F.col("header_fields"))
     )
     pairs = body.select("source", F.inline(F.arrays_zip("names", "fields")))
+    named = headers.select("source", F.explode("names").alias("names")).distinct()
+    pairs = pairs.unionByName(named, allowMissingColumns=True)
     return pairs.where(F.col("names") != F.lit("")).select(
         "source", F.col("names").alias("column"), unquote(F.col("fields")).alias("value")
     )
