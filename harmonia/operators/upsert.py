@@ -1,12 +1,9 @@
-"""Apply delivered versions of keyed rows to a stored table: latest delivery wins.
+"""Apply delivered versions of keyed rows to a stored table, and tell their history.
 
 The latest version of each key is picked with ``max_by`` over an ordering struct, an
 aggregate that combines map-side, so a key delivered millions of times is reduced inside
-each task before the shuffle. The stored table is partitioned by a hash bucket of the
-key; an upsert rewrites only the buckets that receive a delivered key, through dynamic
-partition overwrite, after cutting the lineage of the new bucket contents with a reliable
-checkpoint (the files being replaced are also the files being read). Running it again with
-the same deliveries writes the same rows.
+each task before the shuffle. A stored table is a folder of versions: an upsert writes the
+next one beside the current one, which stays readable until the new one is complete.
 """
 
 from __future__ import annotations
@@ -35,11 +32,12 @@ def upsert(base: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(latest.select(*base.columns))
 
 
-def _version(spark: SparkSession, path: str) -> int:
-    """The latest complete version of the table at ``path``."""
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the latest complete version of the table at ``path``, -1 without one."""
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
     files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max(int(s.getPath().getParent().getName().partition("=")[2]) for s in files.globStatus(marks))
+    found = files.globStatus(marks) or []
+    return max((int(s.getPath().getParent().getName().partition("=")[2]) for s in found), default=-1)
 
 
 def create_table(base: DataFrame, path: str) -> None:
@@ -53,13 +51,33 @@ def merge_into(spark: SparkSession, path: str, latest: DataFrame, key: str) -> N
     The result is a new version beside the old one, which stays readable until the new one
     is complete: a stop at any time loses nothing, and what it left is replaced next time.
     """
-    now = _version(spark, path)
+    now = latest_version(spark, path)
     current = spark.read.parquet(f"{path}/version={now}")
     upsert(current, latest, key).write.mode("overwrite").parquet(f"{path}/version={now + 1}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/version={_version(spark, path)}")
+    return spark.read.parquet(f"{path}/version={latest_version(spark, path)}")
+
+
+def history(
+    base: DataFrame, delivered: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Every version of every key with the time span in which it was current.
+
+    ``columns`` of the base row, if any, and of one delivered row per delivery time, the one
+    with the greatest further ``order`` values. valid_from is the delivery time (null for a base
+    row), valid_to that of the next version (null for the latest). Rows without a key are left
+    out. At most one row per key and delivery time meets in the window over a key.
+    """
+    landed, ties = order[0], list(order[1:])
+    payload = F.struct(*[F.col(c) for c in columns if c != key])
+    versions = delivered.where(F.col(key).isNotNull()).groupBy(key, F.col(landed).alias("valid_from"))
+    versions = versions.agg(F.max_by(payload, F.struct(*ties)).alias("__row")).select(key, "__row.*", "valid_from")
+    stored = base.where(F.col(key).isNotNull()).select(*columns)
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from")))
+    both = stored.unionByName(versions, allowMissingColumns=True)
+    return both.withColumn("valid_to", following).select(*columns, "valid_from", "valid_to")
 
 
 def status_changes(

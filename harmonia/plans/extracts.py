@@ -195,17 +195,10 @@ def upsert_reservations(spark: SparkSession, folder: str) -> DataFrame:
     latest delivery of each Booking_ID replaces or adds its row), and return the table."""
     path = tables.work_folder(spark, "reservations")
     upsert.create_table(tables.customer_reservations(spark, folder), path)
-    upsert.merge_into(spark, path, _stored_once(latest_reservations(spark, folder)), "Booking_ID")
+    upsert.merge_into(spark, path, tables.stored_once(latest_reservations(spark, folder), "latest"), "Booking_ID")
     return upsert.read_table(spark, path)
 
 
-def _stored_once(df: DataFrame) -> DataFrame:
-    """Write ``df`` and read it back, so that several uses parse the deliveries once."""
-    path = tables.work_folder(df.sparkSession, "latest")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def reservations_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
     """The reservation table as it stood at ``as_of``: the base table with the latest
     delivery of each Booking_ID among those landed by then."""
@@ -213,7 +206,7 @@ def reservations_as_of(spark: SparkSession, folder: str, as_of: dt.datetime) ->
     landed = delivered.where((F.col("landed_at") <= F.lit(as_of)) & F.col("Booking_ID").isNotNull())
     names = SOURCE_SCHEMAS[CUSTOMER_RESERVATIONS].names
     latest = upsert.latest_versions(landed, "Booking_ID", DELIVERY_ORDER, names)
-    return upsert.upsert(tables.customer_reservations(spark, folder), _stored_once(latest), "Booking_ID")
+    return upsert.upsert(tables.customer_reservations(spark, folder), tables.stored_once(latest, "latest"), "Booking_ID")
 
 
 def reservation_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,6 +214,14 @@ def reservation_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return reservations_as_of(spark, folder, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
 
 
+def reservation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every reservation, from the base table and the deliveries, with the
+    time span in which it was current."""
+    delivered = extracts.ingest(tables.extract_lines(spark, folder), CUSTOMER_RESERVATIONS, True)
+    names = SOURCE_SCHEMAS[CUSTOMER_RESERVATIONS].names
+    return upsert.history(tables.customer_reservations(spark, folder), delivered, "Booking_ID", DELIVERY_ORDER, names)
+
+
 def reservation_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Reservations whose status changed between the base table and later deliveries."""
     delivered = extracts.ingest(tables.extract_lines(spark, folder), CUSTOMER_RESERVATIONS, True)
@@ -384,6 +385,17 @@ UNION ALL
 SELECT {_B_COLS} FROM {CUSTOMER_RESERVATIONS} WHERE Booking_ID NOT IN (SELECT Booking_ID FROM latest)
 """
 
+RESERVATION_HISTORY_SQL = f"""
+WITH {sqltext.EXTRACTS},
+v AS (SELECT {_B_COLS}, NULL::TIMESTAMPTZ AS valid_from FROM {CUSTOMER_RESERVATIONS}
+      UNION ALL
+      SELECT {_B_COLS}, landed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY Booking_ID, landed_at ORDER BY line_no DESC, file_name DESC) AS k
+        FROM parsed_b WHERE reason IS NULL) WHERE k = 1)
+SELECT *, lead(valid_from) OVER (PARTITION BY Booking_ID ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM v WHERE Booking_ID IS NOT NULL
+"""
+
 RESERVATION_STATUS_CHANGES_SQL = f"""
 WITH {sqltext.EXTRACTS},
 v AS (SELECT Booking_ID, booking_status, 0 AS r, NULL::TIMESTAMPTZ AS landed_at, NULL::BIGINT AS line_no, NULL::VARCHAR AS file_name

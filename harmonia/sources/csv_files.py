@@ -27,9 +27,10 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV files, each with a header line. Fails if ``path`` exists."""
-    df.write.mode("errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a folder of CSV files, each with a header line. Fails if ``path`` exists,
+    unless it is to be replaced."""
+    df.write.mode("overwrite" if replace else "errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

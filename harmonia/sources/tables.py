@@ -63,3 +63,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a work folder and read it back, so that several uses compute it once."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

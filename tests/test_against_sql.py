@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from harmonia.plans import comparison, extracts, harmonise, profiling, streams
+from harmonia.plans import comparison, discovery, extracts, harmonise, merged_table, profiling, streams
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -72,6 +72,10 @@ CASES = {
     "unmapped_codes_extracts": (extracts.unmapped_codes_extracts, extracts.UNMAPPED_CODES_EXTRACTS_SQL),
     "invalid_dates_extracts": (extracts.invalid_dates_extracts, extracts.INVALID_DATES_EXTRACTS_SQL),
     "upsert_reservations": (extracts.upsert_reservations, extracts.UPSERT_RESERVATIONS_SQL),
+    "reservation_history": (extracts.reservation_history, extracts.RESERVATION_HISTORY_SQL),
+    "refresh_merged_bookings": (merged_table.refresh_merged_bookings, merged_table.REFRESH_MERGED_BOOKINGS_SQL),
+    "explore_raw_extracts": (discovery.explore_raw_extracts, discovery.EXPLORE_RAW_EXTRACTS_SQL),
+    "extract_schema_drift": (discovery.extract_schema_drift, discovery.EXTRACT_SCHEMA_DRIFT_SQL),
     "reservation_status_changes": (extracts.reservation_status_changes, extracts.RESERVATION_STATUS_CHANGES_SQL),
     "stream_merge_extracts": (streams.stream_merge_extracts, extracts.STREAM_MERGE_EXTRACTS_SQL),
     "stream_null_profile": (streams.stream_null_profile, extracts.STREAM_NULL_PROFILE_SQL),
