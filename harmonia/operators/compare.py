@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.functions.text import converts
-from harmonia.operators.profile import union_all, column_meta, column_stats
+from harmonia.operators.profile import column_meta, column_stats, literal_rows, null_counts, sql_name, sql_text, union_all
 from harmonia.sources.schemas import type_name
 
 
@@ -171,3 +171,52 @@ def value_overlap(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
             ).select(F.lit(c).alias("column"), "a_only", "b_only", "both")
         )
     return union_all(parts)
+
+
+def shared_key(name: str, data_type: T.DataType) -> str:
+    """SQL for (number, fraction, text): numbers of all types are equal by numeric value, and no
+    number equals a text."""
+    c = sql_name(name)
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        whole = f"{c} = floor({c}) AND abs({c}) < 9.2e18"
+        return f"IF({whole}, CAST({c} AS BIGINT), NULL) AS number, IF({whole}, NULL, CAST({c} AS DOUBLE)) AS fraction, CAST(NULL AS STRING) AS text"
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return f"CAST({c} AS BIGINT) AS number, CAST(NULL AS DOUBLE) AS fraction, CAST(NULL AS STRING) AS text"
+    return f"CAST(NULL AS BIGINT) AS number, CAST(NULL AS DOUBLE) AS fraction, CAST({c} AS STRING) AS text"
+
+
+def value_shares(df: DataFrame, side: str) -> DataFrame:
+    """(column_<side>, share_<side>, number, fraction, text): each value of each column with its
+    share of the column's non-null rows."""
+    totals = null_counts({side: df}).collect()  # one row per column
+    entries = ", ".join(
+        f"struct({sql_text(r.column)} AS column_{side}, {float(r.row_count - r.null_count)}D AS total, {shared_key(r.column, df.schema[r.column].dataType)})"
+        for r in totals
+    )
+    key = ["number", "fraction", "text"]
+    values = df.selectExpr(f"inline(array({entries}))").where("number IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL")
+    counted = values.groupBy(f"column_{side}", "total", *key).agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(f"column_{side}", (F.col("n") / F.col("total")).alias(f"share_{side}"), *key)
+
+
+def match_columns(spark: SparkSession, a: DataFrame, b: DataFrame) -> DataFrame:
+    """column_a, column_b, overlap, proposed: how far the values of each column of ``a`` and each
+    of ``b`` have the same distribution, whatever the names.
+
+    Only distinct values meet in the join. A pair is proposed when no other pair with one of its
+    columns overlaps more.
+    """
+    one, other = value_shares(a, "a"), value_shares(b, "b")
+    same = " AND ".join(f"{c} <=> other_{c}" for c in ("number", "fraction", "text"))
+    renamed = other.select("column_b", "share_b", *[F.col(c).alias(f"other_{c}") for c in ("number", "fraction", "text")])
+    shared = one.join(renamed, F.expr(same)).groupBy("column_a", "column_b").agg(F.sum(F.least("share_a", "share_b")).alias("overlap"))
+    pairs = literal_rows(
+        spark,
+        [(c, d) for c in a.columns for d in b.columns],
+        T.StructType([T.StructField("column_a", T.StringType()), T.StructField("column_b", T.StringType())]),
+    )
+    all_pairs = pairs.join(shared, ["column_a", "column_b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0.0)))
+    best = F.greatest(*[F.max("overlap").over(Window.partitionBy(c)) for c in ("column_a", "column_b")])
+    # Sums of equal shares may differ in their last digits.
+    proposed = (F.col("overlap") > 0) & (F.col("overlap") >= best * (1 - 1e-12))
+    return all_pairs.select("column_a", "column_b", "overlap", proposed.alias("proposed"))

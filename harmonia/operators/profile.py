@@ -209,6 +209,15 @@ def typed_key_sql(name: str, data_type: T.DataType) -> tuple[str, str, str]:
     return f"CAST({c} AS STRING)", none_l, none_d
 
 
+def value_rows(df: DataFrame, source: str, columns: Iterable[str]) -> DataFrame:
+    """(source, column, ks, kl, kd): each value of the given columns, in the slot of its type."""
+    entries = []
+    for c in columns:
+        ks, kl, kd = typed_key_sql(c, df.schema[c].dataType)
+        entries.append(f"named_struct('column', {sql_text(c)}, 'ks', {ks}, 'kl', {kl}, 'kd', {kd})")
+    return df.selectExpr(f"{sql_text(source)} AS source", f"inline(array({', '.join(entries)}))")
+
+
 def column_stats(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -227,16 +236,7 @@ def column_stats(
         source: list(columns[source]) if columns and source in columns else list(df.columns)
         for source, df in sources.items()
     }
-    parts = []
-    for source, df in sources.items():
-        entries = []
-        for c in wanted[source]:
-            ks, kl, kd = typed_key_sql(c, df.schema[c].dataType)
-            entries.append(f"named_struct('column', {sql_text(c)}, 'ks', {ks}, 'kl', {kl}, 'kd', {kd})")
-        if entries:
-            parts.append(
-                df.selectExpr(f"{sql_text(source)} AS source", f"inline(array({', '.join(entries)}))")
-            )
+    parts = [value_rows(df, source, wanted[source]) for source, df in sources.items() if wanted[source]]
     groups = union_all(parts).groupBy("source", "column", "ks", "kl", "kd").agg(
         F.count(F.lit(1)).alias("n")
     )

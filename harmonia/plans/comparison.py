@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harmonia.operators import compare
 from harmonia.plans import sqltext
 from harmonia.sources import tables
-from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
+from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING, SOURCE_SCHEMAS, type_name
 
 
 def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -50,6 +50,11 @@ def value_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return compare.value_overlap(spark, *_sources(spark, folder))
 
 
+def match_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of A and B correspond, judged by how their values are distributed."""
+    return compare.match_columns(spark, *_sources(spark, folder))
+
+
 # DuckDB SQL stating what the jobs above return, over the tables registered as views.
 
 SCHEMA_DIFF_SQL = f"""
@@ -142,3 +147,29 @@ def _overlap_sql(column: str) -> str:
 
 
 VALUE_OVERLAP_SQL = "\nUNION ALL\n".join(_overlap_sql(c) for c in _SAME_TYPE)
+
+_NUMBERS = {s: [f.name for f in schema.fields if type_name(f.dataType) != "string"] for s, schema in SOURCE_SCHEMAS.items()}
+
+
+def _shares(source: str) -> str:
+    """Each value of each column as (kind, value) with its share of the non-null rows."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS c, {c in _NUMBERS[source]} AS number, CAST({v} AS VARCHAR) AS v, "
+        f"count(*) / CAST((SELECT count({sqltext.ident(c)}) FROM {source}) AS DOUBLE) AS share "
+        f"FROM {source} WHERE {sqltext.ident(c)} IS NOT NULL GROUP BY {v}"
+        for c in SOURCE_SCHEMAS[source].names
+        for v in [f"CAST({sqltext.ident(c)} AS DOUBLE) + 0.0" if c in _NUMBERS[source] else sqltext.ident(c)]
+    )
+
+
+MATCH_COLUMNS_SQL = f"""
+WITH a AS ({_shares(HOTEL_BOOKING)}),
+b AS ({_shares(CUSTOMER_RESERVATIONS)}),
+shared AS (SELECT a.c AS ca, b.c AS cb, sum(least(a.share, b.share)) AS overlap
+           FROM a JOIN b ON a.number = b.number AND a.v = b.v GROUP BY a.c, b.c),
+pairs AS (SELECT x."column" AS column_a, y."column" AS column_b, coalesce(s.overlap, 0) AS overlap
+          FROM ({sqltext.COLUMNS}) x JOIN ({sqltext.COLUMNS}) y ON x.source = '{HOTEL_BOOKING}' AND y.source = '{CUSTOMER_RESERVATIONS}'
+          LEFT JOIN shared s ON s.ca = x."column" AND s.cb = y."column")
+SELECT *, overlap > 0 AND overlap >= greatest(max(overlap) OVER (PARTITION BY column_a), max(overlap) OVER (PARTITION BY column_b)) - 1e-12 AS proposed
+FROM pairs
+"""

@@ -446,3 +446,7 @@ STREAM_NULL_PROFILE_SQL = (
     + "\nUNION ALL\n"
     + _stream_null_sql(CUSTOMER_RESERVATIONS, "parsed_b")
 )
+
+STREAM_DISTINCT_PROFILE_SQL = (
+    f"SELECT source, \"column\", row_count, distinct_count, uniqueness_pct FROM ({PROFILE_EXTRACTS_SQL}) WHERE row_count > 0"
+)

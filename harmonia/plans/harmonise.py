@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import date_of
-from harmonia.operators import clean, merge, profile
+from harmonia.operators import clean, keys, merge, profile
 from harmonia.plans import sqltext
 from harmonia.sources import csv_files, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
@@ -90,6 +90,16 @@ def null_profile_merged(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every pair of columns of each cleaned source, how many rows keep the first from
+    determining the second, so that a merge may drop what another column tells."""
+    cleaned = {
+        HOTEL_BOOKING: cleaned_hotel_booking(spark, folder, strict=False),
+        CUSTOMER_RESERVATIONS: cleaned_customer_reservations(spark, folder),
+    }
+    return profile.union_all(keys.dependencies(df).select(F.lit(s).alias("source"), "*") for s, df in cleaned.items())
+
+
 def profile_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Type, nulls and exact distinct values per merged column."""
     prof = profile.column_profile(spark, {"merged": merged_bookings(spark, folder)})
@@ -472,3 +482,19 @@ PROFILE_CLEANED_SQL = (
     )
     + "\n)"
 )
+
+_CLEANED_COLUMNS = {
+    "clean_a": (HOTEL_BOOKING, "hotel lead_time arrival_year arrival_month arrival_date_week_number stays_in_weekend_nights stays_in_week_nights market_segment_type country avg_price_per_room email is_canceled arrival_day arrival_date"),
+    "clean_b": (CUSTOMER_RESERVATIONS, "Booking_ID stays_in_weekend_nights stays_in_week_nights lead_time arrival_year arrival_month arrival_date market_segment_type avg_price_per_room is_canceled arrival_day"),
+}
+_PAIRS = "\nUNION ALL\n".join(
+    f"SELECT '{source}' AS source, '{x}' AS determinant, '{y}' AS dependent, coalesce(sum(n - most), 0) AS exceptions, "
+    f"{sqltext.pct('sum(n - most)', 'sum(n)')} AS exception_pct, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS shared_rows "
+    f"FROM (SELECT {x}, sum(n) AS n, max(n) AS most FROM (SELECT {x}, {y}, count(*) AS n FROM {view} GROUP BY {x}, {y}) GROUP BY {x})"
+    for view, (source, columns) in _CLEANED_COLUMNS.items()
+    for x in columns.split()
+    for y in columns.split()
+    if x != y
+)
+
+COLUMN_DEPENDENCIES_SQL = f"WITH {sqltext.CLEANED}\n{_PAIRS}"

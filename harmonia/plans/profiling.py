@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.operators import compare, profile, quality
+from harmonia.operators import compare, keys, profile, quality
 from harmonia.plans import sqltext
 from harmonia.sources import tables
 from harmonia.sources.schemas import (
@@ -74,6 +74,11 @@ def key_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return profile.key_candidates(spark, booking_sources(spark, folder))
 
 
+def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smallest combination of columns that identifies the distinct rows of a source."""
+    return keys.composite_keys(spark, booking_sources(spark, folder))
+
+
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that repeat another row exactly, per source."""
     return quality.duplicate_rows(booking_sources(spark, folder))

@@ -45,3 +45,11 @@ def stream_distinct_emails_approx(spark: SparkSession, folder: str) -> DataFrame
     """Rows and approximate distinct guest emails of hotel_booking extracts per landing day."""
     out = _run(spark, folder, (landing.EMAIL_SKETCHES,), "stream_emails")
     return landing.email_days(spark, out)
+
+
+def stream_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values and uniqueness per column of both sources, kept up to date as
+    files land."""
+    out = _run(spark, folder, (landing.NULL_COUNTS, landing.VALUES), "stream_distinct")
+    landing.run_distinct_stream(spark, out, f"{out}/distinct-checkpoint").awaitTermination()
+    return landing.distinct_profile(spark, out)

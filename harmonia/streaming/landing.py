@@ -21,6 +21,10 @@ may land over several files and in any order: data lines of a file whose header
 landed yet are carried forward in a small pending table, written by every batch and read
 by the next, until a delivery of that file is chosen.
 
+Exact distinct counts take a second stream: each batch leaves its distinct values, and
+:func:`run_distinct_stream` keeps those it has not seen before. Spark's state store remembers
+them by value, so no batch reads earlier values again.
+
 Aggregated outputs keep per-batch partial results (counts, HyperLogLog sketches) that are
 merged when read, so the state survives restarts and never needs the raw rows again.
 """
@@ -37,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from harmonia.functions import codes as code_fns
 from harmonia.functions.dates import utc_day
 from harmonia.operators import clean, merge
-from harmonia.operators.profile import union_all
+from harmonia.operators.profile import percent, union_all, value_rows
 from harmonia.sources import extracts
 from harmonia.sources.schemas import (
     CUSTOMER_RESERVATIONS,
@@ -50,9 +54,11 @@ MERGED = "merged"
 QUARANTINE = "quarantine"
 NULL_COUNTS = "null_counts"
 EMAIL_SKETCHES = "email_sketches"
+VALUES = "values"
+DISTINCT = "distinct_values"
 FILES = "files"
 PENDING = "pending"
-OUTPUTS = (MERGED, QUARANTINE, NULL_COUNTS, EMAIL_SKETCHES)
+OUTPUTS = (MERGED, QUARANTINE, NULL_COUNTS, EMAIL_SKETCHES, VALUES)
 
 # HyperLogLog sketch size (log2 of buckets): about 1.6 % relative error.
 SKETCH_LG_K = 12
@@ -189,6 +195,11 @@ class LandingBatchWriter:
             self._write(NULL_COUNTS, batch_id, _null_counts(parsed))
         if EMAIL_SKETCHES in self.outputs:
             self._write(EMAIL_SKETCHES, batch_id, _email_sketches(accepted[HOTEL_BOOKING]))
+        if VALUES in self.outputs:
+            parts = (value_rows(df, s, SOURCE_SCHEMAS[s].names) for s, df in accepted.items())
+            # Zero has two signs in floating point, which the state store would tell apart.
+            values = union_all(parts).withColumn("kd", F.col("kd") + F.lit(0.0))
+            self._write(VALUES, batch_id, values.distinct())
 
 
 def _null_counts(parsed: dict[str, DataFrame]) -> DataFrame:
@@ -243,6 +254,22 @@ def run_landing_stream(
     return stream.start()
 
 
+def run_distinct_stream(spark: SparkSession, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Add the values that the landing stream has left since the last run, each value once."""
+    values = spark.readStream.schema("source string, column string, ks string, kl bigint, kd double")
+    new = values.parquet(f"{out_dir.rstrip('/')}/{VALUES}/*").dropDuplicates()
+    sink = new.writeStream.format("parquet").option("path", f"{out_dir.rstrip('/')}/{DISTINCT}")
+    return sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def distinct_profile(spark: SparkSession, out_dir: str) -> DataFrame:
+    """source, column, row_count, distinct_count, uniqueness_pct of all accepted rows so far."""
+    found = spark.read.parquet(f"{out_dir.rstrip('/')}/{DISTINCT}").groupBy("source", "column").agg(F.count(F.lit(1)).alias("distinct_count"))
+    counted = null_profile(spark, out_dir).where(F.col("row_count") > 0).join(found, ["source", "column"])
+    share = percent(F.col("distinct_count"), F.col("row_count"))
+    return counted.select("source", "column", "row_count", "distinct_count", share.alias("uniqueness_pct"))
+
+
 def merged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged booking rows appended so far (merge columns plus file_name, line_no)."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{MERGED}").drop("batch_id")

@@ -78,6 +78,9 @@ CASES = {
     "extract_schema_drift": (discovery.extract_schema_drift, discovery.EXTRACT_SCHEMA_DRIFT_SQL),
     "reservation_status_changes": (extracts.reservation_status_changes, extracts.RESERVATION_STATUS_CHANGES_SQL),
     "stream_merge_extracts": (streams.stream_merge_extracts, extracts.STREAM_MERGE_EXTRACTS_SQL),
+    "stream_distinct_profile": (streams.stream_distinct_profile, extracts.STREAM_DISTINCT_PROFILE_SQL),
+    "match_columns": (comparison.match_columns, comparison.MATCH_COLUMNS_SQL),
+    "column_dependencies": (harmonise.column_dependencies, harmonise.COLUMN_DEPENDENCIES_SQL),
     "stream_null_profile": (streams.stream_null_profile, extracts.STREAM_NULL_PROFILE_SQL),
 }
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harmonia.functions.dates import utc_day
+from harmonia.plans import extracts as extract_jobs
 from harmonia.plans import harmonise, streams
 from harmonia.sources import extracts, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, HOTEL_BOOKING
@@ -138,3 +139,24 @@ def test_a_rerun_batch_replaces_what_a_stopped_one_left(spark, small, scratch_di
     landing.LandingBatchWriter(spark, f"{scratch_dir}/out", (landing.MERGED,), code_map)(lines, 0)
     got = landing.merged_rows(spark, f"{scratch_dir}/out").select(*want.columns)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_exact_distinct_counts_survive_restarts_and_repeats(spark, small, scratch_dir):
+    lines = tables.extract_lines(spark, small)
+    days = sorted({r[0] for r in lines.select(utc_day(F.col("landed_at"))).distinct().collect()})
+    landing_dir, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+
+    def run():
+        outputs = (landing.NULL_COUNTS, landing.VALUES)
+        landing.run_landing_stream(spark, landing_dir, out, f"{scratch_dir}/ckpt", outputs).awaitTermination()
+        landing.run_distinct_stream(spark, out, f"{scratch_dir}/distinct-ckpt").awaitTermination()
+        return {tuple(r) for r in landing.distinct_profile(spark, out).collect()}
+
+    _land(lines, landing_dir, days[: len(days) // 2])
+    half = run()
+    assert run() == half  # a restart without new files
+    _land(lines, landing_dir, days[len(days) // 2 :])
+    again = lines.where(utc_day(F.col("landed_at")) == days[0]).withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 9 DAYS"))
+    again.coalesce(1).write.mode("append").parquet(landing_dir)
+    columns = ("source", "column", "row_count", "distinct_count", "uniqueness_pct")
+    assert run() == {tuple(r) for r in extract_jobs.profile_extracts(spark, small).select(*columns).collect()} != half
