@@ -37,6 +37,13 @@ def rows_of(records) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in records)
 
 
+def _close(some: Counter, others: Counter) -> bool:
+    """Whether rows differ only in the last digits of floating-point sums."""
+    same = lambda a, b: math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+    pairs = zip(sorted(some.elements(), key=str), sorted(others.elements(), key=str))
+    return some.total() == others.total() and all(all(map(same, a, b)) for a, b in pairs)
+
+
 def assert_same(spark_df, sql: str, folder: str) -> None:
     con = duck(folder)
     rel = con.execute(sql)
@@ -45,7 +52,7 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in duck_cols]
     got = rows_of(tuple(r) for r in spark_df.collect())
     want = rows_of(duck_rows)
-    if got != want:
+    if got != want and not _close(got - want, want - got):
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]
         raise AssertionError(f"rows differ; missing {missing}; unexpected {extra}")

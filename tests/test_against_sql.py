@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from harmonia.plans import comparison, discovery, extracts, harmonise, merged_table, profiling, streams
+from harmonia.plans import comparison, discovery, extracts, harmonise, merged_table, profiling, reports, streams
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 STRICT = {
     "clean_hotel_booking", "merge_bookings", "null_profile_merged", "profile_merged",
     "merged_source_coverage", "merge_reconciliation", "cancel_share_by_source",
-    "arrival_coverage", "assemble_date_strict", "profile_cleaned",
+    "arrival_coverage", "assemble_date_strict", "profile_cleaned", "guest_summary", "monthly_booking_report",
 }
 
 CASES = {
@@ -81,6 +81,10 @@ CASES = {
     "stream_distinct_profile": (streams.stream_distinct_profile, extracts.STREAM_DISTINCT_PROFILE_SQL),
     "match_columns": (comparison.match_columns, comparison.MATCH_COLUMNS_SQL),
     "column_dependencies": (harmonise.column_dependencies, harmonise.COLUMN_DEPENDENCIES_SQL),
+    "guest_summary": (reports.guest_summary, reports.GUEST_SUMMARY_SQL),
+    "monthly_booking_report": (reports.monthly_booking_report, reports.MONTHLY_BOOKING_REPORT_SQL),
+    "nightly_occupancy": (reports.nightly_occupancy, reports.NIGHTLY_OCCUPANCY_SQL),
+    "numeric_summary": (reports.numeric_summary, reports.NUMERIC_SUMMARY_SQL),
     "stream_null_profile": (streams.stream_null_profile, extracts.STREAM_NULL_PROFILE_SQL),
 }
 
