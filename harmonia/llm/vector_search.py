@@ -7,7 +7,7 @@ bound falls below the k-th score found. Every query first searches one shard; th
 from there is then shared with all other shards, which start from it and skip most nodes.
 
 Vectors that are null, empty, or hold null or non-finite components take no part; vectors of
-different length are never compared. Of equal vectors only the k + 1 smallest ids can be
+different length are never compared. Scores are exact as long as they fit 64 bits. Of equal vectors only the k + 1 smallest ids can be
 among a result, so only these are kept. Ties go to the smaller id.
 """
 
@@ -33,7 +33,8 @@ def fixed_point(vector: Column, scale: int = 1024) -> Column:
 
 class BallTree:
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.ids = vectors.copy(), ids.copy()
+        self.ids, self.largest = ids.copy(), float(np.abs(vectors).max(initial=0))
+        self.vectors, place = vectors.astype(np.float64), np.arange(len(ids))
         self.nodes: list[tuple[np.ndarray, float, int, int, int, int]] = []  # centre, radius, rows from, to, children
         waiting = [(0, len(ids), None, 0)]
         while waiting:
@@ -50,13 +51,20 @@ class BallTree:
                 other = own[((own - one) ** 2).sum(1).argmax()]
                 order = np.argsort(own @ (other - one), kind="stable")
                 self.vectors[start:end], self.ids[start:end] = own[order], self.ids[start:end][order]
+                place[start:end] = place[start:end][order]
                 middle = (start + end) // 2
                 waiting += [(start, middle, node, 0), (middle, end, node, 1)]
+        self.whole = vectors[place]
 
     def search(self, query: np.ndarray, own: int, k: int, least: float) -> list[tuple[int, int]]:
         """The k best (score, -id) of at least ``least``, without the query's own id."""
-        length = float(np.sqrt(query @ query))
-        bound = lambda n: float(self.nodes[n][0] @ query) + self.nodes[n][1] * length * (1 + 1e-9) + 1e-6
+        near = query.astype(np.float64)
+        length = float(np.sqrt(near @ near))
+        # Doubles hold every sum of products below 2^53 exactly and are faster than whole numbers.
+        exact = len(query) * self.largest * float(np.abs(near).max()) < 2**53
+        rows, asked = (self.vectors, near) if exact else (self.whole, query)
+        slack = 1e-11 * len(query) ** 0.5 * self.largest * length + 1e-6
+        bound = lambda n: float(self.nodes[n][0] @ near) + self.nodes[n][1] * length * (1 + 1e-9) + slack
         best: list[tuple[int, int]] = []
         queue = [(-bound(0), 0)]
         while queue and -queue[0][0] >= least:
@@ -67,7 +75,7 @@ class BallTree:
                     if (b := bound(child)) >= least:
                         heapq.heappush(queue, (-b, child))
                 continue
-            scores = self.vectors[start:end] @ query
+            scores = rows[start:end] @ asked
             for i in np.flatnonzero(scores >= least):
                 if (vec := int(self.ids[start + i])) != own:
                     found = (int(scores[i]), -vec)
@@ -82,7 +90,7 @@ class BallTree:
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks])
-    return flat.reshape(len(column), -1).astype(np.float64)
+    return flat.reshape(len(column), -1)
 
 
 def top_k(
