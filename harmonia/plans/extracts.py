@@ -59,9 +59,9 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("__n") == 1)
         .drop("__n")
     )
-    body = extracts.data_lines(lines, first.drop("deliveries"))
     parsed = profile.union_all(
-        extracts.parse_source(body, s).select("file_name", "reason") for s in SOURCE_SCHEMAS
+        extracts.parse_source(extracts.data_lines(lines.where(F.col("source") == s), first.drop("deliveries")), s).select("file_name", "reason")
+        for s in SOURCE_SCHEMAS
     )
     counts = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -239,9 +239,9 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     with the files they came from: delivery quality over time."""
     lines = tables.extract_lines(spark, folder)
     headers = extracts.earliest_deliveries(extracts.delivery_headers(lines))
-    body = extracts.data_lines(lines, headers.unionByName(extracts.headerless_deliveries(lines)))
+    headers = headers.unionByName(extracts.headerless_deliveries(lines))
     rejected = profile.union_all(
-        extracts.parse_source(body, s).where(F.col("reason").isNotNull()).select(
+        extracts.parse_source(extracts.data_lines(lines.where(F.col("source") == s), headers), s).where(F.col("reason").isNotNull()).select(
             "source", "reason", "file_name", "landed_at"
         )
         for s in SOURCE_SCHEMAS

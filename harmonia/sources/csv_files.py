@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from harmonia.functions.inference import date_counts, found_type, type_counts
 
-# Stands in for a quoted empty field while reading; mapped back to "" right after.
-_EMPTY_MARK = "\u0000"
+# Stands in for a quoted empty field while reading; mapped back to "" right after. U+FFFF is no
+# character, so no text holds it.
+_EMPTY_MARK = "\u0000\uffff"
 
 _COMMON = {
     "header": "true",

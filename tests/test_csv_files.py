@@ -17,6 +17,7 @@ def test_round_trip_keeps_odd_values(spark, scratch_dir):
         ("", None, None, None, "", None, None, None, None, "  ", None, -0.0, ""),
         ("a\nb", 0, 1, 2022, "May ", 1, 1, 1, 1, "Wéb", "ÄÖÜ", 1e-7, "x" * 600),
         ('say ""hi""', 0, 1, 2022, "\tMay", 1, 1, 1, 1, "NA", "NULL", 123456789.125, "ñ@ex.example "),
+        ("\u0000", 0, 1, 2022, "\u0000 ", 1, 1, 1, 1, " ", '"', 2.5, ","),
         ("same", 0, 1, 2022, "May", 1, 1, 1, 1, "Web", "nan", 2.5, "same"),
         ("same", 0, 1, 2022, "May", 1, 1, 1, 1, "Web", "nan", 2.5, "same"),
     ]
