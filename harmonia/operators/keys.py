@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from harmonia.operators.profile import literal_rows, percent
 from harmonia.sources.tables import stored_once
 
-# Findings taken from each failed set. More make fewer further tries; the result is the same.
-PAIRS = 2000
+# Findings taken from each failed set, at most so many from each of so many parts of its groups.
+# More make fewer further tries; the result is the same.
+PAIRS, PARTS = 100, 20
 
 
 def open_sets(sets: set[int], no_key: int, width: int) -> set[int]:
@@ -42,7 +43,7 @@ def equal_pairs(rows: DataFrame, names: list[str], sets: list[int]) -> dict[int,
     """For each set in which some rows agree: all columns in which such rows agree, as bits."""
     columns, numbers = grouping(sets, names)
     groups = rows.groupingSets(columns, *names).agg(F.grouping_id().alias("g"), F.min("__id").alias("a"), F.max("__id").alias("b"))
-    first = F.row_number().over(Window.partitionBy("g").orderBy("a"))
+    first = F.row_number().over(Window.partitionBy("g", F.col("a") % PARTS).orderBy("a"))
     pairs = stored_once(groups.where("a < b").select("g", "a", "b").withColumn("n", first).where(F.col("n") <= PAIRS), "equal-pairs")
     one = pairs.join(rows.withColumnRenamed("__id", "a"), "a")
     other = rows.select(F.col("__id").alias("b"), *[F.col(c).alias(f"__{c}") for c in names])
