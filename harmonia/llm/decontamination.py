@@ -5,9 +5,10 @@ window). A document word inside any occurrence of a window is hit.
 
 Any window of n words covers one whole block of (n + 1) // 2 words among the blocks that
 start at multiples of that length. So a document is first looked up block by block, not
-word by word, in the hash set of all such word groups of the benchmark; only around
-matching blocks are the full windows compared. The set is broadcast when the planner finds
-it small, and joined by key otherwise; document texts are never shuffled.
+word by word, in the hash set of all such word groups of the benchmark. Only the documents
+with matching blocks are read again, and only around these blocks are the full windows
+compared. The set is broadcast when the planner finds it small, and joined by key otherwise;
+the rows that meet it hold a place and a hash, no words.
 
 Null, empty and wordless texts have no words, so documents of that kind are clean and items
 of that kind match nothing. Repeated items each count as an item. Other columns of both
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.llm.licenses import joined_words, word_count
+from harmonia.llm.shared import stored
 
 WINDOW_WORDS = 10
 
@@ -32,17 +34,34 @@ def word_group(words: str, start: Column, size: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, size: int, item: str, text: str) -> DataFrame:
-    """(item, width, window): the distinct windows of every item as arrays of words."""
+    """(item, width, window): the distinct windows of every item, their words joined by spaces."""
     words = benchmark.select(F.col(item).alias("item"), joined_words(F.col(text)).alias("t")).where("t != ''")
     return (
         words.select("item", F.split("t", " ").alias("w"))
         .withColumn("width", F.least(F.size("w"), F.lit(size)))
-        .select("item", "width", "w", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("width") + 1)).alias("i"))
-        .select("item", "width", F.slice("w", F.col("i"), F.col("width")).alias("window"))
+        .select("item", "width", "w", F.explode(F.sequence(F.lit(0), F.size("w") - F.col("width"))).alias("start"))
+        .select("item", "width", words_from("w", F.col("start"), F.col("width")).alias("window"))
         .distinct()
     )
 
 
+def words_from(words: str, start: Column, size: Column) -> Column:
+    """``size`` words from ``start`` on, joined by spaces."""
+    return F.array_join(F.slice(words, start + 1, size), " ")
+
+
+def matching_blocks(documents: DataFrame, windows: DataFrame, width: int, key: str, text: str) -> DataFrame:
+    """(key, blocks): the documents that share a block of words with a window of ``width``
+    words, and where these blocks begin."""
+    half = (width + 1) // 2
+    own = windows.select(F.split("window", " ").alias("w"))
+    groups = own.select(F.explode(F.array(*[word_group("w", F.lit(i), half) for i in range(width - half + 1)])).alias("group")).distinct()
+    words = documents.select(F.col(key), F.split(joined_words(F.col(text)), " ").alias("words"))
+    blocks = words.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(half))).alias("at"))
+    found = blocks.select(key, "at", word_group("words", F.col("at"), half).alias("group")).join(groups, "group")
+    return found.groupBy(key).agg(F.collect_set("at").alias("blocks"))
+
+
 def benchmark_hits(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -56,33 +75,23 @@ def benchmark_hits(
     its first word counted from 0."""
     windows = benchmark_windows(benchmark, size, item, item_text)
     widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most ``size`` of them
-    words = documents.select(F.col(key), F.split(joined_words(F.col(text)), " ").alias("words"))
-    hits = None
+    no_key = F.lit(None).cast(documents.schema[key].dataType).alias(key)
+    hits = windows.where("false").select(no_key, F.lit(0).cast("long").alias("start"), F.lit(0).alias("width"), "item")
     for width in widths:
-        half = (width + 1) // 2
         own = windows.where(F.col("width") == width)
-        groups = own.select(
-            F.explode(F.array(*[word_group("window", F.lit(i), half) for i in range(width - half + 1)])).alias("group")
-        ).distinct()
-        near = (
-            words.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(half))).alias("at"))
-            .withColumn("group", word_group("words", F.col("at"), half))
-            .join(groups, "group")
+        # Stored, so that the planner knows how few documents are left to read again.
+        near = stored(matching_blocks(documents, own, width, key, text), "blocks")
+        words = documents.select(key, F.col(text).alias("own_text")).join(near, key)
+        # Windows that cover a block begin up to half a window before it; each window is
+        # looked up from the first whole block it covers.
+        starts = words.select(key, F.split(joined_words(F.col("own_text")), " ").alias("words"), F.explode("blocks").alias("at")).select(
+            key, "words", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - (width + 1) // 2 + 1), F.col("at"))).alias("start")
         )
-        # Windows that cover the block begin up to width - half words before it; each window
-        # is looked up from the first whole block it covers.
-        starts = near.select(
-            key, "words", "at",
-            F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - half + 1), F.col("at"))).alias("start"),
-        ).withColumn("hash", word_group("words", F.col("start"), width))
-        found = (
-            starts.join(own.select("item", "window", word_group("window", F.lit(0), width).alias("hash")), "hash")
-            .where(F.slice("words", F.col("start") + 1, width) == F.col("window"))
-            .select(key, F.col("start").cast("long"), F.lit(width).alias("width"), "item")
+        whole = starts.where(F.col("start") + width <= F.size("words"))
+        found = whole.select(key, F.col("start").cast("long"), words_from("words", F.col("start"), F.lit(width)).alias("window")).join(
+            own.select("item", "window"), "window"
         )
-        hits = found if hits is None else hits.unionAll(found)
-    if hits is None:
-        hits = words.select(key, F.lit(0).cast("long").alias("start"), F.lit(0).alias("width"), F.lit(None).cast("long").alias("item")).where("false")
+        hits = hits.unionAll(found.select(key, "start", F.lit(width).alias("width"), "item"))
     return hits
 
 
@@ -113,7 +122,7 @@ def decontamination_report(
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    hit = benchmark_hits(documents, benchmark, size, key).select(key).distinct()
+    hit = stored(benchmark_hits(documents, benchmark, size, key).select(key).distinct(), "hits")
     return documents.join(hit, key, "left_anti").select(documents.columns)
 
 

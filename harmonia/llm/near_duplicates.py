@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.llm.shared import UPPER_BYTES, mixed, packed, stored, unpacked
+from harmonia.llm.shared import UPPER_BYTES, mixed, packed, stored, unpacked, with_leaders
 
 CHUNK = 1 << 21  # bytes of text that numpy handles at once
 BASE = 0x9E3779B97F4A7C15
@@ -251,9 +251,7 @@ def near_duplicates(
     """
     signed = stored(signatures(documents, key, text, shingle, halves, rows), "signatures")
     full = signed.where("n > 0")
-    alike = ["n", "set_a", "set_b"]
-    first = full.groupBy(*alike).agg(F.min("id").alias("class"))
-    classes = full.join(first, alike).select("id", "class", "n", "halves")
+    classes = with_leaders(full, ["n", "set_a", "set_b"]).withColumnRenamed("leader", "class")
     classes = stored(classes.select("id", "class", "n", F.when(F.col("id") == F.col("class"), F.col("halves")).alias("halves")), "classes")
     leaders = classes.where("id = class")
     families = stored(components(candidate_links(leaders, halves)).join(leaders.select("id", "n"), "id"), "families")

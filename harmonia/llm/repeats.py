@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from harmonia.llm.near_duplicates import BASE, BYTE_VALUES, SPACE, powers
-from harmonia.llm.shared import mixed, packed, stored, unpacked
+from harmonia.llm.shared import mixed, packed, stored, unpacked, with_leaders
 
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_LENGTH, BYTE_GRAM, BYTE_CORE = 400, 160, 369
@@ -249,12 +249,11 @@ def without_repeats(documents: DataFrame, words: bool, length: int, gram: int, c
     """
     texts = stored(described(documents, words, length, gram), "described")
     same = ["n", "same_a", "same_b"]
-    classes = texts.groupBy(*same).agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
-    placed = texts.select("id", *same, "whole_sha256").join(classes, same)
+    placed = stored(with_leaders(texts.select("id", *same, "whole_sha256"), same).drop("same_a", "same_b"), "placed")
     whole = placed.select(
         "id", "n", "whole_sha256", ((F.col("n") >= length) & (F.col("copies") > 1) & (F.lit(all_copies) | (F.col("id") != F.col("leader")))).alias("copy")
     )
-    leaders = texts.join(classes.select(F.col("leader").alias("id")), "id", "left_semi")
+    leaders = texts.join(placed.where("id != leader").select("id"), "id", "left_anti")
     chosen = stored(shared_names(leaders.where(F.size("names") > 0)), "names")
     long = documents.where(F.octet_length("text") >= length)
     cut = cuts(packed(long).join(chosen.hint("merge"), "id"), texts.agg(F.sum("n")).first()[0] or 0)

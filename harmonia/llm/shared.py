@@ -42,6 +42,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_leaders(rows: DataFrame, same: list[str]) -> DataFrame:
+    """``rows`` with ``leader``, the smallest id among the rows equal in ``same``, and
+    ``copies``, their number.
+
+    A group of copies may hold a third of all rows. Fewer than a thousand groups can each hold
+    over a thousandth of all copies; these are broadcast, and their rows are dealt evenly over
+    the tasks of the join that finds the other groups.
+    """
+    groups = stored(rows.groupBy(*same).agg(F.min("id").alias("leader"), F.count("*").alias("copies")).where("copies > 1"), "copies")
+    bound = (groups.agg(F.sum("copies")).first()[0] or 0) / 1000
+    large = groups.where(F.col("copies") > bound).withColumnsRenamed({"leader": "large_leader", "copies": "large_copies"})
+    small = groups.where(F.col("copies") <= bound).withColumn("deal", F.lit(0).cast("long"))
+    dealt = rows.join(F.broadcast(large), same, "left").withColumn("deal", F.when(F.col("large_leader").isNull(), 0).otherwise(F.xxhash64("id")))
+    return dealt.join(small, [*same, "deal"], "left").select(
+        *rows.columns,
+        F.coalesce("large_leader", "leader", "id").alias("leader"),
+        F.coalesce("large_copies", "copies", F.lit(1)).alias("copies"),
+    )
+
+
 def lower_ascii(text):
     """Lower-case A to Z and nothing else. ``lower`` does just that for pure ASCII text,
     and fast; other text goes through a character map."""
