@@ -16,7 +16,7 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,7 +30,11 @@ AUTOMATON_PHRASES = 200_000  # about 100 MB
 END = chr(256)
 
 
-def recurring_phrases(candidates: DataFrame, length: int, gram: int) -> DataFrame:
+def shard_of(id: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(id), F.lit(shards))
+
+
+def recurring_phrases(candidates: DataFrame, shards: int, length: int, gram: int) -> DataFrame:
     """(shard, id, start, stays): where each phrase that occurs more than once begins first in
     every shard that holds it, and whether that is its first occurrence of all."""
 
@@ -43,8 +47,8 @@ def recurring_phrases(candidates: DataFrame, length: int, gram: int) -> DataFram
     found = per_text(candidates, "shard long, id long, start int, phrase long", work)
     local = found.groupBy("phrase", "shard").agg(F.min(F.struct("id", "start")).alias("at"), F.count("*").alias("n"))
     everywhere = Window.partitionBy("phrase")
-    counted = local.select("shard", "at", F.sum("n").over(everywhere).alias("n"), F.min("at").over(everywhere).alias("first"))
-    return counted.where("n > 1").select("shard", "at.id", "at.start", (F.col("at") == F.col("first")).alias("stays"))
+    counted = local.select("at", F.sum("n").over(everywhere).alias("n"), F.min("at").over(everywhere).alias("first"))
+    return counted.where("n > 1").select(shard_of("at.id", shards).alias("shard"), "at.id", "at.start", (F.col("at") == F.col("first")).alias("stays"))
 
 
 def occurrences(text: str, phrases: list[str]) -> np.ndarray:
@@ -78,7 +82,7 @@ def repeats_in_shard(line: str, hashes: np.ndarray, known: np.ndarray, length: i
 def phrase_cuts(candidates: DataFrame, total: int, length: int, gram: int) -> DataFrame:
     """``CUT`` of every candidate text: all recurring phrases go but their first occurrences."""
     shards = total // SHARD_WORDS + 1
-    texts = stored(candidates.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))), "shards")
+    texts = stored(candidates.withColumn("shard", shard_of("id", shards)), "shards")
     arrow = to_arrow_schema(StructType.fromDDL(CUT))
 
     def cut(texts: pa.Table, recurring: pa.Table) -> pa.Table:
@@ -102,7 +106,7 @@ def phrase_cuts(candidates: DataFrame, total: int, length: int, gram: int) -> Da
                 out[name] += value
         return pa.table(out, schema=arrow)
 
-    recurring = recurring_phrases(texts, length, gram)
+    recurring = recurring_phrases(texts, shards, length, gram)
     return texts.select("shard", "id", "packed").groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(cut, CUT)
 
 
