@@ -7,8 +7,11 @@ and only what shares a bucket with something else goes on:
 1. Every window is named by the smallest hash of the shorter grams inside it. Equal windows
    have equal names, and neighbouring windows mostly share theirs, so a text has few names.
 2. Windows whose name occurs once are unique. The texts of the others are read again.
-3. The remaining windows are told apart by all their units, here by buckets of ever longer
-   strings; the rows that say "this one stays" are all that returns to the texts.
+3. The remaining windows are told apart by all their units. For bytes, buckets are refined by
+   the buckets of later offsets: two names of strings side by side name one of double length,
+   and each refinement starts from the names of the one before. Buckets that hold one place
+   are settled and refined no further; the rows that say "this one stays" are all that returns
+   to the texts.
 
 Equal texts are one class: only its smallest key goes through these steps.
 
@@ -160,54 +163,88 @@ def shared_names(leaders: DataFrame) -> DataFrame:
     return names.join(repeated, "name").groupBy("id").agg(F.collect_list("i").alias("chosen"))
 
 
+def refined(buckets: np.ndarray, ahead: int) -> np.ndarray:
+    """Split buckets by the bucket found ``ahead`` units later: names of strings that much longer."""
+    known = max(0, len(buckets) - ahead)
+    return mixed(buckets[:known] * np.uint64(BASE) + buckets[ahead : ahead + known])
+
+
+def string_buckets(values: np.ndarray, gram: int, size: int) -> tuple[np.ndarray, int]:
+    """Buckets of the longest strings that ``size`` is at most twice as long as, and that length.
+
+    They begin as buckets of ``gram`` units. Every refinement reuses the names of the one before,
+    so the length doubles each time.
+    """
+    buckets = gram_hashes(values, gram)
+    while 2 * gram < size:
+        buckets, gram = refined(buckets, gram), 2 * gram
+    return buckets, gram
+
+
+def runs(chosen: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each row of neighbouring windows with the same ``place``."""
+    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (chosen[1:] != chosen[:-1] + 1)]))
+    return new, np.append(new[1:], len(chosen)) - 1
+
+
 def unique_strings(candidates: DataFrame, length: int, gram: int, core: int) -> DataFrame:
     """(id, start, end): ranges of windows whose bytes occur nowhere else.
 
-    Windows are bucketed again by a string of ``core`` bytes inside them. A piece is a row of
-    neighbouring windows around the same core, with the few bytes before and after it. Only
-    where pieces of one bucket differ are their windows told apart one by one.
+    Windows are bucketed by a string of ``core`` bytes inside them. A piece is a row of
+    neighbouring windows around the same core; its first and its last window cover it, so their
+    buckets tell whether two pieces are equal. A bucket with a single piece is settled. Only the
+    windows of buckets with different pieces are refined once more, by the pair of buckets at
+    their start and further ahead.
     """
 
-    def work(row):
+    def pieces_of(row):
         units = Units(unpacked(row["packed"]), False)
         at = units.windows(length, gram, row["chosen"])
-        hashes = gram_hashes(units.values, core)
-        # The leftmost smallest core of each window: the smallest of a few dozen hashes.
-        best, place = hashes[at], at.copy()
+        buckets, known = string_buckets(units.values, min(gram, core), core)
+        cores = refined(buckets, core - known)
+        whole = refined(cores, length - core)
+        # The leftmost smallest core of each window: the smallest of a few dozen names.
+        best, place = cores[at], at.copy()
         for ahead in range(1, length - core + 1):
-            other = hashes[at + ahead]
+            other = cores[at + ahead]
             less = other < best
             best[less], place[less] = other[less], at[less] + ahead
-        new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)]))
-        last = np.append(new[1:], len(at)) - 1
-        start, end, middle = at[new], at[last], place[new]
-        raw = units.raw.tobytes()
+        new, last = runs(at, place)
         return {
             "id": np.full(len(new), row["id"]),
-            "start": start.astype(np.int32),
-            "end": end.astype(np.int32),
+            "start": at[new].astype(np.int32),
+            "end": at[last].astype(np.int32),
             "core": best[new].view(np.int64),
-            "before": [raw[s:m] for s, m in zip(start.tolist(), middle.tolist())],
-            "after": [raw[m + core : e + length] for m, e in zip(middle.tolist(), end.tolist())],
+            "first": whole[at[new]].view(np.int64),
+            "last": whole[at[last]].view(np.int64),
         }
 
-    pieces = per_text(candidates, "id long, start int, end int, core long, before binary, after binary", work)
-    alike = stored(
-        pieces.groupBy("core", "before", "after").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "end")).alias("first")), "pieces"
-    )
-    buckets = alike.groupBy("core").agg(F.count("*").alias("kinds"))
-    lone = alike.join(buckets.where("kinds = 1"), "core", "left_semi").where("n = 1").select("first.*")
-    windows = (
-        alike.join(buckets.where("kinds > 1"), "core", "left_semi")
-        .withColumn("i", F.explode(F.sequence(F.lit(0), F.expr("first.end - first.start"))))
-        .select(
-            F.expr("xxhash64(core, substring(before, i + 1), substring(after, 1, octet_length(after) - (first.end - first.start) + i))").alias("name"),
-            F.expr("xxhash64(i - octet_length(before), core, substring(after, 1, octet_length(after) - (first.end - first.start) + i), substring(before, i + 1))").alias("name_b"),
-            "n", F.col("first.id").alias("id"), (F.col("first.start") + F.col("i")).alias("start"),
-        )
+    def windows_of(row):
+        buckets, known = string_buckets(Units(unpacked(row["packed"]), False).values, gram, length)
+        start, end = np.array(row["starts"], np.int64), np.array(row["ends"], np.int64)
+        sizes = end - start + 1
+        at = np.arange(sizes.sum()) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
+        return {
+            "here": buckets[at].view(np.int64),
+            "ahead": buckets[at + length - known].view(np.int64),
+            "n": np.repeat(np.array(row["counts"], np.int64), sizes),
+            "id": np.full(len(at), row["id"]),
+            "start": at.astype(np.int32),
+        }
+
+    pieces = per_text(candidates, "id long, start int, end int, core long, first long, last long", pieces_of)
+    kinds = pieces.groupBy("core", "first", "last", (F.col("end") - F.col("start")).alias("size"))
+    alike = stored(kinds.agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "end")).alias("at")), "pieces")
+    # Both sides of the joins are stored, so that Spark can split a core that very many pieces share.
+    shared_cores = stored(alike.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core"), "cores")
+    lone = alike.where("n = 1").join(shared_cores, "core", "left_anti").select("at.*")
+    unsettled = alike.join(shared_cores, "core", "left_semi").groupBy("at.id").agg(
+        F.collect_list("at.start").alias("starts"), F.collect_list("at.end").alias("ends"), F.collect_list("n").alias("counts")
     )
-    single = windows.groupBy("name", "name_b").agg(F.sum("n").alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n = 1")
-    return lone.unionAll(single.select("first.id", "first.start", F.col("first.start").alias("end")))
+    texts = candidates.select("id", "packed").join(unsettled.hint("merge"), "id")
+    windows = per_text(texts, "here long, ahead long, n long, id long, start int", windows_of)
+    single = windows.groupBy("here", "ahead").agg(F.sum("n").alias("n"), F.min(F.struct("id", "start")).alias("at")).where("n = 1")
+    return lone.unionAll(single.select("at.id", "at.start", F.col("at.start").alias("end")))
 
 
 def without_units(units: Units, starts: np.ndarray, length: int) -> dict:
