@@ -9,8 +9,10 @@ root of the minhashes that separate tables would need.
 * Classes that share a table key form families; a family is found by linking each class to
   the smallest of its table, never by listing pairs.
 * Within a family the full sets are compared, and classes at or above the similarity are
-  linked. Families with many shingles are cut into blocks, and each pair of blocks is a task
-  of its own. A task returns a spanning forest of its links, not all of them.
+  linked. A large family may be a loose chain of texts that share little, as boilerplate makes
+  them; there, only classes of one table key are compared, if that is less work.
+* Groups with many shingles are cut into blocks, and each pair of blocks is a task of its own.
+  A task returns a spanning forest of its links, not all of them.
 * Components of these links are the groups; the smallest key of each is kept.
 
 Texts without words have no shingles and are linked with nothing. Texts of fewer words than a
@@ -131,8 +133,8 @@ def signatures(documents: DataFrame, key: str, text: str, size: int, halves: int
     return documents.select(F.col(key).cast("long").alias("id"), text).mapInArrow(run, "id long, n long, set_a long, set_b long, halves array<long>")
 
 
-def candidate_links(classes: DataFrame, halves: int) -> DataFrame:
-    """(a, b): each class with the smallest class of every table key that it shares.
+def table_keys(classes: DataFrame, halves: int) -> DataFrame:
+    """(id, cell): the table keys of each class that others may share.
 
     A shared table key needs a shared half key from both collections, so half keys that occur
     once are dropped before the pairs are formed.
@@ -143,11 +145,34 @@ def candidate_links(classes: DataFrame, halves: int) -> DataFrame:
         F.collect_list(F.when(F.col("i") < halves, F.col("half"))).alias("u"), F.collect_list(F.when(F.col("i") >= halves, F.col("half"))).alias("v")
     )
     pairs = shared.select("id", "v", F.explode("u").alias("u")).select("id", "u", F.explode("v").alias("v"))
-    tables = stored(pairs.select("id", F.xxhash64("u", "v").alias("cell")), "tables")
+    return pairs.select("id", F.xxhash64("u", "v").alias("cell"))
+
+
+def candidate_links(tables: DataFrame) -> DataFrame:
+    """(a, b): each class with the smallest class of every table key that it shares."""
     first = tables.groupBy("cell").agg(F.min("id").alias("b"), F.count("*").alias("c")).where("c > 1").select("cell", "b")
     return tables.join(first, "cell").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
+def comparison_groups(families: DataFrame, tables: DataFrame, large: int) -> DataFrame:
+    """(family, id, n): the groups of classes to compare, from ``families`` (id, component, n).
+
+    A family is one group, or each of its table keys is. Comparing a group costs its shingles
+    times its classes, and copying a text is counted like comparing it with ``large`` others;
+    the cheaper way is taken. Families of fewer classes than that cannot gain from a split.
+    """
+    cost = F.sum("n") * (F.count("*") + large)
+    sized = families.groupBy("component").agg(F.count("*").alias("c"), cost.alias("whole")).where(F.col("c") >= large)
+    members = tables.join(families.join(sized.select("component"), "component", "left_semi"), "id")
+    keys = members.groupBy("component", "cell").agg(F.count("*").alias("c"), cost.alias("cost")).where("c > 1")
+    loose = keys.groupBy("component").agg(F.sum("cost").alias("split")).join(sized, "component").where("split < whole").select("component")
+    loose = stored(loose, "loose")
+    split = members.join(keys.join(loose, "component", "left_semi").select("cell"), "cell")
+    return families.join(loose, "component", "left_anti").select(F.col("component").alias("family"), "id", "n").unionAll(
+        split.select(F.col("cell").alias("family"), "id", "n")
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every node in ``links`` (a, b): the smallest node it can reach.
 
@@ -199,8 +224,8 @@ def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def confirmed_links(families: DataFrame, documents: DataFrame, key: str, text: str, size: int, percent: int, block: int) -> DataFrame:
-    """(a, b): links between classes of one family whose full sets are similar enough."""
+def confirmed_links(groups: DataFrame, documents: DataFrame, key: str, text: str, size: int, percent: int, block: int) -> DataFrame:
+    """(a, b): links between classes of one group (family, id, n) whose full sets are similar enough."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,12 +244,12 @@ def confirmed_links(families: DataFrame, documents: DataFrame, key: str, text: s
         links = forest(group["id"].to_numpy(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    blocks = families.groupBy("component").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
+    blocks = groups.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
     own = F.pmod(F.hash("id"), F.col("blocks"))
-    placed = families.join(blocks, "component").select(F.col("component").alias("family"), "id", "blocks", own.alias("own"))
+    placed = groups.join(blocks, "family").select("family", "id", "blocks", own.alias("own"))
     # Texts meet the keys in a shuffle whatever their number: one plan for every size.
     texts = packed(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))).join(placed.hint("merge"), "id")
-    # A block meets every other block of its family once; a family of one block is one task.
+    # A block meets every other block of its group once; a group of one block is one task.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     spread = texts.withColumn("other", F.explode(others)).select(
         "family", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "packed"
@@ -239,24 +264,28 @@ def near_duplicates(
     text: str = "text",
     shingle: int = 5,
     percent: int = 80,
-    halves: int = 10,
-    rows: int = 3,
+    halves: int = 14,
+    rows: int = 4,
     block: int = 2_000_000,
+    large: int = 100,
 ) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every document.
 
-    With ten half keys of three minhashes on each side, a pair at 80 percent similarity shares
-    no table in 3 of 2,000 cases, one at 85 percent in 3 of 20,000. ``block`` bounds the
-    shingles that one side of a comparison task holds.
+    With 14 half keys of four minhashes on each side, a pair at 80 percent similarity shares no
+    table in 5 of 4,000 cases, one at 85 percent in 7 of 100,000. ``block`` bounds the
+    shingles that one side of a comparison task holds. ``large`` is explained at
+    ``comparison_groups``.
     """
     signed = stored(signatures(documents, key, text, shingle, halves, rows), "signatures")
     full = signed.where("n > 0")
     classes = with_leaders(full, ["n", "set_a", "set_b"]).withColumnRenamed("leader", "class")
     classes = stored(classes.select("id", "class", "n", F.when(F.col("id") == F.col("class"), F.col("halves")).alias("halves")), "classes")
     leaders = classes.where("id = class")
-    families = stored(components(candidate_links(leaders, halves)).join(leaders.select("id", "n"), "id"), "families")
-    groups = components(confirmed_links(families, documents, key, text, shingle, percent, block))
-    found = classes.select("id", "class").join(groups.select(F.col("id").alias("class"), "component"), "class", "left")
+    tables = stored(table_keys(leaders, halves), "tables")
+    families = stored(components(candidate_links(tables)).join(leaders.select("id", "n"), "id"), "families")
+    groups = stored(comparison_groups(families, tables, large), "groups")
+    alike = components(confirmed_links(groups, documents, key, text, shingle, percent, block))
+    found = classes.select("id", "class").join(alike.select(F.col("id").alias("class"), "component"), "class", "left")
     result = signed.select("id", "n").join(found.select("id", F.coalesce("component", "class").alias("component")), "id", "left")
     component = F.coalesce("component", "id")
     return result.select(
