@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from harmonia.functions.inference import date_counts, found_type, type_counts
 
+# A file is read by one task, so its size must not follow the size of what a task wrote.
+FILE_ROWS = 500_000
+
 # Stands in for a quoted empty field while reading; mapped back to "" right after. U+FFFF is no
 # character, so no text holds it.
 _EMPTY_MARK = "\u0000\uffff"
@@ -29,16 +32,17 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write ``df`` as a folder of CSV files, each with a header line. Fails if ``path`` exists,
-    unless it is to be replaced."""
-    df.write.mode("overwrite" if replace else "errorifexists").options(**_COMMON).option("emptyValue", '""').csv(path)
+    """Write ``df`` as a folder of CSV files, each with a header line and at most ``FILE_ROWS``
+    rows. Fails if ``path`` exists, unless it is to be replaced."""
+    writer = df.write.mode("overwrite" if replace else "errorifexists").options(**_COMMON)
+    writer.option("emptyValue", '""').option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema.
 
     Records may span lines (quoted line breaks), so each file is read by one task; the
-    parallelism is the number of files written.
+    parallelism is the number of files written, which grows with the rows.
     """
     raw = (
         spark.read.schema(schema)

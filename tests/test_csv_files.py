@@ -37,6 +37,14 @@ def test_round_trip_of_odd_table(spark, scratch_dir):
     assert back.exceptAll(a).count() == 0 and a.exceptAll(back).count() == 0
 
 
+def test_large_parts_are_written_as_several_files(spark, scratch_dir):
+    # A file is read by one task, so what one task writes must not end up in one file.
+    df = spark.range(csv_files.FILE_ROWS * 2 + 1).coalesce(1)
+    back = csv_files.write_and_read_back(spark, df, os.path.join(scratch_dir, "large"))
+    assert len(back.inputFiles()) == 3
+    assert back.count() == back.distinct().count() == csv_files.FILE_ROWS * 2 + 1
+
+
 def test_inferred_read_and_null_tokens(spark, scratch_dir):
     # Made-up rows with null-like text.
     df = spark.createDataFrame([("NA", 1, 2.5), ("x", 2, None), ("NULL", 3, 1.0)], "s string, i int, d double")
