@@ -42,6 +42,22 @@ def test_minimal_keys_equal_trying_all_sets(spark, seed):
     assert all(r.width == len(r.key_columns.split(",")) for r in got)
 
 
+@pytest.mark.parametrize("seed", [2, 4])
+def test_sets_are_tried_on_parts_of_a_large_table_first(spark, monkeypatch, seed):
+    rows, tried, whole = random_rows(seed), [], keys.equal_pairs
+
+    def pairs(rows, names, sets, parts, seed):
+        tried.append(parts)
+        return whole(rows, names, sets, parts, seed)
+
+    monkeypatch.setattr(keys, "FIRST", 1)
+    monkeypatch.setattr(keys, "equal_pairs", pairs)
+    df = spark.createDataFrame(rows, "a int, `b.c` string, d long, e double, f int")
+    got = keys.composite_keys(spark, {"t": df}).collect()
+    assert {(r.key_columns, r.has_nulls) for r in got} == all_minimal_keys(rows)
+    assert any(parts > 1 for parts in tried)
+
+
 def test_key_search_skips_sets_ruled_out():
     sets = {0b001, 0b010, 0b100}
     assert keys.open_sets(sets, 0b011, 3) == {0b100}
