@@ -9,22 +9,25 @@ A set that is no key mostly shows it early. In a large table, sets are tried on
 then on all rows whose values in the set fall into a small part of all hashes, then on larger
 parts. What passes is tried on all rows, save those that a single column already tells apart.
 
-Dependencies need the sizes of all groups of two columns, which one grouping of the rows gives.
+Dependencies need the sizes of all groups of two columns that hold more than one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harmonia.operators.profile import literal_rows, percent
+from harmonia.operators.profile import literal_rows, percent, sql_name, union_all
 from harmonia.sources.tables import stored_once
 
 # Sets tried together, findings taken from each that fails, and about how many rows are looked at
 # first. Other numbers give the same result; code for many more sets is too long to be compiled.
 TRIED, PAIRS, FIRST = 60, 500, 100_000
 
+# Combinations of values that columns joined to a block may have; another number gives the same result.
+COMBINED = 2000
+
 
 def open_sets(sets: set[int], no_key: int, width: int) -> set[int]:
     """The smallest sets of ``width`` columns (as bits) inside no non-key, after one more non-key.
@@ -35,13 +38,6 @@ def open_sets(sets: set[int], no_key: int, width: int) -> set[int]:
     return kept | {s for s in further if not any(k & s == k for k in kept)}
 
 
-def grouping(sets: list[int], names: list[str]) -> tuple[list[list[str]], dict[int, int]]:
-    """The sets as lists of columns, and by the number that ``grouping_id`` gives them."""
-    last = len(names) - 1
-    number = lambda s: sum(1 << (last - i) for i in range(len(names)) if not s >> i & 1)
-    return [[names[i] for i in range(len(names)) if s >> i & 1] for s in sets], {number(s): s for s in sets}
-
-
 def members(columns: int) -> list[int]:
     return [i for i in range(columns.bit_length()) if columns >> i & 1]
 
@@ -124,40 +120,111 @@ def composite_keys(spark: SparkSession, sources: dict[str, DataFrame]) -> DataFr
     return literal_rows(spark, rows, T.StructType([T.StructField(c, t) for c, t in types.items()]))
 
 
+def value_codes(df: DataFrame) -> DataFrame:
+    """(codes, more): two numbers per column that stand for its value in each row.
+
+    The hash of a single number or date is one to one. Texts can share a hash, so a second one in
+    ``more`` tells them apart; it is 0 for other columns.
+    """
+    named = [(F.col(sql_name(f.name)), isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
+    more = [F.xxhash64(F.lit(1), c) if text else F.lit(0).cast("bigint") for c, text in named]
+    return df.select(F.array(*[F.xxhash64(c) for c, _ in named]).alias("codes"), F.array(*more).alias("more"))
+
+
+def blocks(codes: dict[int, set[int]]) -> list[dict[int, tuple[int, int]]]:
+    """Columns of few values, joined to blocks of at most ``COMBINED`` combinations.
+
+    A block is one number, in which the value with code c is the digit ``c % base`` times ``unit``.
+    Each column comes with its (unit, base); its codes have different digits.
+    """
+    found: list[dict[int, tuple[int, int]]] = []
+    size = unit = 1
+    for i, values in sorted(codes.items(), key=lambda x: len(x[1])):
+        base = len(values) ** 2 // 2 + 1
+        while len({v % base for v in values}) < len(values):
+            base += 1
+        if not found or size * len(values) > COMBINED:
+            found.append({})
+            size = unit = 1
+        found[-1][i] = (unit, base)
+        size, unit = size * len(values), unit * base
+    return found
+
+
+def pair_counts(rows: DataFrame, pairs: list[tuple[int, int]], width: int) -> DataFrame:
+    """pair, a, b, n: rows that hold a in the first and b in the second column of a pair, which is
+    numbered first * width + second."""
+    numbers = ", ".join(str(i * width + j) for i, j in pairs)
+    dealt = rows.selectExpr("codes", f"explode(array({numbers})) AS pair")
+    dealt = dealt.selectExpr("pair", f"codes[pair div {width}] AS a", f"codes[pair % {width}] AS b")
+    return dealt.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def block_pair_counts(rows: DataFrame, codes: dict[int, set[int]], width: int) -> DataFrame:
+    """The same for all pairs of columns of few values: rows are counted by pairs of blocks, and
+    the combinations found are counted by pairs of columns."""
+    found = blocks(codes)
+    numbers = [" + ".join(f"pmod(codes[{i}], {base}L) * {unit}L" for i, (unit, base) in block.items()) for block in found]
+    count = len(found)
+    pairs = [(u, v) for v in range(count) for u in range(v + 1) if u < v or len(found[u]) > 1]
+    whole = pair_counts(rows.selectExpr(f"array({', '.join(numbers)}) AS codes"), pairs, count).withColumnRenamed("pair", "blocks")
+    members = [
+        (u * count + v, i * width + j, *found[u][i], *found[v][j]) for u, v in pairs for i in found[u] for j in found[v] if u < v or i < j
+    ]
+    fields = [T.StructField(c, T.LongType()) for c in ("blocks", "pair", "unit_a", "base_a", "unit_b", "base_b")]
+    each = whole.join(F.broadcast(literal_rows(rows.sparkSession, members, T.StructType(fields))), "blocks")
+    digits = each.selectExpr("CAST(pair AS INT) AS pair", "a div unit_a % base_a AS a", "b div unit_b % base_b AS b", "n")
+    return digits.groupBy("pair", "a", "b").agg(F.sum("n").alias("n"))
+
+
+def pair_gains(counts: DataFrame, width: int) -> DataFrame:
+    """pair, gain: for each value of a determinant its most frequent partner's rows but one, added
+    up. ``pair`` is determinant * width + dependent; partners that occur once gain nothing."""
+    flipped = f"CAST(pair % {width} * {width} + pair div {width} AS INT)"
+    sides = counts.where("n > 1").selectExpr("n", f"inline(array(struct(pair, a AS value), struct({flipped} AS pair, b AS value)))")
+    return sides.groupBy("pair", "value").agg(F.max("n").alias("most")).groupBy("pair").agg(F.sum(F.col("most") - 1).alias("gain"))
+
+
 def dependencies(df: DataFrame) -> DataFrame:
     """determinant, dependent, exceptions, exception_pct, shared_rows for every ordered pair of
     columns: the fewest rows to leave out so that the first determines the second, and the rows
-    whose determinant occurs more than once. Null is a value like any other."""
-    names = [f"c{i}" for i in range(len(df.columns))]
-    pairs = [1 << i | 1 << j for j in range(len(names)) for i in range(j)]
-    columns, numbers = grouping(pairs, names)
-    counts = df.toDF(*names).groupingSets(columns, *names).agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("n"))
-    # The columns grouped by are the bits missing in g; each of the two is the determinant once.
-    used = f"({(1 << len(names)) - 1}L - g)"
-    sides = counts.selectExpr("*", f"explode(array({used} & -{used}, {used} ^ ({used} & -{used}))) AS side")
-    bit = lambda i: 1 << (len(names) - 1 - i)
-    own = sides.selectExpr("g", "side", "n", *[f"IF(side = {bit(i)}, {c}, NULL) AS {c}" for i, c in enumerate(names)])
-    values = own.groupBy("g", "side", *names).agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    found = values.groupBy("g", "side").agg(
-        F.sum(F.col("n") - F.col("most")).alias("exceptions"),
-        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("shared_rows"),
-        F.sum("n").alias("n"),
-    )
-    number = {s: g for g, s in numbers.items()}
+    whose determinant occurs more than once. Null is a value like any other.
+
+    Every value of a determinant keeps at least one row, and more only if a pair of values occurs
+    more than once. So a column of mostly unique values is paired only in the rows whose value recurs.
+    """
+    width, rows = len(df.columns), value_codes(df)
+    single = rows.selectExpr("codes", "more", f"explode(sequence(0, {width - 1})) AS i").selectExpr("i", "codes[i] AS code", "more[i] AS more")
+    values = single.groupBy("i", "code", "more").agg(F.count(F.lit(1)).alias("n"))
+    values = stored_once(values.drop("more"), "column-values")
+    shared = F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("shared")
+    totals = {r.i: r for r in values.groupBy("i").agg(F.count(F.lit(1)).alias("found"), F.sum("n").alias("n"), shared).collect()}
+    sparse = [i for i, r in totals.items() if 2 * r.shared < r.n]
+    few: dict[int, set[int]] = {i: set() for i, r in totals.items() if i not in sparse and r.found <= COMBINED // 2}
+    many = [i for i in totals if i not in sparse and i not in few]
+    if few:
+        for r in values.where(F.col("i").isin(*few)).select("i", "code").collect():  # at most half of COMBINED a column
+            few[r.i].add(r.code)
+    parts = [block_pair_counts(rows, few, width)] if len(few) > 1 else []
+    if pairs := [(i, j) for k, i in enumerate(many) for j in [*few, *many[k + 1 :]]]:
+        parts.append(pair_counts(rows, pairs, width))
+    for k, i in enumerate(sparse):
+        pairs = [(i, j) for j in [*few, *many, *sparse[k + 1 :]]]
+        if totals[i].shared and pairs:
+            again = values.where(f"i = {i} AND n > 1").select("code")
+            some = rows.select("codes", F.col("codes")[i].alias("code")).join(again, "code", "left_semi")
+            parts.append(pair_counts(some, pairs, width))
     labels = [
-        (df.columns[i], df.columns[j], number[1 << i | 1 << j], bit(i))
-        for i in range(len(names))
-        for j in range(len(names))
+        (df.columns[i], df.columns[j], i * width + j, *((totals[i].n, totals[i].n - totals[i].found, totals[i].shared) if totals else (0, 0, 0)))
+        for i in range(width)
+        for j in range(width)
         if i != j
     ]
-    texts, longs = (T.StringType(), T.StringType()), (T.LongType(), T.LongType())
-    fields = [T.StructField(c, t) for c, t in zip(("determinant", "dependent", "g", "side"), texts + longs)]
+    texts, longs = ("determinant", "dependent"), ("pair", "n", "most", "shared_rows")
+    fields = [T.StructField(c, T.StringType()) for c in texts] + [T.StructField(c, T.LongType()) for c in longs]
     named = literal_rows(df.sparkSession, labels, T.StructType(fields))
-    none: Column = F.lit(0).cast("bigint")
-    return named.join(found, ["g", "side"], "left").select(
-        "determinant",
-        "dependent",
-        F.coalesce("exceptions", none).alias("exceptions"),
-        percent(F.col("exceptions"), F.col("n")).alias("exception_pct"),
-        F.coalesce("shared_rows", none).alias("shared_rows"),
+    gains = pair_gains(union_all(parts), width) if parts else df.sparkSession.createDataFrame([], "pair int, gain bigint")
+    exceptions = F.col("most") - F.coalesce("gain", F.lit(0).cast("bigint"))
+    return named.join(gains, "pair", "left").select(
+        "determinant", "dependent", exceptions.alias("exceptions"), percent(exceptions, F.col("n")).alias("exception_pct"), "shared_rows"
     )

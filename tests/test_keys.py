@@ -82,6 +82,30 @@ def test_dependencies_equal_a_check_of_all_pairs(spark, seed):
     assert got == {k: pytest.approx(v) for k, v in want.items()}
 
 
+def test_unique_values_are_paired_with_no_column(spark, monkeypatch):
+    # Pairs that hold a value occurring once tell nothing, and there are as many as rows.
+    paired, whole = [], keys.pair_counts
+
+    def counts(rows, pairs, width):
+        paired.append(whole(rows, pairs, width))
+        return paired[-1]
+
+    monkeypatch.setattr(keys, "pair_counts", counts)
+    df = spark.range(1000).selectExpr("id", "id % 3 AS a", "id % 6 AS b", "concat('x', if(id < 990, id, 990)) AS c")
+    got = {(r.determinant, r.dependent): (r.exceptions, r.shared_rows) for r in keys.dependencies(df).collect()}
+    assert got["id", "a"] == (0, 0) and got["b", "a"] == (0, 1000) and got["a", "b"] == (499, 1000)
+    assert got["c", "b"] == (8, 10) and got["a", "id"] == (997, 1000) and got["a", "c"] == (990, 1000)
+    assert sum(c.count() for c in paired) < 100
+
+
+@pytest.mark.parametrize("combined", [1, 8, 60])
+def test_dependencies_do_not_change_with_the_size_of_blocks(spark, monkeypatch, combined):
+    df = spark.createDataFrame(random_rows(4), "a int, `b.c` string, d long, e double, f int")
+    want = set(keys.dependencies(df).collect())
+    monkeypatch.setattr(keys, "COMBINED", combined)
+    assert set(keys.dependencies(df).collect()) == want
+
+
 def test_columns_match_by_their_values(spark):
     a = spark.createDataFrame([(1, "x", None), (1, "y", None), (2, "1", None)], "day int, word string, none double")
     b = spark.createDataFrame([(1.0, "X", 7), (2.0, "y", 7), (None, None, 2)], "arrival double, code string, seven long")
