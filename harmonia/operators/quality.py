@@ -24,10 +24,16 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def duplicate_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """source, rows, distinct_rows, duplicate_rows, max_copies (nulls equal nulls)."""
+    """source, rows, distinct_rows, duplicate_rows, max_copies (nulls equal nulls).
+
+    Rows are told apart by 128 bits of hashes, so a task holds two numbers for each distinct row
+    and not its values.
+    """
     parts = []
     for source, df in sources.items():
-        groups = df.groupBy(*[df[c] for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+        values = [x for c in df.columns for x in (df[c].isNull(), df[c])]
+        marks = [F.xxhash64(F.lit(seed), *order).alias(f"__h{seed}") for seed, order in enumerate((values, values[::-1]))]
+        groups = df.select(*marks).groupBy("__h0", "__h1").agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),

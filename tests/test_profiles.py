@@ -144,3 +144,16 @@ def test_approximate_counts_hold_empty_strings(spark):
     df = spark.createDataFrame([("", ""), ("", "a")], "only string, both string")
     got = {r.column: r.distinct_count for r in profile.distinct_profile_approx({"t": df}).collect()}
     assert got == {"only": 1, "both": 2}
+
+
+def grouped_texts(df) -> list[str]:
+    """Lines of the plan that group by a column of texts."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in plan if "Aggregate [" in line and ("word" in line or "__v#" in line.split("]")[0])]
+
+
+def test_duplicate_rows_hold_no_texts_in_memory(spark):
+    rows = [("a", None), (None, "a"), ("a", None), ("A", "a"), (None, None), (None, None), (None, None)]
+    found = quality.duplicate_rows({"s": spark.createDataFrame(rows, "word string, other string")})
+    assert [tuple(r) for r in found.collect()] == [("s", 7, 4, 3, 3)]
+    assert not grouped_texts(found)
