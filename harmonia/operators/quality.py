@@ -17,6 +17,7 @@ from harmonia.functions.text import is_blank, is_null_like, normal_form
 from harmonia.operators import profile
 from harmonia.operators.profile import union_all
 from harmonia.sources.schemas import type_name
+from harmonia.sources.tables import stored_once
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -66,8 +67,8 @@ def spelling_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
     """source, column, normal_form, spellings, rows: stored values differing only by case or
     surrounding white space.
 
-    One pass: the string columns are unpivoted into (column, value) pairs, counted per
-    stored value (combined map-side), then folded to their normal form.
+    Most values have no variant. Hashes of all values and their normal forms, which take little
+    memory, tell the forms with several spellings; only values of these are counted as texts.
     """
     parts = []
     for source, df in sources.items():
@@ -77,13 +78,16 @@ def spelling_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
             parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*entries))))
     if not parts:
         return _empty_variants(next(iter(sources.values())).sparkSession)
+    values = union_all(parts).where(F.col("__v").isNotNull()).withColumn("normal_form", normal_form(F.col("__v")))
+    values = values.withColumn("__form", F.xxhash64("source", "column", "normal_form"))
+    forms = values.select("__form", F.xxhash64("__v").alias("__h")).groupBy("__form").agg(F.min("__h").alias("a"), F.max("__h").alias("b"))
+    varied = stored_once(forms.where("a < b").select("__form"), "varied-forms")
     counts = (
-        union_all(parts)
-        .where(F.col("__v").isNotNull())
-        .groupBy("source", "column", "__v")
+        values.join(varied, "__form", "left_semi")
+        .groupBy("source", "column", "normal_form", "__v")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    folded = counts.groupBy("source", "column", normal_form(F.col("__v")).alias("normal_form")).agg(
+    folded = counts.groupBy("source", "column", "normal_form").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("__n").cast("bigint").alias("rows")
     )
     return folded.where(F.col("spellings") >= 2)

@@ -157,3 +157,17 @@ def test_duplicate_rows_hold_no_texts_in_memory(spark):
     found = quality.duplicate_rows({"s": spark.createDataFrame(rows, "word string, other string")})
     assert [tuple(r) for r in found.collect()] == [("s", 7, 4, 3, 3)]
     assert not grouped_texts(found)
+
+
+def test_only_values_with_variants_are_counted_as_texts(spark, monkeypatch):
+    kept, whole = [], quality.stored_once
+
+    def stored(df, purpose):
+        kept.append(whole(df, purpose))
+        assert not grouped_texts(df)
+        return kept[-1]
+
+    monkeypatch.setattr(quality, "stored_once", stored)
+    df = spark.range(1000).selectExpr("concat('Word ', id % 500, if(id = 7, ' ', '')) AS word")
+    assert [tuple(r) for r in quality.spelling_variants({"s": df}).collect()] == [("s", "word", "word 7", 2, 2)]
+    assert [k.count() for k in kept] == [1]
