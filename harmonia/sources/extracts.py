Do the repeated work of parsing lines once (refresh_merged_bookings)

Symptom: refresh_merged_bookings spent most of its time turning delivered lines into typed rows.
Evidence: Each line looked up the place of every column again, and each field was compared with the null tokens twice. The generated method grew past the 8000 bytes up to which the JVM compiles, so every line was interpreted.
Fix: Columns are placed once per delivery, and a number is compared with the null tokens only where none was read. The method is now short enough to be compiled, which a test watches. Results are the same for all queries that parse lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2445 -> 1564 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 73 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11841 -> 6866 s, shuffle 6.84 -> 6.87 GB, spill 3.53 -> 3.53 GB, read 55.27 -> 55.23 GB, longest task 171 -> 40 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2618 -> 1452 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 83 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -126,15 +126,18 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Non-empty lines after line 1 of the given deliveries, split into raw fields.
 
     Columns: file_name, landed_at, line_no, line, the header columns of
-    :func:`delivery_headers`, quotes_ok and fields. Each step is its own projection, so an
-    expensive expression (the record, the split) is computed once and referenced after.
+    :func:`delivery_headers`, positions (where in ``fields`` each declared column stands, from 0;
+    -1 for one that the header lacks), quotes_ok and fields. Each step is its own projection, so
+    an expensive expression (the record, the split) is computed once and referenced after.
     """
     body = (
         lines.where(F.col("line_no") > 1)
         .select("file_name", "landed_at", "line_no", "line", record(F.col("line")).alias("__rec"))
         .where(F.col("__rec") != F.lit(""))
     )
-    joined = body.join(headers, ["file_name", "landed_at"])
+    # Found once per delivery instead of once per line.
+    positions = F.transform(declared_names(F.col("source")), lambda name: F.array_position("names", name).cast("int") - 1)
+    joined = body.join(headers.withColumn("positions", positions), ["file_name", "landed_at"])
     return joined.select(
         *[c for c in joined.columns if c != "__rec"],
         quotes_pair(F.col("__rec")).alias("quotes_ok"),
@@ -164,23 +167,19 @@ def parse_source(parsed_lines: DataFrame, source: str) -> DataFrame:
 
     Each step is its own projection written as SQL expressions, so an expensive expression
     (a field lookup, an unquoting) is computed once and referenced after, and the plan is
-    built with one call per column.
+    built with one call per column. The expressions stay short because Spark compiles all of
+    them into one method, and the JVM only ever interprets a method over 8000 bytes.
     """
     schema = SOURCE_SCHEMAS[source]
     fields = list(schema.fields)
     keep = ["file_name", "line_no", "landed_at", "source", "line", "header_ok", "quotes_ok"]
     df = parsed_lines.where(F.col("source") == F.lit(source))
+    carry = [*keep, "__nfields", "header_fields"]
     df = df.selectExpr(
         *keep,
         "size(fields) AS __nfields",
         "header_fields",
-        "fields",
-        *[f"CAST(array_position(names, {_sql_text(f.name)}) AS INT) AS __p{i}" for i, f in enumerate(fields)],
-    )
-    carry = [*keep, "__nfields", "header_fields"]
-    df = df.selectExpr(
-        *carry,
-        *[f"CASE WHEN __p{i} > 0 THEN try_element_at(fields, __p{i}) END AS __r{i}" for i in range(len(fields))],
+        *[f"get(fields, get(positions, {i})) AS __r{i}" for i in range(len(fields))],
     )
     df = df.selectExpr(
         *carry,
@@ -190,20 +189,20 @@ def parse_source(parsed_lines: DataFrame, source: str) -> DataFrame:
             for i in range(len(fields))
         ],
     )
-    typed = []
+    # No null token reads as a number, so numbers need a look at the tokens only where none was read.
+    typed, failed = [], []
     for i, f in enumerate(fields):
-        v = f"__v{i}"
-        conv = _TYPED_SQL[type_name(f.dataType)].format(v=v)
-        typed.append(f"CASE WHEN {v} IS NULL OR {v} IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE {conv} END AS `{f.name}`")
+        kind, known = type_name(f.dataType), f"__v{i} NOT IN ({_NULL_TOKENS_SQL})"
+        if kind == "string":
+            typed.append(f"CASE WHEN {known} THEN __v{i} END AS `{f.name}`")
+        else:
+            typed.append(f"{_TYPED_SQL[kind].format(v=f'__v{i}')} AS `{f.name}`")
+            failed.append(f"(`{f.name}` IS NULL AND {known})")
     df = df.selectExpr(*carry, *[f"__v{i}" for i in range(len(fields))], *typed)
-    failed = " OR ".join(
-        f"(__v{i} IS NOT NULL AND __v{i} NOT IN ({_NULL_TOKENS_SQL}) AND `{f.name}` IS NULL)"
-        for i, f in enumerate(fields)
-    )
     reason = (
         "CASE WHEN NOT header_ok THEN 'header' WHEN NOT quotes_ok THEN 'quote' "
         "WHEN __nfields <> header_fields THEN 'field_count' "
-        f"WHEN {failed} THEN 'value' END"
+        f"WHEN {' OR '.join(failed)} THEN 'value' END"
     )
     out = [f"`{f.name}`" for f in fields] + ["file_name", "line_no", "landed_at", "source", "line"]
     # The result leaves through a one-row generator. A later filter on it (accepted lines,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -151,3 +152,37 @@ def test_file_audit_of_made_up_deliveries(spark, scratch_dir):
     assert (b.deliveries, b.first_landed_at, b.data_lines, b.accepted, b.rejected) == (2, T0, 2, 2, 0)
     assert (b.header_reordered, b.index_column) == (True, True)
     assert (bad.late_days, bad.accepted, bad.rejected, bad.header_reordered) == (-1, 0, 1, True)
+
+
+@pytest.mark.parametrize("source", [HOTEL_BOOKING, CUSTOMER_RESERVATIONS])
+def test_parse_is_short_enough_to_be_compiled(spark, small, source):
+    """The JVM runs a method of over 8000 bytes without ever compiling it."""
+    lines = tables.extract_lines(spark, small)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        headers = tables.stored_once(extracts.delivery_headers(lines), "headers")
+        parsed = extracts.parse_source(extracts.data_lines(lines, headers), source)
+        code = spark._jvm.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_missing_and_repeated_columns_and_odd_fields(spark):
+    """Made-up deliveries: null tokens, quoted tokens, a column named twice, one left out, no fields."""
+    lines = _lines(spark, [
+        ("customer_reservations_20250301_0000004.csv", CUSTOMER_RESERVATIONS, T0, [
+            B_HEADER, "NA,NULL,nan,,NA,5,1,nan,NULL,", '"NA","1",2,"",2024,5,1,"W""eb",.5,x', "BK,1,2,3,2024,5,1,Web,NaN,x", "BK,99999999999,2,3,2024,5,1,Web,1,x",
+        ]),
+        ("customer_reservations_20250301_0000005.csv", CUSTOMER_RESERVATIONS, T0, [B_HEADER.replace("lead_time", "arrival_date"), "BK,1,2,3,2024,5,1,Web,1,x"]),
+        ("customer_reservations_20250301_0000006.csv", CUSTOMER_RESERVATIONS, T0, [B_HEADER.replace("lead_time,", ""), "BK,1,2,2024,5,1,Web,1,x"]),
+        ("customer_reservations_20250301_0000007.csv", CUSTOMER_RESERVATIONS, T0, [None, "BK,1,2,3,2024,5,1,Web,1,x", None]),
+    ])
+    rows = extracts.ingest(lines, CUSTOMER_RESERVATIONS).orderBy("line_no").collect()
+    assert [tuple(r)[:10] for r in rows] == [
+        (None, None, None, None, None, 5, 1, None, None, None), (None, 1, 2, None, 2024, 5, 1, 'W"eb', 0.5, "x")
+    ]
+    reasons = sorted((r.file_name[-5], r.line_no, r.reason) for r in extracts.quarantine(lines).collect())
+    assert reasons == [("4", 4, "value"), ("4", 5, "value"), ("5", 2, "header"), ("6", 2, "header"), ("7", 2, "header")]
