Find new deliveries in one read of the lines (nightly_occupancy, refresh_merged_bookings)

Symptom: nightly_occupancy brings the merged bookings up to date first, and that read all delivered lines twice only to learn which files are new.
Evidence: The search for header lines and the search for files without one each scanned every line; the second also sorted the lines, because it keeps a text per file.
Fix: One read now keeps each header line and one line without text for the rest of each delivery. Both searches use these few stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2179 -> 1167 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 69 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10855 -> 5560 s, shuffle 6.97 -> 7.00 GB, spill 3.53 -> 3.37 GB, read 55.27 -> 55.23 GB, longest task 164 -> 44 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2117 -> 1328 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 9.19 GB, longest task 70 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -51,7 +51,8 @@ def refresh(
     ``bookings`` and ``reservations`` are the stored tables that a new table starts from.
     """
     now = upsert.latest_version(spark, f"{path}/files")
-    new = extracts.earliest_deliveries(extracts.delivery_headers(lines)).unionByName(extracts.headerless_deliveries(lines))
+    opening = tables.stored_once(extracts.opening_lines(lines), "opening-lines")
+    new = extracts.earliest_deliveries(extracts.delivery_headers(opening)).unionByName(extracts.headerless_deliveries(opening))
     if now >= 0:
         read = spark.read.parquet(f"{path}/files/version={now}")
         new = new.join(read, "file_name", "left_anti")

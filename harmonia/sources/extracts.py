@@ -63,6 +63,19 @@ def declared_names(source: Column) -> Column:
     return out
 
 
+def opening_lines(lines: DataFrame) -> DataFrame:
+    """The header lines of all deliveries, and one line without text for the rest of each delivery.
+
+    :func:`delivery_headers` and :func:`headerless_deliveries` find the same in these few lines as
+    in all of them. Whoever needs both can store these and read ``lines`` once.
+    """
+    return lines.select(
+        "file_name", "source", "landed_at",
+        F.when(F.col("line_no") > 2, F.lit(2)).otherwise(F.col("line_no")).cast("bigint").alias("line_no"),
+        F.when(F.col("line_no") == 1, F.col("line")).alias("line"),
+    ).distinct()
+
+
 def delivery_headers(lines: DataFrame) -> DataFrame:
     """One row per delivery: file_name, source, landed_at, header names and their checks."""
     rec = record(F.col("line"))

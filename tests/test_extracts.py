@@ -186,3 +186,20 @@ def test_missing_and_repeated_columns_and_odd_fields(spark):
     ]
     reasons = sorted((r.file_name[-5], r.line_no, r.reason) for r in extracts.quarantine(lines).collect())
     assert reasons == [("4", 4, "value"), ("4", 5, "value"), ("5", 2, "header"), ("6", 2, "header"), ("7", 2, "header")]
+
+
+def test_opening_lines_tell_the_same_deliveries_as_all_lines(spark, small):
+    """Also of made-up files: without a header, delivered twice, and with odd line numbers."""
+    rows = [
+        ("no-header", HOTEL_BOOKING, LATER, 3, "x"), ("no-header", HOTEL_BOOKING, T0, 4, "x"), ("no-header", HOTEL_BOOKING, T0, 5, None),
+        ("late-header", HOTEL_BOOKING, T0, 2, "x"), ("late-header", HOTEL_BOOKING, LATER, 1, A_HEADER), ("late-header", HOTEL_BOOKING, LATER, 1, A_HEADER),
+        ("null-header", None, T0, 1, None), ("null-header", None, T0, 2, "x"), ("zero", HOTEL_BOOKING, T0, 0, "x"), ("zero", HOTEL_BOOKING, T0, 2, "x"),
+        ("no-number", HOTEL_BOOKING, T0, None, "x"), (None, HOTEL_BOOKING, T0, 2, "x"), ("no-time", HOTEL_BOOKING, None, 2, "x"),
+    ]
+    lines = tables.extract_lines(spark, small).unionByName(spark.createDataFrame(rows, EXTRACT_LINES_SCHEMA))
+    opening = extracts.opening_lines(lines)
+    assert opening.columns == lines.columns
+    for found in (lambda df: extracts.earliest_deliveries(extracts.delivery_headers(df)), extracts.headerless_deliveries):
+        all_lines, few_lines = (Counter(map(repr, found(df).collect())) for df in (lines, opening))
+        assert few_lines == all_lines and all_lines
+    assert opening.count() <= 2 * lines.select("file_name", "landed_at").distinct().count() + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from harmonia.operators import upsert
 from harmonia.plans import extracts as extract_jobs
 from harmonia.plans import merged_table
-from harmonia.sources import tables
+from harmonia.sources import extracts, tables
 from harmonia.sources.schemas import CUSTOMER_RESERVATIONS, SOURCE_SCHEMAS
 
 
@@ -61,3 +61,13 @@ def test_refreshes_add_up_and_a_second_one_changes_nothing(spark, small, scratch
     quarantined = spark.read.parquet(f"{path}/quarantine").drop("version")
     everything = extract_jobs.quarantine_extract_lines(spark, small)
     assert Counter(map(tuple, quarantined.collect())) == Counter(map(tuple, everything.collect()))
+
+
+def test_a_refresh_finds_its_deliveries_in_one_read(spark, small, scratch_dir, monkeypatch):
+    looked_at = []
+    for name in ("delivery_headers", "headerless_deliveries"):
+        find = getattr(extracts, name)
+        monkeypatch.setattr(extracts, name, lambda df, find=find: looked_at.extend(df.inputFiles()) or find(df))
+    sources = tables.hotel_booking(spark, small), tables.customer_reservations(spark, small), tables.code_map(spark, small)
+    merged_table.refresh(spark, f"{scratch_dir}/merged", tables.extract_lines(spark, small), *sources)
+    assert looked_at and not [file for file in looked_at if "extract_lines" in file]
