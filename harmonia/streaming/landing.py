Choose the deliveries of a landed batch once (stream_distinct_profile)

Symptom: stream_distinct_profile read each landed batch seven times and shuffled all its lines three times.
Evidence: Every step that needed the batch's chosen deliveries worked them out again from all lines. As their number was not known, Spark sorted and shuffled the lines to join them.
Fix: The registry rows of the chosen deliveries are written first and read back by the later steps, so Spark broadcasts them while they are few. The waiting lines, written last, now complete the batch, and are not searched for when no file waits. A batch stopped in between is completed by its next run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1953 -> 835 s, shuffle 3.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.03 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12000 -> 5632 s, shuffle 18.92 -> 3.82 GB, spill 1.06 -> 1.01 GB, read 27.09 -> 18.84 GB, longest task 184 -> 54 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 1736 -> 924 s, shuffle 3.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.03 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,11 +8,12 @@ micro-batch is handed to :class:`LandingBatchWriter` through ``foreachBatch``:
    chosen delivery's header, partitioned by batch id — removes every delivery of a file
    that an earlier batch read, and of the rest the earliest delivery of each file is
    chosen. A file delivered again, or landing days late after a later delivery, adds
-   nothing.
+   nothing. The batch's own registry rows are written now, so that the steps below read
+   these few rows instead of choosing again.
 3. The batch's lines of the chosen deliveries, and of deliveries chosen by earlier
    batches, are parsed exactly as the batch ingest does; accepted rows, quarantined lines
    and per-batch aggregates are appended, each under ``batch_id=N``.
-4. The batch's registry rows are written last and mark the batch as done.
+4. The lines that still wait for their header are written last and complete the batch.
 
 A batch that is run again after a restart (Spark re-runs the last uncommitted batch with
 the same input) skips every output already committed for its id, so nothing is lost or
@@ -133,7 +134,7 @@ class LandingBatchWriter:
         names first (a semi join whose small side can be broadcast), so it is scanned but
         never shuffled.
         """
-        if not _exists(self.spark, self.path(FILES)):
+        if batch_id == 0 or not _exists(self.spark, self.path(FILES)):
             return None
         registry = self.spark.read.parquet(self.path(FILES))
         earlier = registry.where(F.col("batch_id") < batch_id).drop("batch_id")
@@ -148,17 +149,27 @@ class LandingBatchWriter:
         return self.spark.read.schema(EXTRACT_LINES_SCHEMA).parquet(previous)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self._done(FILES, batch_id):
+        if self._done(FILES, batch_id) and self._done(PENDING, batch_id):
             return
         batch = batch.select(*EXTRACT_LINES_SCHEMA.names)
         pending = self._pending(batch_id)
         lines = batch if pending is None else batch.unionByName(pending)
-        headers = extracts.delivery_headers(lines)
-        registered = self._registered(batch_id, lines.select("file_name").distinct())
+        opening = extracts.opening_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_batch(lines, opening, batch_id)
+        finally:
+            opening.unpersist()
+
+    def _write_batch(self, lines: DataFrame, opening: DataFrame, batch_id: int) -> None:
+        """Choose deliveries from the ``opening`` lines of the batch, and write all that it adds."""
+        headers = extracts.delivery_headers(opening)
+        registered = self._registered(batch_id, opening.select("file_name").distinct())
         if registered is not None:
             # A file read by an earlier batch adds nothing new, whichever delivery lands.
             headers = headers.join(registered.select("file_name"), "file_name", "left_anti")
-        chosen = extracts.earliest_deliveries(headers)
+        found = extracts.earliest_deliveries(headers)
+        self._write(FILES, batch_id, found)
+        chosen = self.spark.read.schema(found.schema).parquet(self.path(FILES, batch_id))
         # Lines are parsed against the deliveries chosen now and those chosen earlier, so a
         # delivery whose lines land over several files is read whole.
         readable = chosen if registered is None else chosen.unionByName(registered.select(*chosen.columns))
@@ -169,18 +180,19 @@ class LandingBatchWriter:
         if keep:
             parsed = {s: p.persist(StorageLevel.MEMORY_AND_DISK) for s, p in parsed.items()}
         try:
-            self._write_outputs(parsed, chosen, batch_id)
+            self._write_outputs(parsed, batch_id)
         finally:
             if keep:
                 for p in parsed.values():
                     p.unpersist()
         # Lines of files no delivery has been chosen for wait for their header; lines of
-        # other deliveries of a chosen file are dropped.
-        waiting = lines.join(readable.select("file_name"), "file_name", "left_anti")
-        self._write(PENDING, batch_id, waiting)
-        self._write(FILES, batch_id, chosen)
+        # other deliveries of a chosen file are dropped. Mostly no file waits, which the opening
+        # lines tell without another read of all lines.
+        files = readable.select("file_name")
+        waits = not opening.join(files, "file_name", "left_anti").isEmpty()
+        self._write(PENDING, batch_id, lines.join(files, "file_name", "left_anti").where(F.lit(waits)))
 
-    def _write_outputs(self, parsed: dict[str, DataFrame], chosen: DataFrame, batch_id: int) -> None:
+    def _write_outputs(self, parsed: dict[str, DataFrame], batch_id: int) -> None:
         accepted = {s: extracts.accepted_rows(p, s, with_landed_at=True) for s, p in parsed.items()}
 
         if MERGED in self.outputs:

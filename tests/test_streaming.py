@@ -160,3 +160,31 @@ def test_exact_distinct_counts_survive_restarts_and_repeats(spark, small, scratc
     again.coalesce(1).write.mode("append").parquet(landing_dir)
     columns = ("source", "column", "row_count", "distinct_count", "uniqueness_pct")
     assert run() == {tuple(r) for r in extract_jobs.profile_extracts(spark, small).select(*columns).collect()} != half
+
+
+def test_a_batch_stopped_after_choosing_its_files_is_completed(spark, small, scratch_dir, monkeypatch):
+    lines, code_map = tables.extract_lines(spark, small), tables.code_map(spark, small)
+    writer = landing.LandingBatchWriter(spark, f"{scratch_dir}/out", (landing.MERGED, landing.QUARANTINE), code_map)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(extracts, "accepted_rows", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            writer(lines, 0)
+    writer(lines, 0)
+    writer(lines, 0)  # a complete batch adds nothing when it is run again
+    got, want = landing.merged_rows(spark, f"{scratch_dir}/out"), _batch_merged(spark, lines, code_map)
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_a_batch_chooses_its_deliveries_once(spark, small, scratch_dir, monkeypatch):
+    """Lines meet the few chosen deliveries as stored, so they are not shuffled to be parsed."""
+    plans, parse = [], extracts.parse_source
+
+    def parsed(body, source):
+        plans.append(parse(body, source)._jdf.queryExecution().executedPlan().toString())
+        return parse(body, source)
+
+    monkeypatch.setattr(extracts, "parse_source", parsed)
+    landing.LandingBatchWriter(spark, f"{scratch_dir}/out", (landing.NULL_COUNTS,))(tables.extract_lines(spark, small), 0)
+    assert len(plans) == 2
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan
